@@ -23,7 +23,8 @@ def _pairs():
 
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_sql(spark, sf_dir, duck, job, sql):
-    got = job(spark, sf_dir)
+    cols = [d[0] for d in duck.execute(sql).description]
+    got = job(spark, sf_dir).select(*cols)
     want = rows_of_duck(duck, sql)
     have = rows_of_spark(got)
     assert len(have) == len(want)
