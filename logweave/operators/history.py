@@ -15,8 +15,10 @@ HOUR_MICROS = 3_600_000_000
 
 def dedupe_events(log: DataFrame, topic: str) -> DataFrame:
     """The first record of each event id (log order); running it on its own output changes nothing."""
-    recs = distinct_records(log.where(F.col("topic") == topic), ["value", "timestamp"])
-    v = recs.select("*", js.get_string(js.value_object("value"), "$.event_id").alias("event_id"))
+    # Choosing a minimum is unaffected by copies of a record, so no de-duplication is needed.
+    recs = log.where(F.col("topic") == topic).select("partition", "offset", "timestamp",
+                                                      js.value_object("value").alias("_v"))
+    v = recs.select("*", js.get_string("_v", "$.event_id").alias("event_id"))
     v = v.where(F.col("event_id").isNotNull())
     first = pick_per_key(v, ["event_id"], ["partition", "offset"], latest=False)
     return first.select("event_id", "partition", "offset")
@@ -41,10 +43,10 @@ def key_history(log: DataFrame, topic: str) -> DataFrame:
     partition, offset). Rows are numbered inside buckets of that order (offset blocks, or
     hours of timestamp) so that no window holds all of a hot key's records.
     """
-    recs = distinct_records(log.where((F.col("topic") == topic) & (F.octet_length("key") > 0)),
-                            ["key", "value", "timestamp"])
+    recs = log.where((F.col("topic") == topic) & (F.octet_length("key") > 0)).select(
+        "partition", "offset", "timestamp", "key", js.value_object("value").alias("_v"))
     recs = recs.select("partition", "offset", "timestamp", "key",
-                       js.get_string(js.value_object("value"), "$.event_type").alias("event_type"))
+                       js.get_string("_v", "$.event_type").alias("event_type")).distinct()
     flags = single_partition_flag(recs, ["key"])
     d = recs.join(flags, "key")
     multi = ~F.col("_single")

@@ -32,13 +32,14 @@ def mirror_merge(log: DataFrame, local_topic: str, mirrored_topic: str, origin:
     started and is dropped. Of the rest, the earliest copy of each event id is kept by
     (timestamp, topic, partition, offset).
     """
-    recs = distinct_records(log.where(F.col("topic").isin(local_topic, mirrored_topic)),
-                            ["value", "timestamp", "headers"])
+    # Choosing a minimum is unaffected by copies of a record, so no de-duplication is needed.
+    recs = log.where(F.col("topic").isin(local_topic, mirrored_topic)).select(
+        "topic", "partition", "offset", "value", "timestamp", "headers")
     looped = F.exists(F.coalesce(F.col("headers"), F.array()),
                       lambda h: (h["key"] == F.lit("origin")) & (h["value"] == F.lit(origin).cast("binary")))
     recs = recs.where(~((F.col("topic") == mirrored_topic) & looped))
-    v = recs.select("topic", "partition", "offset", "timestamp",
-                    js.get_string(js.value_object("value"), "$.event_id").alias("event_id"))
+    v = recs.select("topic", "partition", "offset", "timestamp", js.value_object("value").alias("_v"))
+    v = v.select("topic", "partition", "offset", "timestamp", js.get_string("_v", "$.event_id").alias("event_id"))
     v = v.where(F.col("event_id").isNotNull())
     first = v.groupBy("event_id").agg(
         F.min_by(F.struct("topic", "partition", "offset"), F.struct("timestamp", "topic", "partition", "offset"))

@@ -109,10 +109,10 @@ def latency_percentiles_approx(sends: DataFrame, accuracy: int = 10_000) -> Data
 
 def log_volume(log: DataFrame) -> DataFrame:
     """Records and payload bytes per partition, and both per second over its time span."""
-    recs = distinct_records(log, ["key", "value", "timestamp"])
     size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    recs = log.select("topic", "partition", "offset", "timestamp", size.alias("_size")).distinct()
     g = recs.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(size).cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).alias("records"), F.sum("_size").cast("bigint").alias("bytes"),
         ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 1e6).cast("double").alias("span_s"))
     nz = F.col("span_s") != 0
     return g.select("topic", "partition", "records", "bytes", "span_s",

@@ -50,11 +50,13 @@ def decode_records(log: DataFrame, topic: str, fields: dict[str, str]) -> DataFr
     UTF-8 JSON object, and every field is null when it is not.
     """
     getters = {"string": js.get_string, "double": js.get_double, "bigint": js.get_long, "int": js.get_int}
-    recs = distinct_records(log.where(F.col("topic") == topic), ["key", "value"])
+    recs = log.where(F.col("topic") == topic)
     v = js.value_object("value")
     out = recs.select("partition", "offset", js.key_text("key").alias("key_text"), v.alias("_v"))
-    return out.select("partition", "offset", "key_text", F.col("_v").isNotNull().alias("decoded"),
-                      *[getters[t]("_v", f"$.{name}").alias(name) for name, t in fields.items()])
+    out = out.select("partition", "offset", "key_text", F.col("_v").isNotNull().alias("decoded"),
+                     *[getters[t]("_v", f"$.{name}").alias(name) for name, t in fields.items()])
+    # Copies of a record decode identically, so de-duplicating the narrow result is exact.
+    return out.distinct()
 
 
 def row_envelope(rows: DataFrame, table_name: str, source: str = "mysql",
@@ -95,7 +97,7 @@ def event_envelope(orders: DataFrame) -> DataFrame:
 
 def unwrap_envelope(log: DataFrame, topic: str) -> DataFrame:
     """Envelope and payload fields of order events as flat columns; missing fields are null."""
-    recs = distinct_records(log.where(F.col("topic") == topic), ["value"])
+    recs = log.where(F.col("topic") == topic)
     v = recs.select("partition", "offset", js.value_object("value").alias("_v"))
     s, d = js.get_string, js.get_double
     return v.select("partition", "offset",
@@ -104,16 +106,17 @@ def unwrap_envelope(log: DataFrame, topic: str) -> DataFrame:
                     s("_v", "$.occurred_at").alias("occurred_at"),
                     s("_v", "$.data.order_id").alias("order_id"), s("_v", "$.data.customer_id").alias("customer_id"),
                     s("_v", "$.data.status").alias("status"), d("_v", "$.data.amount").alias("amount"),
-                    d("_v", "$.data.total").alias("total"), s("_v", "$.data.currency").alias("currency"))
+                    d("_v", "$.data.total").alias("total"), s("_v", "$.data.currency").alias("currency")).distinct()
 
 
 def keyed_lines(log: DataFrame, topic: str, sep: str = ":") -> DataFrame:
     """Records printed as ``key:value`` lines ('null' for a missing key), and the lines loaded back."""
-    recs = distinct_records(log.where(F.col("topic") == topic), ["key", "value"])
+    recs = log.where(F.col("topic") == topic)
     text = js.utf8_text("value")
     lines = (recs.where(text.isNotNull())
              .select("partition", "offset",
-                     F.concat(F.coalesce(js.utf8_text("key"), F.lit("null")), F.lit(sep), text).alias("line")))
+                     F.concat(F.coalesce(js.utf8_text("key"), F.lit("null")), F.lit(sep), text).alias("line"))
+             .distinct())
     return parse_keyed_lines(lines, sep)
 
 
@@ -128,12 +131,14 @@ def parse_keyed_lines(lines: DataFrame, sep: str = ":") -> DataFrame:
 
 def size_limit(log: DataFrame, settings: DataFrame) -> DataFrame:
     """Each record's payload size (key + value bytes) and whether its topic's limit accepts it."""
-    recs = distinct_records(log, ["key", "value"])
     size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    # Sizes are computed before de-duplication so that only narrow rows are shuffled.
+    recs = log.select("topic", "partition", "offset", size.cast("bigint").alias("size")).distinct()
     limits = F.broadcast(settings.select("topic", "max_message_bytes"))
     return (recs.join(limits, "topic", "left")
-            .select("topic", "partition", "offset", size.cast("bigint").alias("size"),
-                    (F.col("max_message_bytes").isNull() | (size <= F.col("max_message_bytes"))).alias("accepted")))
+            .select("topic", "partition", "offset", "size",
+                    (F.col("max_message_bytes").isNull() | (F.col("size") <= F.col("max_message_bytes")))
+                    .alias("accepted")))
 
 
 def _event_checks(v: str = "_v") -> Column:
@@ -172,8 +177,7 @@ def schema_upcast(log: DataFrame, topic: str) -> DataFrame:
     Version 2 renamed ``amount`` to ``total`` and added ``currency``; version 1 gets the
     default currency 'USD'. Records of other or unreadable versions are left out.
     """
-    recs = distinct_records(log.where(F.col("topic") == topic), ["value"])
-    v = recs.select("partition", "offset", js.value_object("value").alias("_v"))
+    v = log.where(F.col("topic") == topic).select("partition", "offset", js.value_object("value").alias("_v"))
     ver = js.get_long("_v", "$.event_version")
     v = v.withColumn("_ver", ver).where(F.col("_ver").isin(1, 2))
     amount = F.when(F.col("_ver") == 1, js.get_double("_v", "$.data.amount")).otherwise(
@@ -181,7 +185,7 @@ def schema_upcast(log: DataFrame, topic: str) -> DataFrame:
     currency = F.when(F.col("_ver") == 1, F.lit("USD")).otherwise(js.get_string("_v", "$.data.currency"))
     return v.select("partition", "offset", js.get_string("_v", "$.event_id").alias("event_id"),
                     F.col("_ver").cast("int").alias("event_version"), amount.alias("amount"),
-                    currency.alias("currency"))
+                    currency.alias("currency")).distinct()
 
 
 def curate_events(log: DataFrame, topic: str) -> DataFrame:
@@ -190,15 +194,14 @@ def curate_events(log: DataFrame, topic: str) -> DataFrame:
     Kept are decodable events with a string event_type and an object data. The note and
     the e-mail never reach the output.
     """
-    recs = distinct_records(log.where(F.col("topic") == topic), ["value"])
-    v = recs.select("partition", "offset", js.value_object("value").alias("_v"))
+    v = log.where(F.col("topic") == topic).select("partition", "offset", js.value_object("value").alias("_v"))
     v = v.where(js.is_string("_v", "$.event_type") & js.is_object("_v", "$.data"))
     s = js.get_string
     email = s("_v", "$.data.email")
     return v.select("partition", "offset", s("_v", "$.event_id").alias("event_id"),
                     s("_v", "$.event_type").alias("event_type"), s("_v", "$.data.order_id").alias("order_id"),
                     s("_v", "$.data.customer_id").alias("customer_id"), s("_v", "$.data.status").alias("status"),
-                    F.sha2(F.encode(email, "UTF-8"), 256).alias("email_sha256"))
+                    F.sha2(F.encode(email, "UTF-8"), 256).alias("email_sha256")).distinct()
 
 
 def curated_record_json() -> Column:
@@ -208,8 +211,12 @@ def curated_record_json() -> Column:
 
 
 def classify_order_events(log: DataFrame, topic: str) -> DataFrame:
-    """Distinct order events with ``error`` (null when good) and the fields of good ones, upcast."""
-    recs = distinct_records(log.where(F.col("topic") == topic), ["key", "value", "timestamp"])
+    """Order events with ``error`` (null when good) and the fields of good ones, upcast.
+
+    Copies of a record are not removed here; callers that need one row per record
+    de-duplicate the (narrow) result.
+    """
+    recs = log.where(F.col("topic") == topic).select("topic", "partition", "offset", "key", "value", "timestamp")
     text = js.utf8_text("value")
     v = recs.select("*", text.alias("_t"), js.parse_object(text).alias("_v"))
     ver = js.get_long("_v", "$.event_version")
@@ -245,8 +252,10 @@ def curated_order_events(log: DataFrame, topic: str, failed_at: Column | None =
     c = classify_order_events(log, topic)
     fields = ["event_type", "occurred_at", "order_id", "customer_id", "status", "amount", "currency"]
     curated = pick_per_key(c.where(F.col("error").isNull()), ["event_id"], fields, latest=False)
-    quarantine = c.where(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "error", at.alias("failed_at"))
+    # Copies of a record are identical; the (few) rejects are de-duplicated after filtering.
+    quarantine = (c.where(F.col("error").isNotNull())
+                  .select("topic", "partition", "offset", "key", "value", "error").distinct()
+                  .withColumn("failed_at", at))
     return curated.select("event_id", *fields), quarantine
 
 

@@ -117,13 +117,15 @@ def table_append(customers: DataFrame, now: Column | None = None) -> DataFrame:
 def routed_envelopes(log: DataFrame, settings: DataFrame) -> DataFrame:
     """Records of topics routed from a source table to an index, decoded against the envelope.
 
+    Copies of a record are kept; callers needing one row per record de-duplicate.
+
     Adds ``index_name``, ``_v`` (the value as a JSON object), ``doc_id`` and ``error``
     (null for a usable envelope with an object ``data``).
     """
     routes = settings.where(F.col("source_table").isNotNull() & F.col("index_name").isNotNull()) \
         .select("topic", "index_name")
-    recs = distinct_records(log.join(F.broadcast(routes.select("topic")), "topic", "left_semi"),
-                            ["key", "value", "timestamp"])
+    recs = (log.join(F.broadcast(routes.select("topic")), "topic", "left_semi")
+            .select("topic", "partition", "offset", "key", "value", "timestamp"))
     recs = recs.join(F.broadcast(routes), "topic")
     text = js.utf8_text("value")
     v = recs.select("*", text.alias("_text"), js.parse_object(text).alias("_v"))
@@ -137,7 +139,8 @@ def routed_envelopes(log: DataFrame, settings: DataFrame) -> DataFrame:
 
 def document_upsert(log: DataFrame, settings: DataFrame, index: DataFrame) -> DataFrame:
     """Label every envelope write 'created' (the first write of a document new to the index) or 'updated'."""
-    env = routed_envelopes(log, settings).where(F.col("error").isNull())
+    env = (routed_envelopes(log, settings).where(F.col("error").isNull())
+           .select("topic", "partition", "offset", "timestamp", "index_name", "doc_id").distinct())
     first = pick_per_key(env, ["index_name", "doc_id"], ["topic", "partition", "offset"], latest=False)
     existing = index.select("index_name", "doc_id").distinct().withColumn("_exists", F.lit(True))
     creates = (first.join(existing, ["index_name", "doc_id"], "left_anti")
@@ -167,7 +170,8 @@ def envelope_quarantine(log: DataFrame, settings: DataFrame, failed_at: Column |
     """Envelope records that cannot be indexed, with their position and error."""
     at = failed_at if failed_at is not None else F.current_timestamp()
     return (routed_envelopes(log, settings).where(F.col("error").isNotNull())
-            .select("topic", "partition", "offset", "key", "value", "error", at.alias("failed_at")))
+            .select("topic", "partition", "offset", "key", "value", "error").distinct()
+            .withColumn("failed_at", at))
 
 
 def keyed_upsert(records: DataFrame) -> DataFrame:
@@ -193,8 +197,9 @@ def cdc_apply(log: DataFrame, topic: str) -> DataFrame:
     A null value is a delete tombstone; values that are not envelopes with a known
     operation are ignored. Keys whose last change is a delete are absent.
     """
-    recs = distinct_records(log.where((F.col("topic") == topic) & (F.octet_length("key") > 0)),
-                            ["key", "value", "timestamp"])
+    # The last change per key is unaffected by copies of a record, so no de-duplication is needed.
+    recs = log.where((F.col("topic") == topic) & (F.octet_length("key") > 0)).select(
+        "partition", "offset", "timestamp", "key", "value")
     v = recs.select("*", js.value_object("value").alias("_v"))
     op = js.get_string("_v", "$.operation")
     v = v.withColumn("_op", F.when(F.col("value").isNull(), F.lit("delete")).otherwise(op))
@@ -259,8 +264,9 @@ def source_index_reconciliation(pairs: Mapping[str, DataFrame], index: DataFrame
 
 def table_to_log_reconciliation(rows: DataFrame, log: DataFrame, topic: str) -> DataFrame:
     """Source rows never published or published more than once, and published ids not in the source."""
-    recs = distinct_records(log.where(F.col("topic") == topic), ["value"])
-    ids = recs.select(js.get_long(js.value_object("value"), "$.data.id").alias("row_id")).where("row_id is not null")
+    recs = log.where(F.col("topic") == topic).select("partition", "offset", js.value_object("value").alias("_v"))
+    ids = (recs.select("partition", "offset", js.get_long("_v", "$.data.id").alias("row_id"))
+           .where("row_id is not null").distinct())
     pubs = ids.groupBy("row_id").agg(F.count(F.lit(1)).alias("publications"))
     src = rows.select(F.col("id").alias("row_id")).withColumn("in_source", F.lit(True))
     j = src.join(pubs, "row_id", "full_outer")
