@@ -38,7 +38,7 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, qs: dict[
     targets = targets.select(*group, "_n", "t.name", "t.lo", "t.hi",
                              F.ceil(F.col("t.q") * F.col("_n")).cast("bigint").alias("_rank"))
     vals = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    joined = vals.join(F.broadcast(targets), list(group))
+    joined = vals.join(targets, list(group))
     below = (joined.where(F.col("_v") < F.col("lo")).groupBy(*group, "name")
              .agg(F.count(F.lit(1)).alias("_below")))
     inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))

@@ -248,8 +248,12 @@ def curated_order_events(log: DataFrame, topic: str, failed_at: Column | None =
     the first in log order) and personal fields are left out. The quarantine holds the bad
     records with their position, raw bytes, error and time.
     """
+    return split_classified(classify_order_events(log, topic), failed_at)
+
+
+def split_classified(c: DataFrame, failed_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """(curated table, quarantine) from classified order events (see ``classify_order_events``)."""
     at = failed_at if failed_at is not None else F.current_timestamp()
-    c = classify_order_events(log, topic)
     fields = ["event_type", "occurred_at", "order_id", "customer_id", "status", "amount", "currency"]
     curated = pick_per_key(c.where(F.col("error").isNull()), ["event_id"], fields, latest=False)
     # Copies of a record are identical; the (few) rejects are de-duplicated after filtering.

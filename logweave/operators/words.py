@@ -176,14 +176,23 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     # Prefix before block b: super-blocks before b's, plus the blocks of its super-block before b.
     prev_in_super = (within.join(blocks, ["sb", "bp", "bo"])
                      .select("sb", (F.col("bi") + 1).alias("bi"), "word", "count", "fp", "fo", "fq"))
-    start_rows = (prev_in_super.join(blocks.select("sb", "bi", "bp", "bo"), ["sb", "bi"])
-                  .select("bp", "bo", "word", "count", "fp", "fo", "fq")
-                  .unionByName(before_super.join(blocks.select("sb", "bp", "bo"), "sb")
-                               .select("bp", "bo", "word", "count", "fp", "fo", "fq")))
+    part_in = (prev_in_super.join(blocks.select("sb", "bi", "bp", "bo"), ["sb", "bi"])
+               .select("bp", "bo", "word", "count", "fp", "fo", "fq"))
+    part_before = (before_super.join(blocks.select("sb", "bp", "bo"), "sb")
+                   .select("bp", "bo", "word", "count", "fp", "fo", "fq"))
+    start_rows = part_in.unionByName(part_before)
+    # Lower bound of each block's starting k-th count: a word whose running count stays
+    # below it cannot enter the top k during the block, so its rows are not replayed.
+    kth = (part_in.withColumn("_src", F.lit(0)).unionByName(part_before.withColumn("_src", F.lit(1)))
+           .withColumn("_r", F.row_number().over(Window.partitionBy("bp", "bo", "_src")
+                                                 .orderBy(F.col("count").desc())))
+           .where(F.col("_r") == k).groupBy("bp", "bo").agg(F.max("count").alias("_floor")))
     starts = start_rows.select("bp", "bo", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("partition"),
                                F.lit(None).cast("long").alias("offset"), F.lit(None).cast("string").alias("text"),
                                "word", "count", "fp", "fo", "fq")
-    body_words = run.select("bp", "bo", "partition", "offset", "word", "count", "fp", "fo", "fq")
+    body_words = (run.join(kth, ["bp", "bo"], "left")
+                  .where(F.col("count") >= F.coalesce(F.col("_floor"), F.lit(0)))
+                  .select("bp", "bo", "partition", "offset", "word", "count", "fp", "fo", "fq"))
     body = (txt.select(*blk, "partition", "offset", "text")
             .join(body_words, ["bp", "bo", "partition", "offset"], "left")
             .select("bp", "bo", F.lit(1).alias("kind"), "partition", "offset", "text",

@@ -184,8 +184,11 @@ def curated_order_events(spark: SparkSession, base: str) -> DataFrame:
 
     Both outputs are written under the job's folder; the curated table is read back.
     """
-    curated, quarantine = ops.curated_order_events(_log(spark, base), ORDER_EVENTS)
     out = job_dir(spark, "curated_order_events")
+    # One pass over the raw topic: the classified (narrow) records are staged once and
+    # both outputs are derived from the staged table.
+    ops.classify_order_events(_log(spark, base), ORDER_EVENTS).write.mode("overwrite").parquet(f"{out}/classified")
+    curated, quarantine = ops.split_classified(spark.read.parquet(f"{out}/classified"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     curated.write.mode("overwrite").parquet(f"{out}/curated")
     return spark.read.parquet(f"{out}/curated")

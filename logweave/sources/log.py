@@ -30,6 +30,29 @@ def read_log(spark: SparkSession, path: str | None = None, *, kafka_options: dic
     return spark.read.parquet(path)
 
 
+def read_log_stream(spark: SparkSession, path: str | None = None, *, schema=None,
+                    kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log as a streaming DataFrame: files arriving in a folder (or one file), or a live broker.
+
+    ``path`` may name a folder of Parquet files in log shape, or a single file (streamed
+    from its folder through a file-name filter). Batches are bounded by
+    ``max_files_per_trigger`` for files, or by ``maxOffsetsPerTrigger`` in ``kafka_options``.
+    """
+    if kafka_options:
+        df = spark.readStream.format("kafka").options(**kafka_options).load()
+        return df.withColumnRenamed("timestampType", "timestamp_type")
+    reader = spark.readStream
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet"):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def distinct_records(log: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     """One row per record (topic, partition, offset), with ``cols`` besides the id.
 
@@ -149,8 +172,7 @@ def log_resume(log: DataFrame, commits: DataFrame, reset: str = "earliest") -> D
                         F.when(F.col("committed") >= 0, F.greatest("committed", "begin_offset"))
                         .otherwise(fallback)))
     recs = distinct_records(scoped).select("topic", "partition", "offset")
-    counted = (recs.join(F.broadcast(plan.select("group_id", "topic", "partition", "start_offset")),
-                         ["topic", "partition"])
+    counted = (recs.join(plan.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
                .where(F.col("offset") >= F.col("start_offset"))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
     return (plan.join(counted, ["group_id", "topic", "partition"], "left")
