@@ -28,16 +28,30 @@ def sf_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_for(folder):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_for(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
+
+
 def norm(v):
     if v is None:
         return None

@@ -29,3 +29,11 @@ def test_job_matches_sql(spark, sf_dir, duck, job, sql):
     have = rows_of_spark(got)
     assert len(have) == len(want)
     assert have == want
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    """The same check over a small copy of the tables with nulls, repeated rows and repeated keys."""
+    cols = [d[0] for d in duck_odd.execute(sql).description]
+    got = job(spark, odd_dir).select(*cols)
+    assert rows_of_spark(got) == rows_of_duck(duck_odd, sql)
