@@ -7,26 +7,33 @@ first occurrence (partition, offset, position in text) is earliest.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions import text as tx
 from logweave.functions.json import utf8_text
-from logweave.functions.ordering import running_sum
+from logweave.functions.ordering import number_rows, running_sum
+from logweave.session import state_root
 from logweave.sources.log import distinct_records
 
 # Offsets per bucket when prefix-summing counts along a partition.
 RUN_BUCKET = 1 << 16
 # Offsets per block of texts replayed together for top-k snapshots.
-SNAPSHOT_BLOCK = 1 << 12
+SNAPSHOT_BLOCK = 1 << 9
 # Blocks per super-block when folding block summaries.
 SUPER_BLOCK = 256
 
 TOP_WORDS_TYPE = "array<struct<word:string,count:bigint>>"
 
+# The pandas task code below is shipped to executors by value, so they need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def texts(log: DataFrame, topic: str) -> DataFrame:
     """Distinct records of ``topic`` whose value is valid UTF-8: partition, offset, text."""
@@ -146,12 +153,13 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
                                   F.col("first_seen.position").alias("fq"))
     run = running_word_count(wd).join(stats, "word")
     blk = [F.col("partition").alias("bp"), F.floor(F.col("offset") / block).alias("bo")]
-    run = run.select("*", *blk)
+    # The running counts feed three branches; a reliable checkpoint (in the session's
+    # shared checkpoint folder) computes them once and cuts the lineage.
+    state_root(txt.sparkSession)
+    run = run.select("*", *blk).checkpoint(eager=True)
 
     # Block order: dense numbering of the (few) distinct blocks, and super-block ids.
-    blocks = txt.select(*blk).distinct()
-    bw = Window.orderBy("bp", "bo")
-    blocks = blocks.withColumn("bi", F.row_number().over(bw) - 1)
+    blocks = number_rows(txt.select(*blk).distinct(), [], ["bp", "bo"], F.col("bp"), "bi")
     blocks = blocks.withColumn("sb", F.floor(F.col("bi") / super_block))
 
     # Local top-k per block: counts at the end of the block.
