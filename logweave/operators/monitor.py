@@ -229,3 +229,19 @@ def sync_monitor_report(tables: Mapping[str, DataFrame], settings: DataFrame, lo
             .select("table_name", F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"), "topic",
                     F.coalesce("messages", F.lit(0)).cast("bigint").alias("topic_total"), "index_name",
                     F.coalesce("documents", F.lit(0)).cast("bigint").alias("index_docs")))
+
+
+def retry_duplicates(sends: DataFrame) -> DataFrame:
+    """Per producer run: attempts, failures, writes, and writes that repeated an earlier write.
+
+    A retry repeats producer id, topic, partition and sequence; when more than one attempt
+    of the same send was written, the log holds the record more than once and an
+    idempotent producer would have dropped the extra copies.
+    """
+    send_id = F.struct("producer_id", "topic", "partition", "sequence")
+    g = sends.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("error").isNull()).alias("written"),
+        F.countDistinct(F.when(F.col("error").isNull(), send_id)).alias("sends_written"))
+    return g.select("run_id", "attempts", (F.col("attempts") - F.col("written")).alias("failed"), "written",
+                    "sends_written", (F.col("written") - F.col("sends_written")).alias("duplicate_writes"))

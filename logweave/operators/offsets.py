@@ -181,3 +181,27 @@ def log_compact(log: DataFrame, topic: str) -> DataFrame:
     last = (recs.groupBy("partition", "key")
             .agg(F.max_by(F.struct("offset", "value"), F.col("offset")).alias("_r")))
     return last.select("partition", F.col("_r.offset").alias("offset"), "key", F.col("_r.value").alias("value"))
+
+
+def compaction_savings(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per compacted topic: records and payload bytes now and after compaction, and tombstoned keys.
+
+    Compaction keeps the latest record per (partition, key) and drops records without a
+    key; a key whose latest record is a tombstone (null value) counts in ``tombstone_keys``.
+    """
+    compacted_topics = settings.where(F.col("cleanup_policy").contains("compact")).select("topic")
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    recs = (log.join(F.broadcast(compacted_topics), "topic", "left_semi")
+            .select("topic", "partition", "offset", "key", F.col("value").isNull().alias("_tomb"),
+                    size.cast("bigint").alias("_size")).distinct())
+    before = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), F.sum("_size").alias("bytes"))
+    last = (recs.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key")
+            .agg(F.max_by(F.struct("_size", "_tomb"), F.col("offset")).alias("_l")))
+    after = last.groupBy("topic").agg(F.count(F.lit(1)).alias("compacted_records"),
+                                      F.sum("_l._size").alias("compacted_bytes"),
+                                      F.count_if("_l._tomb").alias("tombstone_keys"))
+    return (before.join(after, "topic", "left")
+            .select("topic", "records", F.col("bytes").cast("bigint").alias("bytes"),
+                    F.coalesce("compacted_records", F.lit(0)).cast("bigint").alias("compacted_records"),
+                    F.coalesce("compacted_bytes", F.lit(0)).cast("bigint").alias("compacted_bytes"),
+                    F.coalesce("tombstone_keys", F.lit(0)).cast("bigint").alias("tombstone_keys")))

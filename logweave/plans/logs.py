@@ -287,3 +287,22 @@ SELECT "partition", "offset", key, value FROM (
   SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn
   FROM log_records WHERE topic = 'cdc.orders' AND key IS NOT NULL) WHERE rn = 1
 """
+
+
+def compaction_savings(spark: SparkSession, base: str) -> DataFrame:
+    """What compaction keeps of each compacted topic, in records and payload bytes."""
+    return ops.compaction_savings(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS))
+
+
+COMPACTION_SAVINGS_SQL = """
+WITH r AS (SELECT DISTINCT l.topic, l."partition", l."offset", l.key, l.value IS NULL AS tomb,
+                  coalesce(octet_length(l.key), 0) + coalesce(octet_length(l.value), 0) AS size
+           FROM log_records l JOIN topic_settings s ON s.topic = l.topic AND contains(s.cleanup_policy, 'compact')),
+b AS (SELECT topic, count(*) AS records, CAST(sum(size) AS BIGINT) AS bytes FROM r GROUP BY 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+                     FROM r WHERE key IS NOT NULL) WHERE rn = 1),
+a AS (SELECT topic, count(*) AS n, CAST(sum(size) AS BIGINT) AS sz, count(*) FILTER (WHERE tomb) AS t FROM l GROUP BY 1)
+SELECT b.topic, b.records, b.bytes, coalesce(a.n, 0) AS compacted_records, coalesce(a.sz, 0) AS compacted_bytes,
+       coalesce(a.t, 0) AS tombstone_keys
+FROM b LEFT JOIN a ON a.topic = b.topic
+"""

@@ -257,3 +257,18 @@ FROM topic_settings s LEFT JOIN c ON c.t = s.source_table LEFT JOIN e ON e.topic
 LEFT JOIN d ON d.index_name = s.index_name
 WHERE s.source_table IS NOT NULL
 """
+
+
+def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Per producer run: failed attempts and writes that duplicated an earlier write."""
+    return ops.retry_duplicates(_t(spark, base, SEND_ATTEMPTS))
+
+
+RETRY_DUPLICATES_SQL = """
+WITH g AS (SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE error IS NULL) AS written,
+                  count(DISTINCT {'p': producer_id, 't': topic, 'q': "partition", 's': sequence})
+                    FILTER (WHERE error IS NULL) AS sends_written
+           FROM send_attempts GROUP BY run_id)
+SELECT run_id, attempts, attempts - written AS failed, written, sends_written, written - sends_written AS duplicate_writes
+FROM g
+"""
