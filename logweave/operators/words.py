@@ -138,7 +138,9 @@ def _replay_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK,
-                        super_block: int = SUPER_BLOCK, snapshot_at: Column | None = None) -> DataFrame:
+                        super_block: int = SUPER_BLOCK, snapshot_at: Column | None = None,
+                        initial_counts: DataFrame | None = None,
+                        initial_top: DataFrame | None = None) -> DataFrame:
     """After every text, the running top-k words with their counts.
 
     Counts only rise, so the top-k after a text lies within the top-k before it plus the
@@ -146,12 +148,23 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     a prefix fold over per-block top-k summaries (k rows per block, folded in super-blocks
     and then across super-blocks). Blocks are then replayed in parallel with
     ``applyInPandas``, each from its own starting state.
+
+    To continue from earlier texts (a stream), pass ``initial_counts`` (word, count,
+    first_seen) for the words counted so far and ``initial_top``, the top k after them.
     """
     wd = clean_words(txt)
-    stats = word_stats(wd).select("word", F.col("first_seen.partition").alias("fp"),
-                                  F.col("first_seen.offset").alias("fo"),
-                                  F.col("first_seen.position").alias("fq"))
-    run = running_word_count(wd).join(stats, "word")
+    stats = word_stats(wd).select("word", "first_seen")
+    if initial_counts is not None:
+        stats = (stats.unionByName(initial_counts.select("word", "first_seen"))
+                 .groupBy("word").agg(F.min("first_seen").alias("first_seen")))
+    stats = stats.select("word", F.col("first_seen.partition").alias("fp"),
+                         F.col("first_seen.offset").alias("fo"), F.col("first_seen.position").alias("fq"))
+    run = running_word_count(wd)
+    if initial_counts is not None:
+        before = initial_counts.select("word", F.col("count").alias("_before"))
+        run = (run.join(before, "word", "left")
+               .withColumn("count", F.col("count") + F.coalesce(F.col("_before"), F.lit(0))).drop("_before"))
+    run = run.join(stats, "word")
     blk = [F.col("partition").alias("bp"), F.floor(F.col("offset") / block).alias("bo")]
     # The running counts feed three branches; a reliable checkpoint (in the session's
     # shared checkpoint folder) computes them once and cuts the lineage.
@@ -178,6 +191,12 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
                             F.col("sb").alias("orig_sb"), "word", "count", "fp", "fo", "fq")
               .withColumn("sb", F.lit(0).cast("long"))
               .select("sb", "bp", "bo", "word", "count", "fp", "fo", "fq"))
+    if initial_top is not None:
+        # The top k before these texts enters the fold as a super-block ahead of the first.
+        across = across.unionByName(initial_top.select(
+            F.lit(0).cast("long").alias("sb"), F.lit(0).alias("bp"), F.lit(0).cast("long").alias("bo"), "word",
+            F.col("count").cast("long").alias("count"), F.col("first_seen.partition").alias("fp"),
+            F.col("first_seen.offset").alias("fo"), F.col("first_seen.position").alias("fq")))
     # across.bo = j + 1 holds the inclusive fold of super-blocks 0..j, i.e. the prefix before super-block j + 1.
     before_super = (across.groupBy("sb").applyInPandas(lambda g: _fold_blocks(g, k), fold_schema)
                     .select(F.col("bo").alias("sb"), "word", "count", "fp", "fo", "fq"))

@@ -57,13 +57,15 @@ def stream_top_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sentence_stream_analytics(spark: SparkSession, base: str) -> DataFrame:
-    """The whole sentence job: enrichment stream, word-count state and top-ten snapshots; the final top ten."""
+    """The whole sentence job: enrichment stream, word counts in checkpointed state, and a
+    top-ten snapshot after every sentence; returns the final top ten."""
     d = job_dir(spark, "sentence_stream_analytics")
     enriched = BatchTable(spark, f"{d}/enriched")
-    counts, snaps = BatchTable(spark, f"{d}/counts"), BatchTable(spark, f"{d}/snapshots")
+    counts, tops = BatchTable(spark, f"{d}/counts"), BatchTable(spark, f"{d}/tops")
+    snaps = BatchTable(spark, f"{d}/snapshots")
     textjobs.start_enrich(_stream(spark, base), SENTENCES, ENRICHED, enriched, f"{d}/checkpoint-enrich")
-    textjobs.start_word_counts(_stream(spark, base), SENTENCES, counts, snaps, f"{d}/checkpoint-counts")
-    return textjobs.final_snapshot(snaps)
+    textjobs.start_sentence_snapshots(_stream(spark, base), SENTENCES, counts, tops, snaps, f"{d}/checkpoint-top")
+    return textjobs.final_snapshot(tops)
 
 
 def stream_upsert(spark: SparkSession, base: str) -> DataFrame:

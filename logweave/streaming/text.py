@@ -108,3 +108,54 @@ def final_snapshot(snapshots: BatchTable) -> DataFrame:
     s = snapshots.read()
     last = s.agg(F.max("batch").alias("batch"))
     return s.join(last, "batch").select("rank", "word", "count")
+
+
+def _last_batch_rows(table: BatchTable, before_batch: int) -> DataFrame | None:
+    rows = table.read()
+    if rows is None:
+        return None
+    earlier = rows.where(F.col("batch") < before_batch)
+    last = earlier.agg(F.max("batch").alias("batch"))
+    return earlier.join(last, "batch").drop("batch")
+
+
+def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable, tops: BatchTable,
+                             snapshots: BatchTable, checkpoint: str, k: int = 10,
+                             trigger: dict | None = None, dedupe: bool = True):
+    """A top-k snapshot after every text, continuing across micro-batches.
+
+    Each batch's texts are replayed by ``words.top_words_snapshots`` from the counts so far
+    of the words they contain and the top k after the previous batch. The batch then
+    records its words' new counts and its closing top k, each in the batch's own folder, so
+    a replayed batch rewrites the same state.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        txt = batch.select("partition", "offset", "text").distinct()
+        wd = words.clean_words(txt)
+        prev = counts.read()
+        before = None
+        if prev is not None:
+            seen = wd.select("word").distinct()
+            before = (prev.where(F.col("batch") < batch_id).join(seen, "word", "left_semi").groupBy("word")
+                      .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))
+        prev_top = _last_batch_rows(tops, batch_id)
+        snaps = words.top_words_snapshots(txt, k, initial_counts=before,
+                                          initial_top=prev_top.select("word", "count", "first_seen")
+                                          if prev_top is not None else None)
+        snapshots.write(snaps, batch_id)
+        new = words.word_stats(wd)
+        if before is not None:
+            new = (new.join(before.select("word", F.col("count").alias("_c0"), F.col("first_seen").alias("_f0")),
+                            "word", "left")
+                   .select("word", (F.col("count") + F.coalesce("_c0", F.lit(0))).alias("count"),
+                           F.least("first_seen", "_f0").alias("first_seen")))
+        counts.write(new.select("word", "count", "first_seen"), batch_id)
+        cand = new.select("word", "count", "first_seen")
+        if prev_top is not None:
+            cand = (cand.unionByName(prev_top.select("word", "count", "first_seen")).groupBy("word")
+                    .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))
+        tops.write(_top(cand, k).select("rank", "word", "count", "first_seen"), batch_id)
+
+    w = (stream_texts(stream, topic, dedupe).writeStream.foreachBatch(write)
+         .option("checkpointLocation", checkpoint))
+    return _run(w, trigger or {"availableNow": True})

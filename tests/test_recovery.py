@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,19 @@ from logweave.streaming.sync import IncrementalSync, LogToIndexSync
 
 
 def _split_log(spark, sf_dir, topic, files):
-    """The topic's records written as ``files`` Parquet files, so a stream sees several batches."""
+    """The topic's records as about ``files`` Parquet files, written one after another in
+    (partition, offset) order, so that a file stream reads them as batches in log order."""
     folder = tempfile.mkdtemp(prefix="log-split-")
     log = read_table(spark, sf_dir, "log_records").where(F.col("topic") == topic)
-    log.repartitionByRange(files, "partition", "offset").write.mode("overwrite").parquet(folder)
+    parts = sorted(r[0] for r in log.select("partition").distinct().collect())
+    per_part = max(1, files // len(parts))
+    for p in parts:
+        top = log.where(F.col("partition") == p).agg(F.max("offset")).collect()[0][0]
+        step = top // per_part + 1
+        for lo in range(0, top + 1, step):
+            chunk = log.where((F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < lo + step))
+            chunk.coalesce(1).write.mode("append").parquet(folder)
+            time.sleep(0.05)
     return folder
 
 
@@ -110,3 +120,18 @@ def test_log_to_index_restart_gives_same_index(spark, sf_dir):
     want = _rows(sync_ops.index_after_upsert(log, settings, index).drop("result", "source_offset"))
     assert _rows(once.index(index).drop("result", "source_offset")) == want
     assert _rows(twice.index(index).drop("result", "source_offset")) == want
+
+
+def test_per_text_snapshots_continue_across_batches(spark, sf_dir):
+    folder = _split_log(spark, sf_dir, "text.sentences", 4)
+    schema = spark.read.parquet(folder).schema
+    state = tempfile.mkdtemp(prefix="snap-")
+    tables = [BatchTable(spark, f"{state}/{n}") for n in ("counts", "tops", "snaps")]
+    stream = read_log_stream(spark, folder, schema=schema, max_files_per_trigger=1)
+    textjobs.start_sentence_snapshots(stream, "text.sentences", *tables, f"{state}/ck")
+    txt = words.texts(read_table(spark, sf_dir, "log_records"), "text.sentences")
+    want = {(r.partition, r.offset): [tuple(t) for t in r.top_words]
+            for r in words.top_words_snapshots(txt, 10).collect()}
+    got = {(r.partition, r.offset): [tuple(t) for t in r.top_words] for r in tables[2].read().collect()}
+    assert got == want
+    assert _rows(textjobs.final_snapshot(tables[1])) == _rows(words.top_words(words.clean_words(txt), 10))
