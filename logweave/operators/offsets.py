@@ -91,8 +91,9 @@ def commit_offsets(reads: DataFrame, commits: DataFrame) -> DataFrame:
     keys = ["group_id", "topic", "partition"]
     cur = (current_commits(commits)
            .select(*keys, F.when(F.col("committed") >= 0, F.col("committed")).alias("old_committed")))
-    done = (reads.where(F.col("outcome") == "processed").groupBy(*keys)
-            .agg((F.max("offset") + 1).alias("processed_next")))
+    # Every partition a group read appears, even when none of its reads were processed.
+    done = (reads.groupBy(*keys)
+            .agg((F.max(F.when(F.col("outcome") == "processed", F.col("offset"))) + 1).alias("processed_next")))
     both = cur.join(done, keys, "full_outer")
     return both.select(*keys, "old_committed", "processed_next",
                        F.greatest("old_committed", "processed_next").alias("new_committed"))

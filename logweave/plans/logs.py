@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logweave.operators import offsets as ops
 from logweave.sources import log as logs
-from logweave.sources.tables import GROUP_COMMITS, LOG, TOPIC_SETTINGS, CONSUMER_READS, read_table
+from logweave.session import job_dir
+from logweave.sources.tables import CONSUMER_READS, GROUP_COMMITS, LOG, TOPIC_SETTINGS, read_table
 
 # The as-of time of the retention jobs.
 RETENTION_AS_OF = "2026-03-09 00:00:00"
@@ -207,15 +208,22 @@ GROUP BY 1, 2
 
 
 def commit_offsets(spark: SparkSession, base: str) -> DataFrame:
-    """New group positions after processing (the rows to append to the commit history)."""
-    return ops.commit_offsets(read_table(spark, base, CONSUMER_READS), _commits(spark, base))
+    """New group positions after processing; the moved positions are appended to a copy of
+    the commit history under the job's folder."""
+    positions = ops.commit_offsets(read_table(spark, base, CONSUMER_READS), _commits(spark, base))
+    out = job_dir(spark, "commit_offsets") + "/group_commits"
+    positions.write.mode("overwrite").parquet(out + "-positions")
+    positions = spark.read.parquet(out + "-positions")
+    _commits(spark, base).write.mode("append").parquet(out)
+    ops.new_commit_rows(positions).write.mode("append").parquet(out)
+    return positions
 
 
 COMMIT_OFFSETS_SQL = f"""
 WITH {_CURRENT_COMMITS_SQL},
 o AS (SELECT group_id, topic, "partition", CASE WHEN committed >= 0 THEN committed END AS old_committed FROM cur),
-d AS (SELECT group_id, topic, "partition", max("offset") + 1 AS processed_next
-      FROM consumer_reads WHERE outcome = 'processed' GROUP BY 1, 2, 3)
+d AS (SELECT group_id, topic, "partition", max("offset") FILTER (WHERE outcome = 'processed') + 1 AS processed_next
+      FROM consumer_reads GROUP BY 1, 2, 3)
 SELECT coalesce(o.group_id, d.group_id) AS group_id, coalesce(o.topic, d.topic) AS topic,
        coalesce(o."partition", d."partition") AS "partition", o.old_committed, d.processed_next,
        CASE WHEN o.old_committed IS NULL THEN d.processed_next
