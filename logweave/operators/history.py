@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logweave.functions import json as js
 from logweave.functions.ordering import pick_per_key, single_partition_flag
-from logweave.sources.log import distinct_records
 
 OFFSET_BUCKET = 1 << 16
 HOUR_MICROS = 3_600_000_000

@@ -17,7 +17,6 @@ from logweave.functions import json as js
 from logweave.functions.ordering import number_rows, pick_per_key
 from logweave.operators.monitor import sink_key
 from logweave.operators.records import JSON_OPTIONS
-from logweave.sources.log import distinct_records
 
 ID_BUCKET = 1 << 16
 

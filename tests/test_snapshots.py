@@ -1,7 +1,5 @@
 """Top-k snapshots after every text, checked against a sequential replay in plain Python."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -4,11 +4,8 @@ import datetime as dt
 import json
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
 from logweave.functions.hashing import positive_hash
-from logweave.operators import monitor, offsets, records, routing, sync
+from logweave.operators import offsets, records
 from logweave.plans import monitor as monitor_plans
 from logweave.plans import records as record_plans
 from logweave.plans import sync as sync_plans
