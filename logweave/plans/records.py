@@ -162,11 +162,12 @@ def curate_events(spark: SparkSession, base: str) -> DataFrame:
 
     The curated records are published to a new topic table under the job's folder.
     """
-    curated = ops.curate_events(_log(spark, base), ORDER_EVENTS)
     out = job_dir(spark, "curate_events")
+    ops.curate_events(_log(spark, base), ORDER_EVENTS).write.mode("overwrite").parquet(f"{out}/curated")
+    curated = spark.read.parquet(f"{out}/curated")
     (curated.select(F.lit(ORDER_EVENTS + ".curated").alias("topic"), "partition", "offset",
                     F.encode(ops.curated_record_json(), "UTF-8").alias("value"))
-     .write.partitionBy("topic", "partition").mode("overwrite").parquet(out))
+     .write.partitionBy("topic", "partition").mode("overwrite").parquet(f"{out}/topic"))
     return curated
 
 
@@ -250,10 +251,11 @@ def key_affinity(spark: SparkSession, base: str) -> DataFrame:
 
 def log_publish(spark: SparkSession, base: str) -> DataFrame:
     """Orders published to a new 3-partition topic; records written by topic and partition."""
-    receipts = routing.log_publish(read_table(spark, base, ORDERS), "orders.export", 3)
     out = job_dir(spark, "log_publish")
-    receipts.cache()
-    routing.publish_rows(receipts).write.partitionBy("topic", "partition").mode("overwrite").parquet(out)
+    routing.log_publish(read_table(spark, base, ORDERS), "orders.export", 3) \
+        .write.mode("overwrite").parquet(f"{out}/receipts")
+    receipts = spark.read.parquet(f"{out}/receipts")
+    routing.publish_rows(receipts).write.partitionBy("topic", "partition").mode("overwrite").parquet(f"{out}/topic")
     return receipts
 
 

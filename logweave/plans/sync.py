@@ -128,11 +128,14 @@ FROM c, m
 def document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Every envelope write labelled created or updated; the new documents are written to an index table."""
     log, settings, index = _t(spark, base, LOG), _t(spark, base, TOPIC_SETTINGS), _t(spark, base, DOC_INDEX)
-    labels = ops.document_upsert(log, settings, index)
-    docs = ops.index_after_upsert(log, settings, index)
-    docs.where(F.col("result") != "unchanged").write.mode("overwrite").parquet(
-        job_dir(spark, "document_upsert") + "/index")
-    return labels
+    out = job_dir(spark, "document_upsert")
+    # The envelope topics are decoded once; labels and documents both come from the staged writes.
+    ops.routed_envelopes(log, settings).where(F.col("error").isNull()).select(
+        "topic", "partition", "offset", "key", "value", "timestamp").write.mode("overwrite").parquet(f"{out}/writes")
+    writes = spark.read.parquet(f"{out}/writes")
+    ops.index_after_upsert(writes, settings, index).where(F.col("result") != "unchanged") \
+        .write.mode("overwrite").parquet(f"{out}/index")
+    return ops.document_upsert(writes, settings, index)
 
 
 _ENVELOPES_SQL = f"""
