@@ -9,7 +9,7 @@ from logweave.functions import json as js
 from logweave.functions.ordering import pick_per_key, single_partition_flag
 
 OFFSET_BUCKET = 1 << 16
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 
 
 def dedupe_events(log: DataFrame, topic: str) -> DataFrame:
@@ -40,7 +40,7 @@ def key_history(log: DataFrame, topic: str) -> DataFrame:
 
     A key's order is the offset when all its records share a partition, else (timestamp,
     partition, offset). Rows are numbered inside buckets of that order (offset blocks, or
-    hours of timestamp) so that no window holds all of a hot key's records.
+    minutes of timestamp) so that no window holds all of a hot key's records.
     """
     recs = log.where((F.col("topic") == topic) & (F.octet_length("key") > 0)).select(
         "partition", "offset", "timestamp", "key", js.value_object("value").alias("_v"))
@@ -49,7 +49,7 @@ def key_history(log: DataFrame, topic: str) -> DataFrame:
     flags = single_partition_flag(recs, ["key"])
     d = recs.join(flags, "key")
     multi = ~F.col("_single")
-    d = d.withColumn("_b", F.struct(F.when(multi, F.floor(F.unix_micros("timestamp") / HOUR_MICROS)).alias("h"),
+    d = d.withColumn("_b", F.struct(F.when(multi, F.floor(F.unix_micros("timestamp") / MINUTE_MICROS)).alias("h"),
                                     F.when(~multi, F.floor(F.col("offset") / OFFSET_BUCKET)).alias("o")))
     order = [F.when(multi, F.col("timestamp")), F.col("partition"), F.col("offset")]
     inner = Window.partitionBy("key", "_b").orderBy(*order)

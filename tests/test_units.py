@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 import math
+import os
+
+import pytest
 
 from logweave.functions.hashing import positive_hash
 from logweave.operators import offsets, records
@@ -150,7 +153,9 @@ def test_lag_fixture(spark):
     assert (summary.total_lag, summary.without_commit, summary.partitions) == (7, 1, 3)
 
 
-def test_source_index_reconciliation_brute_force(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_index_reconciliation_brute_force(spark, folder):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {(r.index_name, r.doc_id): (r.row_id, r.status)
            for r in sync_plans.source_index_reconciliation(spark, sf_dir).collect()}
     index = read_table(spark, sf_dir, "doc_index").collect()
