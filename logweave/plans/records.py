@@ -45,6 +45,7 @@ def row_envelope(spark: SparkSession, base: str) -> DataFrame:
     return ops.row_envelope(read_table(spark, base, ORDERS), "orders")
 
 
+# Every column but emitted_at, the time of the run.
 ROW_ENVELOPE_SQL = """
 SELECT CAST(id AS VARCHAR) AS key, 'mysql' AS source, 'orders' AS table_name,
        'snapshot_or_insert' AS operation,
@@ -125,6 +126,7 @@ def dead_letter_split(spark: SparkSession, base: str) -> DataFrame:
     return written.select("partition", "offset", "key", "value", "outcome", "consumer", "failed_at")
 
 
+# Every column but failed_at, the time of the split.
 DEAD_LETTER_SPLIT_SQL = f"""
 WITH {q.records(ORDER_EVENTS)}
 SELECT "partition", "offset", key, value,

@@ -140,12 +140,13 @@ def source_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # A drained stream must equal its batch form, so the batch SQL states its result.
 
-STREAM_ENRICH_SQL = _words.ENRICH_TEXT_SQL
+STREAM_ENRICH_SQL = _words.ENRICH_TEXT_SQL  # all but processed_at
 STREAM_WORD_COUNT_SQL = _words.WORD_COUNT_SQL
 STREAM_TOP_WORDS_SQL = _words.TOP_WORDS_SQL
 SENTENCE_STREAM_ANALYTICS_SQL = _words.TOP_WORDS_SQL
 STREAM_LAG_WATCH_SQL = _logs.CONSUMER_LAG_SQL
 
+# The event ids only: which copy of an event is kept is left open.
 STREAM_DEDUPE_EVENTS_SQL = f"""
 WITH {_q.records('shop.order-events')}
 SELECT DISTINCT {_q.s('js', '$.event_id')} AS event_id FROM r WHERE {_q.is_str('js', '$.event_id')}
@@ -161,6 +162,7 @@ SELECT sink_key, "partition", "offset", {_q.d('js', '$.reading')} AS reading, {_
 FROM ranked WHERE _lo = 1
 """
 
+# Every column but data_json, which is compared parsed.
 RELIABLE_ORDER_DELIVERY_SQL = f"""
 WITH {_q.records('shop.order-events')},
 v AS (SELECT *, coalesce(nullif({_q.text('key')}, ''), topic || '-' || "partition" || '-' || "offset") AS sink_key
@@ -171,6 +173,7 @@ SELECT sink_key, {_q.s('js', '$.event_id')} AS event_id, {_q.s('js', '$.event_ty
 FROM ranked WHERE _lo = 1
 """
 
+# Every column but data_json, which is compared parsed.
 INCREMENTAL_SYNC_SQL = """
 SELECT 'db.customers' AS topic, CAST(id AS VARCHAR) AS key, 'customers' AS table_name,
        'snapshot_or_insert' AS operation, id AS row_id FROM shop_customers
@@ -198,6 +201,7 @@ SELECT coalesce(c.index_name, w.index_name) AS index_name, coalesce(c.doc_id, w.
 FROM cur c FULL OUTER JOIN w ON w.index_name = c.index_name AND w.doc_id = c.doc_id
 """
 
+# Every column but document_json, whose emitted_at is the time of the run.
 SOURCE_TO_INDEX_SYNC_SQL = """
 WITH src AS (SELECT 'idx-customers' AS index_name, CAST(id AS VARCHAR) AS doc_id FROM shop_customers
              UNION ALL SELECT 'idx-orders', CAST(id AS VARCHAR) FROM shop_orders)

@@ -116,6 +116,7 @@ def table_append(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# Every column but the two insert times.
 TABLE_APPEND_SQL = """
 WITH c AS (SELECT DISTINCT country FROM shop_customers),
 m AS (SELECT coalesce(max(id), 0) AS mx FROM shop_customers)
@@ -199,6 +200,7 @@ FROM ranked WHERE _lo = 1
 """
 
 
+# Every column but data_json, which is compared parsed (see the tests).
 KEYED_UPSERT_SQL = _keyed_upsert_sql("east.shop.order-events")
 
 

@@ -33,6 +33,7 @@ words AS (SELECT "partition", "offset", CAST(generate_subscripts(ws, 1) AS INTEG
                  unnest(ws) AS word FROM ws)
 """
 
+# Every column but processed_at, the time of processing.
 ENRICH_TEXT_SQL = f"""
 WITH {_TEXTS_SQL}
 SELECT "partition", "offset", text AS original, upper(replace(text, 'ß', 'ss')) AS upper,
