@@ -172,9 +172,11 @@ def health_probe_report(sends: DataFrame, log: DataFrame, topic: str) -> tuple[D
     counts = audit.agg(F.count(F.lit(1)).alias("expected"), F.count_if("found").alias("found"))
     lat = _send_latencies(sends.where(F.col("topic") == topic)).agg(
         F.avg("latency_ms").alias("avg_latency_ms"), F.max("latency_ms").alias("max_latency_ms"))
-    summary = counts.crossJoin(lat).select(
+    summary = counts.select(
         F.col("expected").cast("bigint"), F.col("found").cast("bigint"),
-        (F.col("expected") - F.col("found")).cast("bigint").alias("missing"), "avg_latency_ms", "max_latency_ms")
+        (F.col("expected") - F.col("found")).cast("bigint").alias("missing"),
+        lat.select("avg_latency_ms").scalar().alias("avg_latency_ms"),
+        lat.select("max_latency_ms").scalar().alias("max_latency_ms"))
     missing = audit.where(~F.col("found")).select("message_id")
     return summary, missing
 

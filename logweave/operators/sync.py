@@ -64,13 +64,10 @@ def incremental_extract(rows: DataFrame, mark: DataFrame | int) -> DataFrame:
 
     Inserts only: an updated row at or below the mark is not extracted.
     """
-    if isinstance(mark, int):
-        new = rows.where(F.col("id") > F.lit(mark))
-    else:
-        new = rows.crossJoin(F.broadcast(mark)).where(F.col("id") > F.col("mark")).drop("mark")
+    bound = F.lit(mark) if isinstance(mark, int) else mark.select("mark").scalar()
+    new = rows.where(F.col("id") > bound)
     numbered = number_rows(new, [], ["id"], F.floor(F.col("id") / ID_BUCKET), "position", start=1)
-    top = new.agg(F.max("id").alias("new_mark"))
-    return numbered.crossJoin(F.broadcast(top)).select(*rows.columns, "position", "new_mark")
+    return numbered.select(*rows.columns, "position", new.agg(F.max("id")).scalar().alias("new_mark"))
 
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -101,12 +98,12 @@ def table_append(customers: DataFrame, now: Column | None = None) -> DataFrame:
     the name lower-cased with spaces as dots at example.com; both times are the insert time.
     """
     at = (now if now is not None else F.current_timestamp()).cast("timestamp_ntz")
-    top = customers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    top = customers.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     countries = customers.select("country").distinct()
     ranked = countries.withColumn("_r", F.row_number().over(Window.orderBy(F.col("country").cast("binary"))))
     name = F.concat(F.lit("Monitor "), F.col("country"))
-    return (ranked.crossJoin(F.broadcast(top))
-            .select((F.col("_max") + F.col("_r")).cast("bigint").alias("id"), name.alias("name"),
+    return (ranked
+            .select((top + F.col("_r")).cast("bigint").alias("id"), name.alias("name"),
                     F.concat(F.replace(F.lower(name), F.lit(" "), F.lit(".")), F.lit("@example.com")).alias("email"),
                     "country", at.alias("created_at"), at.alias("updated_at")))
 

@@ -1,4 +1,4 @@
-"""Building blocks for the DuckDB reference SQL of the jobs (typed JSON fields, decoding)."""
+"""Building blocks for the DuckDB SQL that states the jobs' results (typed JSON fields, decoding)."""
 
 from __future__ import annotations
 

@@ -137,7 +137,7 @@ def source_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
                                    (F.col("result") != "unchanged").alias("from_source"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL checks
 # A drained stream must equal its batch form, so the batch SQL states its result.
 
 STREAM_ENRICH_SQL = _words.ENRICH_TEXT_SQL  # all but processed_at

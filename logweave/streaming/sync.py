@@ -84,10 +84,8 @@ class IncrementalSync:
         for table_name, rows in tables.items():
             if table_name not in routes:
                 continue
-            mark = marks.where(F.col("table_name") == table_name).select("mark")
-            new = rows.crossJoin(F.broadcast(mark.union(self.spark.createDataFrame([(0,)], "mark bigint"))
-                                             .agg(F.max("mark").alias("mark"))))
-            new = new.where(F.col("id") > F.col("mark")).drop("mark")
+            mark = marks.where(F.col("table_name") == table_name).agg(F.coalesce(F.max("mark"), F.lit(0)))
+            new = rows.where(F.col("id") > mark.scalar())
             env = ops.envelope_records(new, table_name, routes[table_name])
             published = env if published is None else published.unionByName(env)
         if published is None:

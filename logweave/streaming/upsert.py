@@ -80,8 +80,8 @@ def start_upsert(stream: DataFrame, topic: str, decode: Callable[[DataFrame], tu
 def processed_report(sink: LatestSink, stats: BatchTable) -> DataFrame:
     """Records processed (counting replays of the same batch once) against distinct sink keys."""
     processed = stats.read().agg(F.sum("records").cast("bigint").alias("processed"))
-    keys = sink.current().agg(F.count(F.lit(1)).alias("sink_keys"))
-    return processed.crossJoin(keys)
+    keys = sink.current().agg(F.count(F.lit(1)))
+    return processed.withColumn("sink_keys", keys.scalar())
 
 
 def start_dedupe_events(stream: DataFrame, topic: str, out_path: str, checkpoint: str,

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return exactly what the SQL returns (DuckDB, sf0.01)."""
+"""Every job with SQL beside it must return exactly what the SQL returns in DuckDB."""
 
 import importlib
 import pkgutil

@@ -87,6 +87,11 @@ def test_upsert_crash_after_sink_write_then_restart(spark, sf_dir):
     # The batch that crashed was rewritten, not applied twice: one commit set per batch.
     stats = BatchTable(spark, f"{crash_state}/stats").read()
     assert stats.select("batch").distinct().count() == stats.count()
+    report = upjobs.processed_report(resumed, BatchTable(spark, f"{crash_state}/stats")).collect()[0]
+    distinct = read_table(spark, sf_dir, "log_records").where(F.col("topic") == "sensor.readings") \
+        .select("partition", "offset").distinct().count()
+    assert report.processed == distinct
+    assert report.sink_keys == resumed.current().count()
 
 
 def test_incremental_sync_second_run_publishes_nothing(spark, sf_dir):
