@@ -5,3 +5,15 @@ stated in SQL, the SQL sits beside it as a constant named ``<JOB>_SQL``; it is w
 DuckDB over the same tables (registered as views under their table names) and serves as
 an independent check of the Spark plan.
 """
+
+import functools
+
+
+def job(fn):
+    """Mark a job entry point. Jobs read and write times as UTC (the platform's convention),
+    so the session time zone is set to UTC before the job builds its plan."""
+    @functools.wraps(fn)
+    def run(spark, base):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, base)
+    return run

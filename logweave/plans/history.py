@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import history as ops
 from logweave.operators import mirror
+from logweave.plans import job
 from logweave.plans import sqlparts as q
 from logweave.sources.tables import GROUP_COMMITS, LOG, MIRROR_CHECKPOINTS, SEND_ATTEMPTS, read_table
 
@@ -16,6 +17,7 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
+@job
 def dedupe_events(spark: SparkSession, base: str) -> DataFrame:
     """The first record of each order event id."""
     return ops.dedupe_events(_t(spark, base, LOG), ORDER_EVENTS)
@@ -29,6 +31,7 @@ SELECT event_id, "partition", "offset" FROM ranked WHERE _lo = 1
 """
 
 
+@job
 def dedupe_retries(spark: SparkSession, base: str) -> DataFrame:
     """Written sends without their retries."""
     return ops.dedupe_retries(_t(spark, base, SEND_ATTEMPTS))
@@ -42,6 +45,7 @@ SELECT attempt_id, producer_id, topic, "partition", sequence, message_id FROM (
 """
 
 
+@job
 def key_history(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's order events in the order written, with the previous event type."""
     return ops.key_history(_t(spark, base, LOG), ORDER_EVENTS)
@@ -58,6 +62,7 @@ SELECT {q.text('key')} AS key, "partition", "offset", seq, event_type, prev_even
 """
 
 
+@job
 def mirror_topics(spark: SparkSession, base: str) -> DataFrame:
     """The shop topics copied to the backup cluster under the 'primary' alias."""
     return mirror.mirror_topics(_t(spark, base, LOG), r"^shop\.", "primary")
@@ -72,6 +77,7 @@ FROM r
 """
 
 
+@job
 def mirror_merge(spark: SparkSession, base: str) -> DataFrame:
     """Local and mirrored order events merged without loops or duplicates."""
     return mirror.mirror_merge(_t(spark, base, LOG), ORDER_EVENTS, "east." + ORDER_EVENTS)
@@ -91,6 +97,7 @@ SELECT event_id, topic, "partition", "offset" FROM (
 """
 
 
+@job
 def offset_translate(spark: SparkSession, base: str) -> DataFrame:
     """Each group's commits translated into offsets of the mirrored topic."""
     return mirror.offset_translate(_t(spark, base, GROUP_COMMITS), _t(spark, base, MIRROR_CHECKPOINTS))

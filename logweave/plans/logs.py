@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import offsets as ops
-from logweave.sources import log as logs
+from logweave.plans import job
 from logweave.session import job_dir
+from logweave.sources import log as logs
 from logweave.sources.tables import CONSUMER_READS, GROUP_COMMITS, LOG, TOPIC_SETTINGS, read_table
 
 # The as-of time of the retention jobs.
@@ -22,6 +23,7 @@ def _commits(spark, base):
     return read_table(spark, base, GROUP_COMMITS)
 
 
+@job
 def log_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every record of the sensor topic."""
     return logs.log_scan(_log(spark, base), "sensor.readings")
@@ -33,6 +35,7 @@ FROM log_records WHERE topic = 'sensor.readings'
 """
 
 
+@job
 def log_subscribe(spark: SparkSession, base: str) -> DataFrame:
     """Records of the order-event topics, local and mirrored, chosen by pattern."""
     return logs.log_subscribe(_log(spark, base), pattern=r"^(shop|east)\.")
@@ -44,6 +47,7 @@ FROM log_records WHERE regexp_matches(topic, '^(shop|east)\\.')
 """
 
 
+@job
 def log_assign(spark: SparkSession, base: str) -> DataFrame:
     """The even partitions of the sensor topic, read outside any group."""
     return logs.log_assign(_log(spark, base), "sensor.readings", F.col("partition") % 2 == 0)
@@ -55,6 +59,7 @@ FROM log_records WHERE topic = 'sensor.readings' AND "partition" % 2 = 0
 """
 
 
+@job
 def log_seek(spark: SparkSession, base: str) -> DataFrame:
     """The synced-orders topic read from offset 1000 in every partition."""
     return logs.log_seek(_log(spark, base), "db.orders", 1000)
@@ -69,6 +74,7 @@ WHERE r.topic = 'db.orders' AND r."offset" >= greatest(1000, b.b) AND r."offset"
 """
 
 
+@job
 def log_replay(spark: SparkSession, base: str) -> DataFrame:
     """Everything retained in the order-event topic, for the order-sink group."""
     return logs.log_replay(_log(spark, base), "shop.order-events")
@@ -79,6 +85,7 @@ SELECT DISTINCT "partition", "offset", key, value FROM log_records WHERE topic =
 """
 
 
+@job
 def log_take(spark: SparkSession, base: str) -> DataFrame:
     """The first 1000 records of the change topic in (partition, offset) order."""
     return logs.log_take(_log(spark, base), "cdc.orders", 1000)
@@ -91,6 +98,7 @@ ORDER BY "partition", "offset" LIMIT 1000
 """
 
 
+@job
 def partition_range_read(spark: SparkSession, base: str) -> DataFrame:
     """Standalone read of the two smallest order-event partitions from offset 100, 500 at most."""
     log = _log(spark, base)
@@ -108,6 +116,7 @@ ORDER BY "partition", "offset" LIMIT 500
 """
 
 
+@job
 def log_resume(spark: SparkSession, base: str) -> DataFrame:
     """Where each group resumes, partition by partition, and how much it has left."""
     return logs.log_resume(_log(spark, base), _commits(spark, base))
@@ -137,6 +146,7 @@ FROM plan
 """
 
 
+@job
 def partition_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Per partition: earliest offset, next offset, offsets available and records present."""
     return ops.partition_bounds(_log(spark, base))
@@ -150,6 +160,7 @@ FROM log_records GROUP BY 1, 2
 """
 
 
+@job
 def topic_totals(spark: SparkSession, base: str) -> DataFrame:
     """Records ever written per topic."""
     return ops.topic_totals(_log(spark, base))
@@ -161,6 +172,7 @@ SELECT topic, CAST(sum(e) AS BIGINT) AS total FROM (
 """
 
 
+@job
 def topic_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Topics with their partition count and whether they are system topics."""
     return ops.topic_inventory(_log(spark, base))
@@ -172,6 +184,7 @@ FROM log_records GROUP BY 1
 """
 
 
+@job
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Lag of every group on every partition of the topics it commits on."""
     return ops.consumer_lag(_log(spark, base), _commits(spark, base))
@@ -191,6 +204,7 @@ LEFT JOIN cur c ON c.group_id = p.group_id AND c.topic = p.topic AND c."partitio
 """
 
 
+@job
 def lag_summary(spark: SparkSession, base: str) -> DataFrame:
     """Total lag and partitions without a commit, per group and topic."""
     return ops.lag_summary(_log(spark, base), _commits(spark, base))
@@ -207,6 +221,7 @@ GROUP BY 1, 2
 """
 
 
+@job
 def commit_offsets(spark: SparkSession, base: str) -> DataFrame:
     """New group positions after processing; the moved positions are appended to a copy of
     the commit history under the job's folder."""
@@ -233,6 +248,7 @@ FROM o FULL OUTER JOIN d ON o.group_id = d.group_id AND o.topic = d.topic AND o.
 """
 
 
+@job
 def offset_reset(spark: SparkSession, base: str) -> DataFrame:
     """Dry-run plan moving the lag-watch group to the earliest offsets of the order-event topic."""
     return ops.offset_reset(_log(spark, base), _commits(spark, base), "lag-watch", "shop.order-events")
@@ -248,9 +264,10 @@ FROM b LEFT JOIN cur c ON c.group_id = 'lag-watch' AND c.topic = 'shop.order-eve
 
 
 def _as_of():
-    return F.to_timestamp(F.lit(RETENTION_AS_OF))
+    return F.lit(RETENTION_AS_OF.replace(" ", "T") + "Z").cast("timestamp")
 
 
+@job
 def log_retention(spark: SparkSession, base: str) -> DataFrame:
     """Records surviving each topic's time retention as of the end of the week."""
     return ops.log_retention(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS), _as_of())
@@ -272,6 +289,7 @@ SELECT topic, "partition", "offset", "timestamp" FROM r WHERE kept
 """
 
 
+@job
 def retained_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Partition bounds after retention."""
     return ops.retained_bounds(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS), _as_of())
@@ -285,6 +303,7 @@ FROM r GROUP BY 1, 2
 """
 
 
+@job
 def log_compact(spark: SparkSession, base: str) -> DataFrame:
     """Compaction of the change topic: latest record per key and partition."""
     return ops.log_compact(_log(spark, base), "cdc.orders")
@@ -297,6 +316,7 @@ SELECT "partition", "offset", key, value FROM (
 """
 
 
+@job
 def compaction_savings(spark: SparkSession, base: str) -> DataFrame:
     """What compaction keeps of each compacted topic, in records and payload bytes."""
     return ops.compaction_savings(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS))

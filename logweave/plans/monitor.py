@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import monitor as ops
+from logweave.plans import job
 from logweave.plans import sqlparts as q
 from logweave.session import job_dir
 from logweave.sources.tables import (CONSUMER_READS, CUSTOMERS, DOC_INDEX, LOG, ORDERS, SEND_ATTEMPTS,
@@ -17,6 +18,7 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
+@job
 def group_consumption(spark: SparkSession, base: str) -> DataFrame:
     """Per consumer of each group: partitions read and messages per partition and in all."""
     return ops.group_consumption(_t(spark, base, CONSUMER_READS))
@@ -30,6 +32,7 @@ FROM per GROUP BY 1, 2
 """
 
 
+@job
 def index_topic_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per routed topic beside documents per index."""
     return ops.index_topic_counts(_t(spark, base, TOPIC_SETTINGS), _t(spark, base, LOG), _t(spark, base, DOC_INDEX))
@@ -45,6 +48,7 @@ WHERE s.index_name IS NOT NULL
 """
 
 
+@job
 def delivery_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per producer run: attempts, successes, errors, elapsed time, rate and average latency."""
     return ops.delivery_stats(_t(spark, base, SEND_ATTEMPTS))
@@ -61,6 +65,7 @@ FROM g
 """
 
 
+@job
 def redelivery_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per group: processed reads, distinct records, redelivered records and sink keys."""
     return ops.redelivery_audit(_t(spark, base, CONSUMER_READS), _t(spark, base, LOG))
@@ -94,6 +99,7 @@ FROM ranked GROUP BY {group}
 """
 
 
+@job
 def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact send-latency statistics per topic."""
     return ops.latency_percentiles(_t(spark, base, SEND_ATTEMPTS))
@@ -102,11 +108,13 @@ def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
 LATENCY_PERCENTILES_SQL = f"WITH {_SEND_LATENCY_SQL}, {_disc_sql('lat', 'topic')}"
 
 
+@job
 def latency_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate send-latency median and 99th percentile per topic."""
     return ops.latency_percentiles_approx(_t(spark, base, SEND_ATTEMPTS))
 
 
+@job
 def log_volume(spark: SparkSession, base: str) -> DataFrame:
     """Records and payload bytes per partition, and their rates."""
     return ops.log_volume(_t(spark, base, LOG))
@@ -125,6 +133,7 @@ FROM g
 """
 
 
+@job
 def partition_skew(spark: SparkSession, base: str) -> DataFrame:
     """Each partition's share of its topic and its heaviest key."""
     return ops.partition_skew(_t(spark, base, LOG))
@@ -142,6 +151,7 @@ FROM p LEFT JOIN t ON t.topic = p.topic AND t."partition" = p."partition"
 """
 
 
+@job
 def hot_key_report(spark: SparkSession, base: str) -> DataFrame:
     """The five heaviest keys of each topic."""
     return ops.hot_key_report(_t(spark, base, LOG), 5)
@@ -158,6 +168,7 @@ FROM t JOIN a ON a.topic = t.topic WHERE t.rank <= 5
 """
 
 
+@job
 def roundtrip_audit(spark: SparkSession, base: str) -> DataFrame:
     """Which produced probe ids were read back from the probe topic."""
     return ops.roundtrip_audit(_t(spark, base, SEND_ATTEMPTS), _t(spark, base, LOG), PROBES)
@@ -176,6 +187,7 @@ FROM produced p
 """
 
 
+@job
 def health_probe_report(spark: SparkSession, base: str) -> DataFrame:
     """Round-trip probe health: expected, found and missing probes, and send latency.
 
@@ -198,6 +210,7 @@ SELECT expected, found, expected - found AS missing, avg_latency_ms, max_latency
 """
 
 
+@job
 def propagation_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per order row: time to reach the orders topic and the orders index."""
     return ops.propagation_latency(_t(spark, base, ORDERS), _t(spark, base, LOG), _t(spark, base, DOC_INDEX),
@@ -217,6 +230,7 @@ SELECT id AS row_id, a AS to_log_ms, coalesce(a <= 60000, false) AS log_in_time,
 """
 
 
+@job
 def consumer_read_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per group: latency from log time to first processing."""
     return ops.consumer_read_latency(_t(spark, base, CONSUMER_READS), _t(spark, base, LOG))
@@ -238,6 +252,7 @@ FROM ranked GROUP BY group_id
 """
 
 
+@job
 def sync_monitor_report(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard per source table: rows, topic record total and index documents."""
     tables = {"customers": _t(spark, base, CUSTOMERS), "orders": _t(spark, base, ORDERS)}
@@ -259,6 +274,7 @@ WHERE s.source_table IS NOT NULL
 """
 
 
+@job
 def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Per producer run: failed attempts and writes that duplicated an earlier write."""
     return ops.retry_duplicates(_t(spark, base, SEND_ATTEMPTS))

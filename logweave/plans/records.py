@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.operators import records as ops
 from logweave.operators import routing
 from logweave.operators import words
+from logweave.plans import job
 from logweave.plans import sqlparts as q
 from logweave.session import job_dir
 from logweave.sources.tables import CUSTOMERS, LOG, ORDERS, SEND_ATTEMPTS, TOPIC_SETTINGS, read_table
@@ -20,11 +21,13 @@ def _log(spark, base):
     return read_table(spark, base, LOG)
 
 
+@job
 def encode_records(spark: SparkSession, base: str) -> DataFrame:
     """Customer rows as record key and value bytes."""
     return ops.encode_records(read_table(spark, base, CUSTOMERS))
 
 
+@job
 def decode_records(spark: SparkSession, base: str) -> DataFrame:
     """Sensor records decoded into typed columns."""
     fields = {"sensor_id": "string", "reading": "double", "unit": "string", "sequence": "bigint"}
@@ -40,6 +43,7 @@ FROM r
 """
 
 
+@job
 def row_envelope(spark: SparkSession, base: str) -> DataFrame:
     """Order rows wrapped in the sync envelope, keyed by id."""
     return ops.row_envelope(read_table(spark, base, ORDERS), "orders")
@@ -55,6 +59,7 @@ FROM shop_orders
 """
 
 
+@job
 def event_envelope(spark: SparkSession, base: str) -> DataFrame:
     """A versioned business event per order, keyed by customer."""
     return ops.event_envelope(read_table(spark, base, ORDERS))
@@ -70,6 +75,7 @@ FROM shop_orders
 """
 
 
+@job
 def unwrap_envelope(spark: SparkSession, base: str) -> DataFrame:
     """Order events flattened into envelope and payload columns."""
     return ops.unwrap_envelope(_log(spark, base), ORDER_EVENTS)
@@ -87,6 +93,7 @@ FROM r
 """
 
 
+@job
 def keyed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Sentences printed as key:value lines and loaded back."""
     return ops.keyed_lines(_log(spark, base), "text.sentences")
@@ -102,6 +109,7 @@ FROM l
 """
 
 
+@job
 def size_limit(spark: SparkSession, base: str) -> DataFrame:
     """Records split into accepted and too large by their topic's byte limit."""
     return ops.size_limit(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS))
@@ -117,6 +125,7 @@ FROM r LEFT JOIN topic_settings s ON s.topic = r.topic
 """
 
 
+@job
 def dead_letter_split(spark: SparkSession, base: str) -> DataFrame:
     """Order events split into good and dead-lettered records; the rejects are written aside."""
     split = ops.dead_letter_split(_log(spark, base), ORDER_EVENTS, "order-sink")
@@ -144,6 +153,7 @@ FROM r
 """
 
 
+@job
 def schema_upcast(spark: SparkSession, base: str) -> DataFrame:
     """Order events of both versions in one schema."""
     return ops.schema_upcast(_log(spark, base), ORDER_EVENTS)
@@ -159,6 +169,7 @@ FROM v WHERE ver IN (1, 2)
 """
 
 
+@job
 def curate_events(spark: SparkSession, base: str) -> DataFrame:
     """Order events curated for a downstream topic: no free text, e-mail hashed.
 
@@ -182,6 +193,7 @@ FROM r WHERE {q.is_str('js', '$.event_type')} AND {q.is_obj('js', '$.data')}
 """
 
 
+@job
 def curated_order_events(spark: SparkSession, base: str) -> DataFrame:
     """Raw order events to a curated table, with bad records quarantined beside it.
 
@@ -216,6 +228,7 @@ FROM ranked WHERE _lo = 1
 """
 
 
+@job
 def fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Sentences copied to an archive and an audit topic."""
     return routing.fan_out(_log(spark, base), "text.sentences",
@@ -229,6 +242,7 @@ FROM r CROSS JOIN (VALUES ('text.sentences.archive'), ('text.sentences.audit'))
 """
 
 
+@job
 def route_records(spark: SparkSession, base: str) -> DataFrame:
     """Each topic's source table and index by lookup, with its record count."""
     return routing.route_records(_log(spark, base), read_table(spark, base, TOPIC_SETTINGS))
@@ -241,16 +255,19 @@ SELECT c.topic, s.source_table, s.index_name, c.records FROM c LEFT JOIN topic_s
 """
 
 
+@job
 def partition_by_key(spark: SparkSession, base: str) -> DataFrame:
     """The default partition of every record key for 3 and 6 partitions."""
     return routing.partition_by_key(_log(spark, base))
 
 
+@job
 def key_affinity(spark: SparkSession, base: str) -> DataFrame:
     """Keys spread over several partitions, and keys that would move when growing from 3 to 6."""
     return routing.key_affinity(_log(spark, base))
 
 
+@job
 def log_publish(spark: SparkSession, base: str) -> DataFrame:
     """Orders published to a new 3-partition topic; records written by topic and partition."""
     out = job_dir(spark, "log_publish")
@@ -261,6 +278,7 @@ def log_publish(spark: SparkSession, base: str) -> DataFrame:
     return receipts
 
 
+@job
 def assign_offsets(spark: SparkSession, base: str) -> DataFrame:
     """Write receipts for accepted sends, continuing each partition's offsets."""
     return routing.assign_offsets(read_table(spark, base, SEND_ATTEMPTS), _log(spark, base))
@@ -279,6 +297,7 @@ ENRICHED_TOPIC = "text.sentences.enriched"
 TOP_WORDS_TOPIC = "text.sentences.top-words"
 
 
+@job
 def dispatch_outputs(spark: SparkSession, base: str) -> DataFrame:
     """The display view of the sentence job's two output topics, read together.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.plans import job
 from logweave.plans import logs as _logs
 from logweave.plans import sqlparts as _q
 from logweave.plans import words as _words
@@ -32,6 +33,7 @@ def _stream(spark, base):
     return read_log_stream(spark, table_path(base, LOG))
 
 
+@job
 def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Sentences enriched to the enriched topic by a stateless stream."""
     d = job_dir(spark, "stream_enrich")
@@ -40,6 +42,7 @@ def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
     return textjobs.enriched_result(sink)
 
 
+@job
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Running word counts kept in checkpointed streaming state; the final counts."""
     d = job_dir(spark, "stream_word_count")
@@ -48,6 +51,7 @@ def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     return textjobs.final_counts(counts)
 
 
+@job
 def stream_top_words(spark: SparkSession, base: str) -> DataFrame:
     """A top-ten snapshot per micro-batch; the final snapshot."""
     d = job_dir(spark, "stream_top_words")
@@ -56,6 +60,7 @@ def stream_top_words(spark: SparkSession, base: str) -> DataFrame:
     return textjobs.final_snapshot(snaps)
 
 
+@job
 def sentence_stream_analytics(spark: SparkSession, base: str) -> DataFrame:
     """The whole sentence job: enrichment stream, word counts in checkpointed state, and a
     top-ten snapshot after every sentence; returns the final top ten."""
@@ -68,6 +73,7 @@ def sentence_stream_analytics(spark: SparkSession, base: str) -> DataFrame:
     return textjobs.final_snapshot(tops)
 
 
+@job
 def stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per sensor through an at-least-once streaming upsert."""
     d = job_dir(spark, "stream_upsert")
@@ -78,6 +84,7 @@ def stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     return sink.current().select("sink_key", "partition", "offset", "reading", "unit", "sequence")
 
 
+@job
 def reliable_order_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Order events consumed at least once into a keyed sink holding the latest event per key."""
     d = job_dir(spark, "reliable_order_delivery")
@@ -88,6 +95,7 @@ def reliable_order_delivery(spark: SparkSession, base: str) -> DataFrame:
     return sink.current().select("sink_key", "event_id", "event_type", "data_json", "partition", "offset")
 
 
+@job
 def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
     """Order events with repeats dropped by a stream keeping seen ids in state."""
     d = job_dir(spark, "stream_dedupe_events")
@@ -95,6 +103,7 @@ def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{d}/out")
 
 
+@job
 def stream_lag_watch(spark: SparkSession, base: str) -> DataFrame:
     """Consumer lag refreshed from a stream of end offsets; the final refresh."""
     d = job_dir(spark, "stream_lag_watch")
@@ -110,12 +119,14 @@ def _sources(spark, base):
     return {"customers": read_table(spark, base, CUSTOMERS), "orders": read_table(spark, base, ORDERS)}
 
 
+@job
 def incremental_sync(spark: SparkSession, base: str) -> DataFrame:
     """One poll of the table-to-log sync from fresh marks: every row published once."""
     sync = IncrementalSync(spark, job_dir(spark, "incremental_sync"))
     return sync.run_once(_sources(spark, base), read_table(spark, base, TOPIC_SETTINGS))
 
 
+@job
 def log_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
     """The document index after consuming the envelope topics."""
     job = LogToIndexSync(spark, job_dir(spark, "log_to_index_sync"))
@@ -124,6 +135,7 @@ def log_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
     return job.index(index)
 
 
+@job
 def source_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
     """End to end: publish every source row as an envelope, then index the envelopes."""
     d = job_dir(spark, "source_to_index_sync")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import sync as ops
+from logweave.plans import job
 from logweave.plans import sqlparts as q
 from logweave.session import job_dir
 from logweave.sources.log import distinct_records
@@ -23,6 +24,7 @@ def _sources(spark, base):
     return {"shop_customers": _t(spark, base, CUSTOMERS), "shop_orders": _t(spark, base, ORDERS)}
 
 
+@job
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
     """All rows and columns of the orders table."""
     return _t(spark, base, ORDERS)
@@ -31,11 +33,13 @@ def table_scan(spark: SparkSession, base: str) -> DataFrame:
 TABLE_SCAN_SQL = "SELECT * FROM shop_orders"
 
 
+@job
 def table_describe(spark: SparkSession, base: str) -> DataFrame:
     """The source tables' columns with type and nullability."""
     return ops.table_describe(spark, _sources(spark, base))
 
 
+@job
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count per source table."""
     return ops.table_counts(_sources(spark, base))
@@ -47,11 +51,13 @@ UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
 """
 
 
+@job
 def source_exploration_report(spark: SparkSession, base: str) -> DataFrame:
     """Each source table's columns with their types, beside its row count."""
     return ops.source_exploration_report(spark, _sources(spark, base))
 
 
+@job
 def table_sample(spark: SparkSession, base: str) -> DataFrame:
     """The first five customers by id."""
     return ops.table_sample(_t(spark, base, CUSTOMERS), 5)
@@ -60,6 +66,7 @@ def table_sample(spark: SparkSession, base: str) -> DataFrame:
 TABLE_SAMPLE_SQL = "SELECT * FROM shop_customers ORDER BY id LIMIT 5"
 
 
+@job
 def incremental_extract(spark: SparkSession, base: str) -> DataFrame:
     """Orders added after the mark of orders created before the fourth day of the week."""
     orders = _t(spark, base, ORDERS)
@@ -74,6 +81,7 @@ SELECT *, row_number() OVER (ORDER BY id) AS position, max(id) OVER () AS new_ma
 """
 
 
+@job
 def orders_with_customers(spark: SparkSession, base: str) -> DataFrame:
     """Orders with their customer's name."""
     return ops.orders_with_customers(_t(spark, base, ORDERS), _t(spark, base, CUSTOMERS))
@@ -85,6 +93,7 @@ FROM shop_orders o JOIN shop_customers c ON c.id = o.customer_id
 """
 
 
+@job
 def orphan_rows(spark: SparkSession, base: str) -> DataFrame:
     """Orders naming a customer that does not exist."""
     return ops.orphan_rows(_t(spark, base, ORDERS), _t(spark, base, CUSTOMERS))
@@ -95,6 +104,7 @@ SELECT id AS order_id, customer_id FROM shop_orders WHERE customer_id NOT IN (SE
 """
 
 
+@job
 def document_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Whether every order id is in the orders index, with its document."""
     ids = _t(spark, base, ORDERS).select(F.col("id").cast("string").alias("doc_id"))
@@ -108,6 +118,7 @@ FROM shop_orders o LEFT JOIN (SELECT DISTINCT doc_id, document, doc_version FROM
 """
 
 
+@job
 def table_append(spark: SparkSession, base: str) -> DataFrame:
     """One new monitoring customer per country, appended to a customer table under the job's folder."""
     rows = ops.table_append(_t(spark, base, CUSTOMERS))
@@ -126,6 +137,7 @@ FROM c, m
 """
 
 
+@job
 def document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Every envelope write labelled created or updated; the new documents are written to an index table."""
     log, settings, index = _t(spark, base, LOG), _t(spark, base, TOPIC_SETTINGS), _t(spark, base, DOC_INDEX)
@@ -161,12 +173,14 @@ FROM ranked WHERE doc_id IS NOT NULL
 """
 
 
+@job
 def source_index_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Source rows missing, stale or extra in the document index."""
     pairs = {"idx-customers": _t(spark, base, CUSTOMERS), "idx-orders": _t(spark, base, ORDERS)}
     return ops.source_index_reconciliation(pairs, _t(spark, base, DOC_INDEX))
 
 
+@job
 def table_to_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Order rows never published, or published more than once, to the orders topic."""
     return ops.table_to_log_reconciliation(_t(spark, base, ORDERS), _t(spark, base, LOG), "db.orders")
@@ -181,6 +195,7 @@ SELECT * FROM j WHERE publications <> 1 OR NOT in_source
 """
 
 
+@job
 def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Latest mirrored order event per key in a keyed sink."""
     log = _t(spark, base, LOG)
@@ -204,6 +219,7 @@ FROM ranked WHERE _lo = 1
 KEYED_UPSERT_SQL = _keyed_upsert_sql("east.shop.order-events")
 
 
+@job
 def cdc_apply(spark: SparkSession, base: str) -> DataFrame:
     """The orders table rebuilt from the change topic."""
     return ops.cdc_apply(_t(spark, base, LOG), "cdc.orders")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.functions.text import STOP_WORDS
 from logweave.operators import words as ops
+from logweave.plans import job
 from logweave.sources.tables import LOG, read_table
 
 SENTENCES = "text.sentences"
@@ -15,6 +16,7 @@ def _texts(spark, base):
     return ops.texts(read_table(spark, base, LOG), SENTENCES)
 
 
+@job
 def enrich_text(spark: SparkSession, base: str) -> DataFrame:
     """Each sentence with its upper-case form, word count, character count and processing time."""
     return ops.enrich_text(_texts(spark, base))
@@ -43,6 +45,7 @@ FROM texts
 """
 
 
+@job
 def clean_words(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned words of each sentence with their position."""
     return ops.clean_words(_texts(spark, base))
@@ -54,6 +57,7 @@ SELECT "partition", "offset", position, word FROM words
 """
 
 
+@job
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each cleaned word over all sentences."""
     return ops.word_count(ops.clean_words(_texts(spark, base)))
@@ -65,6 +69,7 @@ SELECT word, count(*) AS count FROM words GROUP BY word
 """
 
 
+@job
 def top_words(spark: SparkSession, base: str) -> DataFrame:
     """The ten most frequent cleaned words, ties to the word seen first."""
     return ops.top_words(ops.clean_words(_texts(spark, base)), 10)
@@ -82,6 +87,7 @@ FROM stats ORDER BY count DESC, fp, fo, fq LIMIT 10
 """
 
 
+@job
 def running_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Each word's running count after each sentence that contains it."""
     return ops.running_word_count(ops.clean_words(_texts(spark, base)))
@@ -97,6 +103,7 @@ FROM per
 """
 
 
+@job
 def top_words_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """After every sentence, the running top ten words with their counts."""
     return ops.top_words_snapshots(_texts(spark, base), 10)
