@@ -39,6 +39,26 @@ def table_describe(spark: SparkSession, base: str) -> DataFrame:
     return ops.table_describe(spark, _sources(spark, base))
 
 
+_DUCK_TYPE = """CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+  WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'DOUBLE' THEN 'double'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BLOB' THEN 'binary' ELSE lower(column_type) END"""
+
+
+def _describe_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, column_name, CAST(row_number() OVER () AS INTEGER) AS ordinal,
+       {_DUCK_TYPE} AS data_type, "null" = 'YES' AS nullable FROM (DESCRIBE {table})"""
+
+
+TABLE_DESCRIBE_SQL = f"{_describe_sql('shop_customers')}\nUNION ALL\n{_describe_sql('shop_orders')}"
+
+SOURCE_EXPLORATION_REPORT_SQL = f"""
+WITH d AS ({TABLE_DESCRIBE_SQL}),
+c AS (SELECT 'shop_customers' AS table_name, count(*) AS row_count FROM shop_customers
+      UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders)
+SELECT d.*, c.row_count FROM d JOIN c USING (table_name)
+"""
+
+
 @job
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count per source table."""
@@ -180,6 +200,36 @@ def source_index_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return ops.source_index_reconciliation(pairs, _t(spark, base, DOC_INDEX))
 
 
+SOURCE_INDEX_RECONCILIATION_SQL = """SELECT * FROM (
+SELECT 'idx-customers' AS index_name, coalesce(CAST(s.id AS VARCHAR), d.doc_id) AS doc_id,
+       coalesce(s.id, TRY_CAST(d.doc_id AS BIGINT)) AS row_id,
+       CASE WHEN d.doc_id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
+            WHEN NOT (json_valid(d.document) AND json_type(d.document) = 'OBJECT') THEN 'stale'
+            WHEN NOT ((json_type(d.document, '$.data.id') IS NULL OR CASE WHEN s.id IS NULL THEN json_type(d.document, '$.data.id') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND TRY_CAST(json_extract(d.document, '$.data.id') AS DECIMAL(38,10)) = CAST(s.id AS DECIMAL(38,10)), false) END)
+         AND (json_type(d.document, '$.data.name') IS NULL OR CASE WHEN s.name IS NULL THEN json_type(d.document, '$.data.name') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.name') = 'VARCHAR' AND json_extract_string(d.document, '$.data.name') = s.name, false) END)
+         AND (json_type(d.document, '$.data.email') IS NULL OR CASE WHEN s.email IS NULL THEN json_type(d.document, '$.data.email') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.email') = 'VARCHAR' AND json_extract_string(d.document, '$.data.email') = s.email, false) END)
+         AND (json_type(d.document, '$.data.country') IS NULL OR CASE WHEN s.country IS NULL THEN json_type(d.document, '$.data.country') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.country') = 'VARCHAR' AND json_extract_string(d.document, '$.data.country') = s.country, false) END)
+         AND (json_type(d.document, '$.data.created_at') IS NULL OR CASE WHEN s.created_at IS NULL THEN json_type(d.document, '$.data.created_at') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.created_at') = 'VARCHAR' AND json_extract_string(d.document, '$.data.created_at') = strftime(s.created_at, '%Y-%m-%dT%H:%M:%S.%f'), false) END)
+         AND (json_type(d.document, '$.data.updated_at') IS NULL OR CASE WHEN s.updated_at IS NULL THEN json_type(d.document, '$.data.updated_at') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.updated_at') = 'VARCHAR' AND json_extract_string(d.document, '$.data.updated_at') = strftime(s.updated_at, '%Y-%m-%dT%H:%M:%S.%f'), false) END)) THEN 'stale' END AS status
+FROM shop_customers s FULL OUTER JOIN (SELECT DISTINCT doc_id, document FROM doc_index WHERE index_name = 'idx-customers') d
+  ON d.doc_id = CAST(s.id AS VARCHAR)
+UNION ALL
+SELECT 'idx-orders' AS index_name, coalesce(CAST(s.id AS VARCHAR), d.doc_id) AS doc_id,
+       coalesce(s.id, TRY_CAST(d.doc_id AS BIGINT)) AS row_id,
+       CASE WHEN d.doc_id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
+            WHEN NOT (json_valid(d.document) AND json_type(d.document) = 'OBJECT') THEN 'stale'
+            WHEN NOT ((json_type(d.document, '$.data.id') IS NULL OR CASE WHEN s.id IS NULL THEN json_type(d.document, '$.data.id') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND TRY_CAST(json_extract(d.document, '$.data.id') AS DECIMAL(38,10)) = CAST(s.id AS DECIMAL(38,10)), false) END)
+         AND (json_type(d.document, '$.data.customer_id') IS NULL OR CASE WHEN s.customer_id IS NULL THEN json_type(d.document, '$.data.customer_id') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.customer_id') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND TRY_CAST(json_extract(d.document, '$.data.customer_id') AS DECIMAL(38,10)) = CAST(s.customer_id AS DECIMAL(38,10)), false) END)
+         AND (json_type(d.document, '$.data.product') IS NULL OR CASE WHEN s.product IS NULL THEN json_type(d.document, '$.data.product') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.product') = 'VARCHAR' AND json_extract_string(d.document, '$.data.product') = s.product, false) END)
+         AND (json_type(d.document, '$.data.amount') IS NULL OR CASE WHEN s.amount IS NULL THEN json_type(d.document, '$.data.amount') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.amount') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND TRY_CAST(json_extract(d.document, '$.data.amount') AS DECIMAL(38,10)) = CAST(s.amount AS DECIMAL(38,10)), false) END)
+         AND (json_type(d.document, '$.data.status') IS NULL OR CASE WHEN s.status IS NULL THEN json_type(d.document, '$.data.status') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.status') = 'VARCHAR' AND json_extract_string(d.document, '$.data.status') = s.status, false) END)
+         AND (json_type(d.document, '$.data.created_at') IS NULL OR CASE WHEN s.created_at IS NULL THEN json_type(d.document, '$.data.created_at') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.created_at') = 'VARCHAR' AND json_extract_string(d.document, '$.data.created_at') = strftime(s.created_at, '%Y-%m-%dT%H:%M:%S.%f'), false) END)
+         AND (json_type(d.document, '$.data.updated_at') IS NULL OR CASE WHEN s.updated_at IS NULL THEN json_type(d.document, '$.data.updated_at') = 'NULL' ELSE coalesce(json_type(d.document, '$.data.updated_at') = 'VARCHAR' AND json_extract_string(d.document, '$.data.updated_at') = strftime(s.updated_at, '%Y-%m-%dT%H:%M:%S.%f'), false) END)) THEN 'stale' END AS status
+FROM shop_orders s FULL OUTER JOIN (SELECT DISTINCT doc_id, document FROM doc_index WHERE index_name = 'idx-orders') d
+  ON d.doc_id = CAST(s.id AS VARCHAR)) WHERE status IS NOT NULL
+"""
+
+
 @job
 def table_to_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Order rows never published, or published more than once, to the orders topic."""
