@@ -6,7 +6,7 @@ joins that follow are between small tables (partitions x groups).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.ordering import current_commits
@@ -206,3 +206,39 @@ def compaction_savings(log: DataFrame, settings: DataFrame) -> DataFrame:
                     F.coalesce("compacted_records", F.lit(0)).cast("bigint").alias("compacted_records"),
                     F.coalesce("compacted_bytes", F.lit(0)).cast("bigint").alias("compacted_bytes"),
                     F.coalesce("tombstone_keys", F.lit(0)).cast("bigint").alias("tombstone_keys")))
+
+
+MINUTE_MICROS = 60_000_000
+
+
+def lag_history(log: DataFrame, commits: DataFrame, bucket_micros: int = MINUTE_MICROS) -> DataFrame:
+    """Each commit's lag against the log as it stood at the commit time.
+
+    The end offset at time T is one past the largest offset whose record timestamp is at or
+    before T (0 when there is none). It is an as-of lookup in two parts: the running
+    maximum over whole time buckets before T's bucket (a window over per-bucket maxima, one
+    row per bucket), and the records of T's own bucket up to T (a join bounded by a bucket).
+    """
+    keys = ["topic", "partition"]
+    ident = ["group_id", *keys, "committed", "committed_at"]
+    c = (commits.select(*ident).distinct()
+         .withColumn("_m", F.floor(F.unix_micros("committed_at") / bucket_micros)))
+    scoped = log.join(F.broadcast(c.select(*keys).distinct()), keys, "left_semi")
+    recs = scoped.select(*keys, "offset", "timestamp",
+                         F.floor(F.unix_micros("timestamp") / bucket_micros).alias("_m"))
+    per_bucket = recs.groupBy(*keys, "_m").agg(F.max("offset").alias("_mx"))
+    # Commit rows sort before their own bucket's row, so only earlier buckets precede them.
+    events = (c.select(*ident, "_m", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_mx"))
+              .unionByName(per_bucket.select(F.lit(None).cast("string").alias("group_id"), *keys,
+                                             F.lit(None).cast("bigint").alias("committed"),
+                                             F.lit(None).cast("timestamp").alias("committed_at"),
+                                             "_m", F.lit(1).alias("_kind"), "_mx")))
+    w = Window.partitionBy(*keys).orderBy("_m", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (events.withColumn("_before", F.max("_mx").over(w))
+               .where(F.col("_kind") == 0).select(*ident, "_before"))
+    own = (c.join(recs, [*keys, "_m"]).where(F.col("timestamp") <= F.col("committed_at"))
+           .groupBy(*ident).agg(F.max("offset").alias("_own")))
+    j = earlier.join(own, ident, "left")
+    j = j.withColumn("end_offset", F.coalesce(F.greatest("_before", "_own"), F.lit(-1)) + 1)
+    lag, _status = _lag_columns(F.col("committed"), F.col("end_offset"))
+    return j.select(*ident, "end_offset", lag.cast("bigint").alias("lag"))

@@ -334,3 +334,19 @@ SELECT b.topic, b.records, b.bytes, coalesce(a.n, 0) AS compacted_records, coale
        coalesce(a.t, 0) AS tombstone_keys
 FROM b LEFT JOIN a ON a.topic = b.topic
 """
+
+
+@job
+def lag_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each commit in the history with the lag it left against the log at that moment."""
+    return ops.lag_history(_log(spark, base), _commits(spark, base))
+
+
+LAG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed, committed_at FROM group_commits),
+e AS (SELECT c.group_id, c.topic, c."partition", c.committed, c.committed_at,
+             coalesce((SELECT max(r."offset") FROM log_records r WHERE r.topic = c.topic
+                       AND r."partition" = c."partition" AND r."timestamp" <= c.committed_at), -1) + 1 AS end_offset
+      FROM c)
+SELECT *, CASE WHEN committed < 0 THEN end_offset ELSE greatest(end_offset - committed, 0) END AS lag FROM e
+"""

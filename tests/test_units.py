@@ -209,3 +209,15 @@ def test_dispatch_outputs_projection(spark):
     assert set(got) == {"enr", "top"}
     assert got["enr"].text == "x" * 60 and got["enr"].word_count == 1 and got["enr"].at == "2026-03-02T10:11:12"
     assert got["top"].text == "y" * 55 and got["top"].top5 == "a=9, b=8, c=7, d=6, e=5"
+
+
+@pytest.mark.parametrize("bucket", [1_000_000, 3_600_000_000])
+def test_lag_history_does_not_depend_on_bucket_width(spark, sf_dir, bucket):
+    log, commits = read_table(spark, sf_dir, "log_records"), read_table(spark, sf_dir, "group_commits")
+    want = sorted(tuple(r) for r in offsets.lag_history(log, commits).collect())
+    got = sorted(tuple(r) for r in offsets.lag_history(log, commits, bucket_micros=bucket).collect())
+    assert got == want
+    rows = log.select("topic", "partition", "offset", "timestamp").collect()
+    for r in want[:10]:
+        ends = [x.offset for x in rows if (x.topic, x.partition) == (r[1], r[2]) and x.timestamp <= r[4]]
+        assert r[5] == (max(ends) + 1 if ends else 0)
