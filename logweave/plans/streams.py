@@ -68,8 +68,13 @@ def sentence_stream_analytics(spark: SparkSession, base: str) -> DataFrame:
     enriched = BatchTable(spark, f"{d}/enriched")
     counts, tops = BatchTable(spark, f"{d}/counts"), BatchTable(spark, f"{d}/tops")
     snaps = BatchTable(spark, f"{d}/snapshots")
-    textjobs.start_enrich(_stream(spark, base), SENTENCES, ENRICHED, enriched, f"{d}/checkpoint-enrich")
-    textjobs.start_sentence_snapshots(_stream(spark, base), SENTENCES, counts, tops, snaps, f"{d}/checkpoint-top")
+    # The two queries share nothing but their source, so they run side by side.
+    queries = [textjobs.start_enrich(_stream(spark, base), SENTENCES, ENRICHED, enriched, f"{d}/checkpoint-enrich",
+                                     wait=False),
+               textjobs.start_sentence_snapshots(_stream(spark, base), SENTENCES, counts, tops, snaps,
+                                                 f"{d}/checkpoint-top", wait=False)]
+    for q in queries:
+        q.awaitTermination()
     return textjobs.final_snapshot(tops)
 
 

@@ -29,15 +29,16 @@ def stream_texts(stream: DataFrame, topic: str, dedupe: bool = True) -> DataFram
     return t.dropDuplicates(["partition", "offset"]) if dedupe else t
 
 
-def _run(query_writer, trigger: dict):
+def _run(query_writer, trigger: dict, wait: bool = True):
+    """Start a query; with a draining trigger and ``wait``, block until it has finished."""
     q = query_writer.trigger(**trigger).start()
-    if trigger.get("availableNow") or trigger.get("once"):
+    if wait and (trigger.get("availableNow") or trigger.get("once")):
         q.awaitTermination()
     return q
 
 
 def start_enrich(stream: DataFrame, topic: str, out_topic: str, sink: BatchTable, checkpoint: str,
-                 trigger: dict | None = None):
+                 trigger: dict | None = None, wait: bool = True):
     """Enrich each text to ``out_topic`` as unkeyed JSON records (no state across records)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         txt = batch.select("partition", "offset", "text").distinct()
@@ -50,7 +51,7 @@ def start_enrich(stream: DataFrame, topic: str, out_topic: str, sink: BatchTable
 
     texts = stream_texts(stream, topic, dedupe=False)
     w = texts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(w, trigger or {"availableNow": True})
+    return _run(w, trigger or {"availableNow": True}, wait)
 
 
 def enriched_result(sink: BatchTable) -> DataFrame:
@@ -121,7 +122,7 @@ def _last_batch_rows(table: BatchTable, before_batch: int) -> DataFrame | None:
 
 def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable, tops: BatchTable,
                              snapshots: BatchTable, checkpoint: str, k: int = 10,
-                             trigger: dict | None = None, dedupe: bool = True):
+                             trigger: dict | None = None, dedupe: bool = True, wait: bool = True):
     """A top-k snapshot after every text, continuing across micro-batches.
 
     Each batch's texts are replayed by ``words.top_words_snapshots`` from the counts so far
@@ -129,8 +130,13 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable,
     records its words' new counts and its closing top k, each in the batch's own folder, so
     a replayed batch rewrites the same state.
     """
+    staged = BatchTable(snapshots.spark, snapshots.path + "-input")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        txt = batch.select("partition", "offset", "text").distinct()
+        # The batch is used by several actions; staging it once (in its own folder, so a
+        # replay rewrites it) keeps the source and its de-duplication state from re-running.
+        staged.write(batch.select("partition", "offset", "text").distinct(), batch_id)
+        txt = staged.read().where(F.col("batch") == batch_id).drop("batch")
         wd = words.clean_words(txt)
         prev = counts.read()
         before = None
@@ -150,7 +156,7 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable,
                    .select("word", (F.col("count") + F.coalesce("_c0", F.lit(0))).alias("count"),
                            F.least("first_seen", "_f0").alias("first_seen")))
         counts.write(new.select("word", "count", "first_seen"), batch_id)
-        cand = new.select("word", "count", "first_seen")
+        cand = counts.read().where(F.col("batch") == batch_id).select("word", "count", "first_seen")
         if prev_top is not None:
             cand = (cand.unionByName(prev_top.select("word", "count", "first_seen")).groupBy("word")
                     .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))
@@ -158,4 +164,4 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable,
 
     w = (stream_texts(stream, topic, dedupe).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint))
-    return _run(w, trigger or {"availableNow": True})
+    return _run(w, trigger or {"availableNow": True}, wait)

@@ -62,8 +62,13 @@ def start_upsert(stream: DataFrame, topic: str, decode: Callable[[DataFrame], tu
     ``fail_after_batch`` stops the query right after that batch's sink write and before
     its commit, as a crash would; a restart on the same checkpoint replays the batch.
     """
+    staged = BatchTable(stats.spark, stats.path + "-input")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.select(*RECORD_COLS).distinct()
+        # Staged once in the batch's own folder: the sink, dead letters, counts and commits
+        # all read it without re-running the source.
+        staged.write(batch.select(*RECORD_COLS).distinct(), batch_id)
+        recs = staged.read().where(F.col("batch") == batch_id).drop("batch")
         good, bad = decode(recs)
         sink.write_records(good, batch_id)
         dead_letters.write(bad, batch_id)
