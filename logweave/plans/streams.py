@@ -66,7 +66,7 @@ def sentence_stream_analytics(spark: SparkSession, base: str) -> DataFrame:
     top-ten snapshot after every sentence; returns the final top ten."""
     d = job_dir(spark, "sentence_stream_analytics")
     enriched = BatchTable(spark, f"{d}/enriched")
-    counts, tops = BatchTable(spark, f"{d}/counts"), BatchTable(spark, f"{d}/tops")
+    counts, tops = textjobs.word_totals(spark, f"{d}/counts"), BatchTable(spark, f"{d}/tops")
     snaps = BatchTable(spark, f"{d}/snapshots")
     # The two queries share nothing but their source, so they run side by side.
     queries = [textjobs.start_enrich(_stream(spark, base), SENTENCES, ENRICHED, enriched, f"{d}/checkpoint-enrich",

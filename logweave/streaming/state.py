@@ -47,6 +47,53 @@ class BatchTable:
             reader = reader.schema(schema)
         return reader.option("basePath", self.path).parquet(self.path)
 
+    def read_batch(self, batch_id: int) -> DataFrame | None:
+        """One batch's rows, or None when that batch was not written."""
+        folder = f"{self.path}/batch={int(batch_id)}"
+        return self.spark.read.parquet(folder) if _exists(self.spark, folder) else None
+
+
+class CountTable(BatchTable):
+    """Per-key running totals written per batch (each batch holds the new totals of the keys
+    it touched), with compaction into snapshot folders.
+
+    ``compact(batch_id)`` writes the combined state up to that batch beside the batches
+    (nothing is removed); ``state(before)`` reads the latest snapshot and only the batches
+    after it, so the cost of a read does not grow with the age of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, combine: dict):
+        super().__init__(spark, path)
+        self.key = key
+        self.combine = combine
+
+    def _snapshots(self) -> BatchTable:
+        return BatchTable(self.spark, self.path + "-snapshots")
+
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(self.key).agg(*[fn(c).alias(c) for c, fn in self.combine.items()])
+
+    def state(self, before: int | None = None) -> DataFrame | None:
+        """Totals over the batches before ``before`` (all batches when None)."""
+        batches = self.read()
+        if batches is None:
+            return None
+        if before is not None:
+            batches = batches.where(F.col("batch") < before)
+        snaps = self._snapshots()
+        if snaps.exists():
+            ids = sorted(int(r[0]) for r in snaps.read().select("batch").distinct().collect()
+                         if before is None or int(r[0]) < before)
+            if ids:
+                base = snaps.read_batch(ids[-1])
+                batches = batches.where(F.col("batch") > ids[-1]).drop("batch").unionByName(base)
+                return self._reduce(batches)
+        return self._reduce(batches.drop("batch"))
+
+    def compact(self, batch_id: int) -> None:
+        """Write the totals up to and including ``batch_id`` as a snapshot."""
+        self._snapshots().write(self.state(before=batch_id + 1), batch_id)
+
 
 class LatestSink(BatchTable):
     """A keyed sink keeping the last record per key in log order, written per batch.

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from logweave.functions.json import utf8_text
 from logweave.operators import words
 from logweave.operators.records import JSON_OPTIONS
-from logweave.streaming.state import BatchTable
+from logweave.streaming.state import BatchTable, CountTable
+
+# Micro-batches between compactions of running word totals.
+COMPACT_EVERY = 50
 
 
 def stream_texts(stream: DataFrame, topic: str, dedupe: bool = True) -> DataFrame:
@@ -84,13 +87,10 @@ def start_word_counts(stream: DataFrame, topic: str, counts: BatchTable, snapsho
         counts.write(updates.select("word", "count", "first_seen"), batch_id)
         if snapshots is None:
             return
-        prev = snapshots.read()
+        prev_top = _last_batch_rows(snapshots, batch_id)
         cand = updates.select("word", "count", "first_seen")
-        if prev is not None:
-            before = prev.where(F.col("batch") < batch_id)
-            last = before.agg(F.max("batch").alias("batch"))
-            prev_top = before.join(last, "batch").select("word", "count", "first_seen")
-            cand = cand.unionByName(prev_top)
+        if prev_top is not None:
+            cand = cand.unionByName(prev_top.select("word", "count", "first_seen"))
         cand = cand.groupBy("word").agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen"))
         snapshots.write(_top(cand, k).select("rank", "word", "count", "first_seen"), batch_id)
 
@@ -112,6 +112,11 @@ def final_snapshot(snapshots: BatchTable) -> DataFrame:
 
 
 def _last_batch_rows(table: BatchTable, before_batch: int) -> DataFrame | None:
+    """The previous batch's rows: batch ids of executed micro-batches are consecutive, so
+    this is normally the folder of ``before_batch - 1``; otherwise the latest earlier one."""
+    prev = table.read_batch(before_batch - 1) if before_batch > 0 else None
+    if prev is not None:
+        return prev
     rows = table.read()
     if rows is None:
         return None
@@ -120,7 +125,12 @@ def _last_batch_rows(table: BatchTable, before_batch: int) -> DataFrame | None:
     return earlier.join(last, "batch").drop("batch")
 
 
-def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable, tops: BatchTable,
+def word_totals(spark, path: str) -> CountTable:
+    """Running word totals (count and first occurrence), compacted as the stream ages."""
+    return CountTable(spark, path, "word", {"count": F.max, "first_seen": F.min})
+
+
+def start_sentence_snapshots(stream: DataFrame, topic: str, counts: CountTable, tops: BatchTable,
                              snapshots: BatchTable, checkpoint: str, k: int = 10,
                              trigger: dict | None = None, dedupe: bool = True, wait: bool = True):
     """A top-k snapshot after every text, continuing across micro-batches.
@@ -138,12 +148,10 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable,
         staged.write(batch.select("partition", "offset", "text").distinct(), batch_id)
         txt = staged.read().where(F.col("batch") == batch_id).drop("batch")
         wd = words.clean_words(txt)
-        prev = counts.read()
+        prev = counts.state(before=batch_id)
         before = None
         if prev is not None:
-            seen = wd.select("word").distinct()
-            before = (prev.where(F.col("batch") < batch_id).join(seen, "word", "left_semi").groupBy("word")
-                      .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))
+            before = prev.join(wd.select("word").distinct(), "word", "left_semi")
         prev_top = _last_batch_rows(tops, batch_id)
         snaps = words.top_words_snapshots(txt, k, initial_counts=before,
                                           initial_top=prev_top.select("word", "count", "first_seen")
@@ -161,6 +169,8 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: BatchTable,
             cand = (cand.unionByName(prev_top.select("word", "count", "first_seen")).groupBy("word")
                     .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))
         tops.write(_top(cand, k).select("rank", "word", "count", "first_seen"), batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            counts.compact(batch_id)
 
     w = (stream_texts(stream, topic, dedupe).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint))

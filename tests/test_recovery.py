@@ -131,9 +131,14 @@ def test_per_text_snapshots_continue_across_batches(spark, sf_dir):
     folder = _split_log(spark, sf_dir, "text.sentences", 4)
     schema = spark.read.parquet(folder).schema
     state = tempfile.mkdtemp(prefix="snap-")
-    tables = [BatchTable(spark, f"{state}/{n}") for n in ("counts", "tops", "snaps")]
+    tables = [textjobs.word_totals(spark, f"{state}/counts"), BatchTable(spark, f"{state}/tops"),
+              BatchTable(spark, f"{state}/snaps")]
     stream = read_log_stream(spark, folder, schema=schema, max_files_per_trigger=1)
-    textjobs.start_sentence_snapshots(stream, "text.sentences", *tables, f"{state}/ck")
+    textjobs.COMPACT_EVERY = 2  # compact often, so that reads go through snapshots
+    try:
+        textjobs.start_sentence_snapshots(stream, "text.sentences", *tables, f"{state}/ck")
+    finally:
+        textjobs.COMPACT_EVERY = 50
     txt = words.texts(read_table(spark, sf_dir, "log_records"), "text.sentences")
     want = {(r.partition, r.offset): [tuple(t) for t in r.top_words]
             for r in words.top_words_snapshots(txt, 10).collect()}
