@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import offsets
 from logweave.streaming.state import BatchTable
-from logweave.streaming.text import _run
+from logweave.streaming.text import _last_batch_rows, _run
 
 
 def lag_from_ends(ends: DataFrame, commits: DataFrame) -> DataFrame:
@@ -31,8 +31,14 @@ def start_lag_watch(stream: DataFrame, commits: DataFrame, settings: DataFrame,
                     trigger: dict | None = None):
     """Refresh lag (and routed topic / index counts) every trigger, e.g. ``{"processingTime": "3 seconds"}``."""
     def write(updates: DataFrame, batch_id: int) -> None:
-        ends.write(updates, batch_id)
-        current = ends.read().groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+        # Each batch keeps the full set of end offsets, merged with the previous batch's, so
+        # a refresh reads one small folder however long the watch has run.
+        prev = _last_batch_rows(ends, batch_id)
+        merged = updates.select("topic", "partition", "end_offset")
+        if prev is not None:
+            merged = merged.unionByName(prev.select("topic", "partition", "end_offset"))
+        ends.write(merged.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset")), batch_id)
+        current = ends.read_batch(batch_id)
         refreshes.write(lag_from_ends(current, commits), batch_id)
         routes = settings.where(F.col("index_name").isNotNull()).select("topic", "index_name")
         msgs = current.groupBy("topic").agg(F.sum("end_offset").cast("bigint").alias("messages"))
