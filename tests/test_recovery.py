@@ -145,3 +145,21 @@ def test_per_text_snapshots_continue_across_batches(spark, sf_dir):
     got = {(r.partition, r.offset): [tuple(t) for t in r.top_words] for r in tables[2].read().collect()}
     assert got == want
     assert _rows(textjobs.final_snapshot(tables[1])) == _rows(words.top_words(words.clean_words(txt), 10))
+
+
+def test_lag_watch_over_several_batches_equals_batch_lag(spark, sf_dir):
+    from logweave.operators import offsets
+    from logweave.streaming import lag as lagjobs
+    folder = tempfile.mkdtemp(prefix="log-all-")
+    log = read_table(spark, sf_dir, "log_records")
+    for i in range(4):
+        log.where(F.col("offset") % 4 == i).coalesce(1).write.mode("append").parquet(folder)
+    state = tempfile.mkdtemp(prefix="lag-")
+    refreshes = BatchTable(spark, f"{state}/lag")
+    commits = read_table(spark, sf_dir, "group_commits")
+    stream = read_log_stream(spark, folder, schema=spark.read.parquet(folder).schema, max_files_per_trigger=1)
+    lagjobs.start_lag_watch(stream, commits, read_table(spark, sf_dir, "topic_settings"),
+                            read_table(spark, sf_dir, "doc_index"), BatchTable(spark, f"{state}/ends"), refreshes,
+                            BatchTable(spark, f"{state}/counts"), f"{state}/ck")
+    assert refreshes.read().select("batch").distinct().count() >= 2
+    assert _rows(lagjobs.latest_refresh(refreshes)) == _rows(offsets.consumer_lag(log, commits))
