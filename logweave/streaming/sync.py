@@ -32,7 +32,8 @@ class TopicStore:
     """Topics kept as a log-shaped Parquet table, partitioned by topic.
 
     Appends pick the partition from the key's Murmur2 hash and continue each partition's
-    offsets from its current end.
+    offsets from its current end. The ends are kept in a small side table (one folder per
+    run), so an append never scans the topics themselves.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 3):
@@ -48,10 +49,9 @@ class TopicStore:
         recs = records.withColumn("_kb", F.encode("key", "UTF-8"))
         recs = recs.withColumn("partition", F.pmod(positive_hash("_kb"), F.lit(self.partitions)).cast("int"))
         recs = recs.withColumn("_seq", F.col("row_id"))
-        current = self.read()
-        if current is not None:
-            ends = current.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
-            recs = recs.join(ends, ["topic", "partition"], "left")
+        ends = self.ends()
+        if ends is not None:
+            recs = recs.join(ends.withColumnRenamed("end_offset", "_end"), ["topic", "partition"], "left")
         else:
             recs = recs.withColumn("_end", F.lit(0).cast("bigint"))
         numbered = number_rows(recs, ["topic", "partition"], ["_seq"], F.floor(F.col("_seq") / OFFSET_BUCKET),
@@ -63,8 +63,21 @@ class TopicStore:
         out.write.mode("overwrite").parquet(staged)
         written = self.spark.read.parquet(staged)
         written.drop("run_id").write.mode("append").partitionBy("topic").parquet(self.path)
+        new_ends = written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+        if ends is not None:
+            new_ends = (new_ends.unionByName(ends).groupBy("topic", "partition")
+                        .agg(F.max("end_offset").alias("end_offset")))
+        new_ends.write.mode("overwrite").parquet(f"{self.path}-ends/run={run_id}")
         return written
 
+    def ends(self) -> DataFrame | None:
+        """(topic, partition, end_offset) after the latest append, or None before the first."""
+        folder = f"{self.path}-ends"
+        if not _exists(self.spark, folder):
+            return None
+        runs = sorted(r[0] for r in self.spark.read.parquet(folder).select("run").distinct().collect())
+        return self.spark.read.parquet(f"{folder}/run={runs[-1]}")
+
 
 class IncrementalSync:
     """Publish new rows of routed source tables as row envelopes, advancing per-table marks."""

@@ -146,7 +146,7 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: CountTable,
         # The batch is used by several actions; staging it once (in its own folder, so a
         # replay rewrites it) keeps the source and its de-duplication state from re-running.
         staged.write(batch.select("partition", "offset", "text").distinct(), batch_id)
-        txt = staged.read().where(F.col("batch") == batch_id).drop("batch")
+        txt = staged.read_batch(batch_id)
         wd = words.clean_words(txt)
         prev = counts.state(before=batch_id)
         before = None
@@ -164,7 +164,7 @@ def start_sentence_snapshots(stream: DataFrame, topic: str, counts: CountTable,
                    .select("word", (F.col("count") + F.coalesce("_c0", F.lit(0))).alias("count"),
                            F.least("first_seen", "_f0").alias("first_seen")))
         counts.write(new.select("word", "count", "first_seen"), batch_id)
-        cand = counts.read().where(F.col("batch") == batch_id).select("word", "count", "first_seen")
+        cand = counts.read_batch(batch_id).select("word", "count", "first_seen")
         if prev_top is not None:
             cand = (cand.unionByName(prev_top.select("word", "count", "first_seen")).groupBy("word")
                     .agg(F.max("count").alias("count"), F.min("first_seen").alias("first_seen")))

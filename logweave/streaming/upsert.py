@@ -68,7 +68,7 @@ def start_upsert(stream: DataFrame, topic: str, decode: Callable[[DataFrame], tu
         # Staged once in the batch's own folder: the sink, dead letters, counts and commits
         # all read it without re-running the source.
         staged.write(batch.select(*RECORD_COLS).distinct(), batch_id)
-        recs = staged.read().where(F.col("batch") == batch_id).drop("batch")
+        recs = staged.read_batch(batch_id)
         good, bad = decode(recs)
         sink.write_records(good, batch_id)
         dead_letters.write(bad, batch_id)

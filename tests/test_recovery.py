@@ -110,6 +110,11 @@ def test_incremental_sync_second_run_publishes_nothing(spark, sf_dir):
     assert again.count() == 3
     marks = {r.table_name: r.mark for r in job.marks.current().collect()}
     assert marks["orders"] == more.agg(F.max("id")).collect()[0][0]
+    # Offsets continue across runs: per partition they are exactly 0 .. n-1.
+    per_part = job.topics.read().groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"), F.min("offset").alias("lo"),
+        F.max("offset").alias("hi")).collect()
+    assert per_part and all(r.n == r.d == r.hi + 1 and r.lo == 0 for r in per_part)
 
 
 def test_log_to_index_restart_gives_same_index(spark, sf_dir):
