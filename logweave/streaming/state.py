@@ -120,14 +120,43 @@ class LatestSink(BatchTable):
     def write_records(self, records: DataFrame, batch_id: int) -> None:
         self.write(self.summarize(records), batch_id)
 
-    def current(self) -> DataFrame | None:
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.keys).agg(
+            F.min("pmin").alias("pmin"), F.max("pmax").alias("pmax"),
+            F.max_by("by_offset", F.col("by_offset.offset")).alias("by_offset"),
+            F.max_by("by_order", F.col("order_key")).alias("by_order"),
+            F.max("order_key").alias("order_key"))
+
+    def _snapshots(self) -> BatchTable:
+        return BatchTable(self.spark, self.path + "-snapshots")
+
+    def summary(self, before: int | None = None) -> DataFrame | None:
+        """The combined per-key summary of the batches before ``before`` (all when None).
+
+        Reads the latest compacted snapshot and only the batches written after it.
+        """
         batches = self.read()
         if batches is None:
             return None
-        g = batches.groupBy(*self.keys).agg(
-            F.min("pmin").alias("pmin"), F.max("pmax").alias("pmax"),
-            F.max_by("by_offset", F.col("by_offset.offset")).alias("by_offset"),
-            F.max_by("by_order", F.col("order_key")).alias("by_order"))
+        if before is not None:
+            batches = batches.where(F.col("batch") < before)
+        snaps = self._snapshots()
+        if snaps.exists():
+            ids = sorted(int(r[0]) for r in snaps.read().select("batch").distinct().collect()
+                         if before is None or int(r[0]) < before)
+            if ids:
+                later = batches.where(F.col("batch") > ids[-1]).drop("batch")
+                return self._combine(later.unionByName(snaps.read_batch(ids[-1])))
+        return self._combine(batches.drop("batch"))
+
+    def compact(self, batch_id: int) -> None:
+        """Write the combined summary up to and including ``batch_id`` as a snapshot (nothing is removed)."""
+        self._snapshots().write(self.summary(before=batch_id + 1), batch_id)
+
+    def current(self) -> DataFrame | None:
+        g = self.summary()
+        if g is None:
+            return None
         chosen = F.when(F.col("pmin") == F.col("pmax"), F.col("by_offset")).otherwise(F.col("by_order"))
         return g.select(*self.keys, chosen.alias("_c")).select(*self.keys, "_c.*")
 

@@ -20,6 +20,9 @@ from logweave.streaming.text import _run
 
 RECORD_COLS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
+# Micro-batches between compactions of a sink's per-key summaries.
+COMPACT_EVERY = 50
+
 
 def commit_rows(batch: DataFrame, group_id: str) -> DataFrame:
     """The next offset per partition after a batch: its largest offset + 1."""
@@ -76,6 +79,8 @@ def start_upsert(stream: DataFrame, topic: str, decode: Callable[[DataFrame], tu
         if fail_after_batch is not None and batch_id >= fail_after_batch:
             raise RuntimeError(f"stopped after the sink write of batch {batch_id}")
         commits.append(commit_rows(recs, group_id))
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            sink.compact(batch_id)
 
     src = stream.where(F.col("topic") == topic).select(*RECORD_COLS)
     w = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

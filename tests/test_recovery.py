@@ -82,7 +82,12 @@ def test_upsert_crash_after_sink_write_then_restart(spark, sf_dir):
         run(crash_state, fail_after=2)
     commits = CommitLog(spark, f"{crash_state}/commits").history()
     assert commits is not None
-    resumed, _ = run(crash_state)
+    upjobs.COMPACT_EVERY = 2  # the resumed run compacts, so its reads go through a snapshot
+    try:
+        resumed, _ = run(crash_state)
+    finally:
+        upjobs.COMPACT_EVERY = 50
+    assert resumed._snapshots().exists()
     assert _rows(resumed.current()) == _rows(clean.current())
     # The batch that crashed was rewritten, not applied twice: one commit set per batch.
     stats = BatchTable(spark, f"{crash_state}/stats").read()
