@@ -221,3 +221,29 @@ def test_lag_history_does_not_depend_on_bucket_width(spark, sf_dir, bucket):
     for r in want[:10]:
         ends = [x.offset for x in rows if (x.topic, x.partition) == (r[1], r[2]) and x.timestamp <= r[4]]
         assert r[5] == (max(ends) + 1 if ends else 0)
+
+
+def test_offset_reset_execute_and_commit_append(spark, sf_dir):
+    from logweave.functions.ordering import current_commits
+    log, commits = read_table(spark, sf_dir, "log_records"), read_table(spark, sf_dir, "group_commits")
+    plan = offsets.offset_reset(log, commits, "lag-watch", "shop.order-events")
+    rows = offsets.reset_commit_rows(plan, "lag-watch", "shop.order-events")
+    after = current_commits(commits.unionByName(rows))
+    got = {r.partition: r.committed for r in after.where("group_id = 'lag-watch' and topic = 'shop.order-events'")
+           .collect()}
+    assert got == {r.partition: r.begin_offset for r in plan.collect()}
+    moved = offsets.commit_offsets(read_table(spark, sf_dir, "consumer_reads"), commits)
+    new = offsets.new_commit_rows(moved)
+    latest = {(r.group_id, r.topic, r.partition): r.committed
+              for r in current_commits(commits.unionByName(new)).collect()}
+    for r in moved.where("new_committed is not null").collect():
+        assert latest[(r.group_id, r.topic, r.partition)] == r.new_committed
+
+
+def test_incremental_sync_on_an_interval(spark, sf_dir):
+    import tempfile
+    from logweave.streaming.sync import IncrementalSync
+    tables = {"customers": read_table(spark, sf_dir, "shop_customers")}
+    job = IncrementalSync(spark, tempfile.mkdtemp(prefix="sync-loop-"))
+    job.run(tables, read_table(spark, sf_dir, "topic_settings"), interval_s=0.1, max_runs=2)
+    assert job.topics.read().count() == tables["customers"].count()
