@@ -68,14 +68,6 @@ def row_envelope(rows: DataFrame, table_name: str, source: str = "mysql",
                        at.alias("emitted_at"), F.struct(*[F.col(c) for c in rows.columns]).alias("data"))
 
 
-def envelope_json(env: DataFrame, data_cols: Sequence[str], decimals: Sequence[str] = ()) -> Column:
-    """The JSON text of a row envelope, with ``table`` as the field name and numbers for decimals."""
-    data = F.struct(*[(F.col(f"data.{c}").cast("double") if c in decimals else F.col(f"data.{c}")).alias(c)
-                      for c in data_cols])
-    return F.to_json(F.struct(F.col("source"), F.col("table_name").alias("table"), F.col("operation"),
-                              F.col("emitted_at"), data.alias("data")), JSON_OPTIONS)
-
-
 def event_envelope(orders: DataFrame) -> DataFrame:
     """A versioned business event per order, keyed by its customer.
 

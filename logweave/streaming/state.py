@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.ordering import LOG_ORDER
-from logweave.session import ensure_dir, is_local
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -199,9 +198,3 @@ class MarkStore:
 
     def advance(self, marks: DataFrame, run_id: str) -> None:
         marks.select("table_name", "mark").write.mode("overwrite").parquet(f"{self.path}/run={run_id}")
-
-
-def local_dir(path: str) -> str:
-    if is_local(path):
-        ensure_dir(path)
-    return path

@@ -145,9 +145,8 @@ class LogToIndexSync:
 
     def run_once(self, log: DataFrame, settings: DataFrame, base_index: DataFrame, batch_id: int) -> None:
         todo = self.pending(log)
+        self.quarantine.write(ops.envelope_quarantine(todo, settings), batch_id)
         env = ops.routed_envelopes(todo, settings)
-        self.quarantine.write(env.where(F.col("error").isNotNull())
-                              .select("topic", "partition", "offset", "error").distinct(), batch_id)
         good = env.where(F.col("error").isNull()).withColumn("_json", js.utf8_text("value"))
         self.docs.write_records(good, batch_id)
         ends = (todo.join(F.broadcast(settings.where(F.col("source_table").isNotNull()).select("topic")), "topic",
