@@ -274,7 +274,8 @@ def log_publish(spark: SparkSession, base: str) -> DataFrame:
     routing.log_publish(read_table(spark, base, ORDERS), "orders.export", 3) \
         .write.mode("overwrite").parquet(f"{out}/receipts")
     receipts = spark.read.parquet(f"{out}/receipts")
-    routing.publish_rows(receipts).write.partitionBy("topic", "partition").mode("overwrite").parquet(f"{out}/topic")
+    (routing.publish_rows(receipts).write.partitionBy("topic", "partition").mode("overwrite")
+     .option("compression", "zstd").parquet(f"{out}/topic"))
     return receipts
 
 

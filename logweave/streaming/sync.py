@@ -36,10 +36,13 @@ class TopicStore:
     run), so an append never scans the topics themselves.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 3):
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 3, compression: str = "snappy"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitions = partitions
+        # Record batches are compressed like the log's producer compression (none, gzip,
+        # snappy, lz4 or zstd), here as the Parquet codec of the topic files.
+        self.compression = {"none": "uncompressed", "lz4": "lz4_raw"}.get(compression, compression)
 
     def read(self) -> DataFrame | None:
         return self.spark.read.parquet(self.path) if _exists(self.spark, self.path) else None
@@ -62,7 +65,8 @@ class TopicStore:
         staged = f"{self.path}-runs/run={run_id}"
         out.write.mode("overwrite").parquet(staged)
         written = self.spark.read.parquet(staged)
-        written.drop("run_id").write.mode("append").partitionBy("topic").parquet(self.path)
+        (written.drop("run_id").write.mode("append").option("compression", self.compression)
+         .partitionBy("topic").parquet(self.path))
         new_ends = written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
         if ends is not None:
             new_ends = (new_ends.unionByName(ends).groupBy("topic", "partition")
@@ -82,10 +86,10 @@ class TopicStore:
 class IncrementalSync:
     """Publish new rows of routed source tables as row envelopes, advancing per-table marks."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, partitions: int = 3):
+    def __init__(self, spark: SparkSession, state_dir: str, partitions: int = 3, compression: str = "snappy"):
         self.spark = spark
         self.marks = MarkStore(spark, f"{state_dir}/marks")
-        self.topics = TopicStore(spark, f"{state_dir}/topics", partitions)
+        self.topics = TopicStore(spark, f"{state_dir}/topics", partitions, compression)
 
     def run_once(self, tables: Mapping[str, DataFrame], settings: DataFrame) -> DataFrame:
         """One poll: returns the published records (topic, key, table_name, operation, row_id, data_json)."""
