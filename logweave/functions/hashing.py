@@ -66,6 +66,10 @@ def positive_hash(key_col: str = "key") -> Column:
     return F.expr(f"({_murmur2_sql(f'`{key_col}`')}) & {0x7FFFFFFF}")
 
 
-def partition_for(key_col: str, num_partitions: int) -> Column:
-    """Partition chosen for a keyed record among ``num_partitions``."""
-    return F.pmod(positive_hash(key_col), F.lit(num_partitions)).cast("int")
+def partition_for(key_col: str, num_partitions: int, sequence: Column | None = None) -> Column:
+    """Partition chosen for a record among ``num_partitions``: the key's hash modulo the
+    count, or, for a record without a key, round-robin by ``sequence`` (its send order)."""
+    hashed = F.pmod(positive_hash(key_col), F.lit(num_partitions))
+    if sequence is None:
+        return hashed.cast("int")
+    return F.when(F.col(key_col).isNull(), F.pmod(sequence, F.lit(num_partitions))).otherwise(hashed).cast("int")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.hashing import positive_hash
+from logweave.functions.hashing import partition_for, positive_hash
 from logweave.functions.ordering import number_rows
 from logweave.operators.records import row_json
 from logweave.sources.log import distinct_records, partition_bounds_of
@@ -60,7 +60,7 @@ def log_publish(rows: DataFrame, topic: str, num_partitions: int, key_col: str =
     recs = rows.select(F.col(key_col).alias("row_id"), F.col(key_col).cast("string").alias("key"),
                        row_json(df=rows).alias("value_json"))
     recs = recs.withColumn("_kb", F.encode("key", "UTF-8"))
-    recs = recs.withColumn("partition", F.pmod(positive_hash("_kb"), F.lit(num_partitions)).cast("int"))
+    recs = recs.withColumn("partition", partition_for("_kb", num_partitions, F.col("row_id")))
     numbered = number_rows(recs, ["partition"], ["row_id"], F.floor(F.col("row_id") / NUMBER_BUCKET), "offset")
     return numbered.select("row_id", F.lit(topic).alias("topic"), "partition", "offset", "key", "value_json")
 

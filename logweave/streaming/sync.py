@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import json as js
-from logweave.functions.hashing import positive_hash
+from logweave.functions.hashing import partition_for
 from logweave.functions.ordering import number_rows
 from logweave.operators import sync as ops
 from logweave.streaming.state import BatchTable, CommitLog, LatestSink, MarkStore, _exists
@@ -50,7 +50,7 @@ class TopicStore:
     def append(self, records: DataFrame, run_id: str) -> DataFrame:
         """Append (topic, key string, value_json string, row_id) records in row-id order; returns what was written."""
         recs = records.withColumn("_kb", F.encode("key", "UTF-8"))
-        recs = recs.withColumn("partition", F.pmod(positive_hash("_kb"), F.lit(self.partitions)).cast("int"))
+        recs = recs.withColumn("partition", partition_for("_kb", self.partitions, F.col("row_id")))
         recs = recs.withColumn("_seq", F.col("row_id"))
         ends = self.ends()
         if ends is not None:

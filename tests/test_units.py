@@ -247,3 +247,13 @@ def test_incremental_sync_on_an_interval(spark, sf_dir):
     job = IncrementalSync(spark, tempfile.mkdtemp(prefix="sync-loop-"))
     job.run(tables, read_table(spark, sf_dir, "topic_settings"), interval_s=0.1, max_runs=2)
     assert job.topics.read().count() == tables["customers"].count()
+
+
+def test_records_without_a_key_go_round_robin(spark):
+    from pyspark.sql import functions as F
+    from logweave.functions.hashing import partition_for
+    # Made-up records: three keyless, two keyed.
+    rows = [(None, 0), (None, 1), (None, 2), (bytearray(b"C001"), 3), (bytearray(b"C002"), 4)]
+    df = spark.createDataFrame(rows, "key binary, seq long")
+    got = [r.p for r in df.select(partition_for("key", 3, F.col("seq")).alias("p")).orderBy("seq").collect()]
+    assert got == [0, 1, 2, 2, 0]
