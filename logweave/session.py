@@ -13,7 +13,9 @@ def build_session(master: str | None = None, app_name: str = "logweave",
     """Create or fetch a session with the settings the operators assume.
 
     Times are interpreted in UTC and adaptive execution is on, so that shuffle partition
-    counts and skewed joins are re-planned from runtime statistics.
+    counts and skewed joins are re-planned from runtime statistics. For large inputs, set
+    ``shuffle_partitions`` to about the largest shuffle's input divided by 200 MB; adaptive
+    execution then merges partitions towards 128 MB and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "logweave",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+               .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
