@@ -152,6 +152,10 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     To continue from earlier texts (a stream), pass ``initial_counts`` (word, count,
     first_seen) for the words counted so far and ``initial_top``, the top k after them.
     """
+    # The texts feed the counts, the block list and the replay; a reliable checkpoint
+    # reads and de-duplicates them once.
+    state_root(txt.sparkSession)
+    txt = txt.select("partition", "offset", "text").checkpoint(eager=True)
     wd = clean_words(txt)
     stats = word_stats(wd).select("word", "first_seen")
     if initial_counts is not None:
@@ -168,7 +172,6 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     blk = [F.col("partition").alias("bp"), F.floor(F.col("offset") / block).alias("bo")]
     # The running counts feed three branches; a reliable checkpoint (in the session's
     # shared checkpoint folder) computes them once and cuts the lineage.
-    state_root(txt.sparkSession)
     run = run.select("*", *blk).checkpoint(eager=True)
 
     # Block order: dense numbering of the (few) distinct blocks, and super-block ids.
