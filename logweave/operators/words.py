@@ -174,7 +174,8 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     # shared checkpoint folder) computes them once and cuts the lineage.
     run = run.select("*", *blk).checkpoint(eager=True)
 
-    # Block order: dense numbering of the (few) distinct blocks, and super-block ids.
+    # Block order: consecutive numbers for the distinct blocks (bucketed by log partition,
+    # so no single task numbers them all), and super-block ids.
     blocks = number_rows(txt.select(*blk).distinct(), [], ["bp", "bo"], F.col("bp"), "bi")
     blocks = blocks.withColumn("sb", F.floor(F.col("bi") / super_block))
 
@@ -190,10 +191,8 @@ def top_words_snapshots(txt: DataFrame, k: int = 10, block: int = SNAPSHOT_BLOCK
     # Super-block totals: the inclusive state at each super-block's last block.
     last = blocks.groupBy("sb").agg(F.max("bi").alias("bi"))
     totals = within.join(blocks, ["sb", "bp", "bo"]).join(last, ["sb", "bi"], "left_semi")
-    across = (totals.select(F.lit(0).alias("g"), (F.col("sb") + 1).alias("bo"), F.lit(0).alias("bp"),
-                            F.col("sb").alias("orig_sb"), "word", "count", "fp", "fo", "fq")
-              .withColumn("sb", F.lit(0).cast("long"))
-              .select("sb", "bp", "bo", "word", "count", "fp", "fo", "fq"))
+    across = totals.select(F.lit(0).cast("long").alias("sb"), F.lit(0).alias("bp"), (F.col("sb") + 1).alias("bo"),
+                           "word", "count", "fp", "fo", "fq")
     if initial_top is not None:
         # The top k before these texts enters the fold as a super-block ahead of the first.
         across = across.unionByName(initial_top.select(
