@@ -202,7 +202,11 @@ def curated_order_events(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "curated_order_events")
     # One pass over the raw topic: the classified (narrow) records are staged once and
     # both outputs are derived from the staged table.
-    ops.classify_order_events(_log(spark, base), ORDER_EVENTS).write.mode("overwrite").parquet(f"{out}/classified")
+    # Raw bytes are kept only on rejected rows, the only ones the quarantine needs.
+    classified = ops.classify_order_events(_log(spark, base), ORDER_EVENTS)
+    bad = F.col("error").isNotNull()
+    (classified.withColumn("key", F.when(bad, F.col("key"))).withColumn("value", F.when(bad, F.col("value")))
+     .write.mode("overwrite").parquet(f"{out}/classified"))
     curated, quarantine = ops.split_classified(spark.read.parquet(f"{out}/classified"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     curated.write.mode("overwrite").parquet(f"{out}/curated")
