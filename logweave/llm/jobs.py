@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, mixing, neighbours, sharding, token_counts, topk, toxicity, warc
+from logweave.llm import bpe, jaccard, mixing, neighbours, sharding, token_counts, topk, toxicity, warc
 from logweave.llm.tokenizer import read_vocabulary
 from logweave.session import job_dir
 from logweave.sources.tables import read_table
@@ -23,7 +23,7 @@ CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.7
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
@@ -33,9 +33,9 @@ def _text() -> Column:
 
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text they decode to."""
-    vocabulary = _vocabulary()
-    encoded = bpe.encode_texts(read_table(spark, base, DOCUMENTS).select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode_texts(encoded, vocabulary).select(
+    tokens = vocabulary()
+    encoded = bpe.encode_texts(read_table(spark, base, DOCUMENTS).select("doc_id", "text"), tokens).drop("text")
+    return bpe.decode_texts(encoded, tokens).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -53,7 +53,7 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
     rows = read_table(spark, base, DOCUMENTS).select("doc_id", "text")
-    return token_counts.count_tokens(rows, _vocabulary()).select(
+    return token_counts.count_tokens(rows, vocabulary()).select(
         "doc_id", F.octet_length(_text()).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
@@ -102,3 +102,8 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     directory = warc.build_archive(pages, folder)
     return warc.read_records(warc.look_up(pages, directory, folder), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def link_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return jaccard.components(read_table(spark, base, DOCUMENTS))
