@@ -72,10 +72,10 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
         if end - start >= WIDTH:
             yield np.unique(joined[start:end - WIDTH + 1])
         elif end > start:
-            few = np.uint64(end - start)
+            few = np.array([end - start], np.uint64)
             for word in words[start:end]:
                 few = few * np.uint64(0xBF58476D1CE4E5B9) + word
-            yield mix(np.array([few]))
+            yield mix(few)
         else:
             yield np.zeros(0, np.uint64)
 

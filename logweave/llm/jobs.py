@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, jaccard, mixing, neighbours, sharding, token_counts, topk, toxicity, warc
+from logweave.llm import bpe, jaccard, mixing, neighbours, repeats, sharding, token_counts, topk, toxicity, warc
 from logweave.llm.tokenizer import read_vocabulary
 from logweave.session import job_dir
 from logweave.sources.tables import read_table
@@ -107,3 +107,11 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near duplicates of each document."""
     return jaccard.components(read_table(spark, base, DOCUMENTS))
+
+
+def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    docs = read_table(spark, base, DOCUMENTS).select("doc_id", "text")
+    return repeats.remove(docs).select(
+        "doc_id", F.octet_length(_text()).cast("long").alias("n_bytes"), "n_removed",
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
