@@ -48,10 +48,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:span - width], values[width - span:]) if span < width else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, row and hash of every anchor. They depend on the 50 bytes around them only."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, row and hash of every anchor, and the hash of the anchor of the 50 bytes from each place
+    on, after ``BEFORE`` zeros."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     factor = np.uint64(0x9E3779B97F4A7C15)
     piece = (data.astype(np.uint64) + np.uint64(1)) * factor
     for span in (1, 2, 4):
@@ -66,13 +67,16 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = np.flatnonzero(_sliding(least, width, np.maximum) == piece)
     row = np.searchsorted(offsets, at, side="right") - 1
     inside = at + ANCHOR <= offsets[row + 1]
-    return at[inside], row[inside], piece[at[inside]]
+    return at[inside], row[inside], piece[at[inside]], least
 
 
-def surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The bytes around anchors within their text, and how many places are cut off on either side."""
-    lead = np.maximum(BEFORE - (at - offsets[row]), 0)
-    tail = np.maximum(at + LENGTH - offsets[row + 1], 0)
+def surroundings(data: np.ndarray, offsets: np.ndarray, least: np.ndarray, at: np.ndarray, row: np.ndarray,
+                 hashes: np.ndarray) -> np.ndarray:
+    """The bytes of all stretches that have these anchors, and how many places around an anchor are
+    cut off on either side, as other stretches or other texts begin there."""
+    own = least[at[:, None] + np.arange(STARTS)] == hashes[:, None]
+    lead = np.maximum(BEFORE - (at - offsets[row]), np.argmax(own, axis=1))
+    tail = np.maximum(at + LENGTH - offsets[row + 1], np.argmax(own[:, ::-1], axis=1))
     place = np.arange(AROUND)
     out = np.zeros((len(at), AROUND + 2), np.uint8)
     here = (at - BEFORE)[:, None] + place
@@ -101,11 +105,11 @@ def repeated_starts(windows: np.ndarray, owner: np.ndarray) -> np.ndarray:
     keep = np.append(known, np.ones((len(kinds), 1), bool), axis=1)
     text = Text(np.append(symbols, np.zeros((len(kinds), 1), np.uint16), axis=1)[keep], LENGTH)
     order = text.sort()
-    shared = text.common_prefixes(order)
     kind = np.repeat(np.arange(len(kinds)), length + 1)
     begin = np.arange(len(kind)) - np.repeat(np.cumsum(length + 1) - length - 1, length + 1)
     # Neighbours in the suffix array that share 50 bytes form a group; its smallest owner has them first.
     order = order[begin[order] + LENGTH <= length[kind[order]]]
+    shared = text.common_prefixes(order)
     earliest = np.full((len(kinds), STARTS), LAST)
     if len(order):
         heads = np.flatnonzero(shared[order] < LENGTH)
@@ -133,26 +137,29 @@ class Block:
         ids = self.rows.column("doc_id")
         self.ids = ids.fill_null(LAST).to_numpy(zero_copy_only=False)
         self.copy = self.rows.column("_copy").to_numpy(zero_copy_only=False)
-        self.at, self.row, self.hash = anchors(self.data, self.offsets)
-        unique = ~self.copy[self.row]
-        self.at, self.row, self.hash = self.at[unique], self.row[unique], self.hash[unique]
+        at, row, hashes, self.least = anchors(self.data, self.offsets)
+        unique = ~self.copy[row]
+        self.at, self.row = at[unique], row[unique]
+        self.hashes, self.which = np.unique(hashes[unique], return_inverse=True)
 
     def keys(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct anchors as 32-bit keys by shard. The lowest bit says that two documents here have it."""
-        hashes, which = np.unique(self.hash, return_inverse=True)
-        low, high = np.full(len(hashes), len(self.ids)), np.full(len(hashes), -1)
-        np.minimum.at(low, which, self.row)
-        np.maximum.at(high, which, self.row)
-        return shard_of(hashes, shards), (hashes.astype(np.uint32) & ~np.uint32(1)) | (low < high)
+        low, high = np.full(len(self.hashes), len(self.ids)), np.full(len(self.hashes), -1)
+        np.minimum.at(low, self.which, self.row)
+        np.maximum.at(high, self.which, self.row)
+        return shard_of(self.hashes, shards), (self.hashes.astype(np.uint32) & ~np.uint32(1)) | (low < high)
 
     def windows(self, shards: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
         """Shard, window and first owner of what surrounds shared anchors; and place, row and window of each."""
-        wanted = shared[np.searchsorted(np.unique(self.hash), self.hash)]
-        at, row = self.at[wanted], self.row[wanted]
-        found, which = distinct(surroundings(self.data, self.offsets, at, row)) if len(at) else (np.zeros((0, AROUND + 2), np.uint8), at)
+        wanted = shared[self.which]
+        at, row, hashes = self.at[wanted], self.row[wanted], self.hashes[self.which[wanted]]
+        found = surroundings(self.data, self.offsets, self.least, at, row, hashes)
+        whole = found[:, AROUND].astype(int) + found[:, AROUND + 1] < STARTS
+        at, row, hashes = at[whole], row[whole], hashes[whole]
+        found, which = distinct(found[whole])
         owner, shard = np.full(len(found), LAST), np.zeros(len(found), np.int64)
         np.minimum.at(owner, which, self.ids[row])
-        shard[which] = shard_of(self.hash[wanted], shards)
+        shard[which] = shard_of(hashes, shards)
         return shard, found, owner, at, row, which
 
 
@@ -251,7 +258,7 @@ def remove(docs: DataFrame) -> DataFrame:
         yield from by_shard(*Block(row["rows"]).keys(shards))
 
     def shared_windows(block: Block, replies: list[dict] | None) -> tuple[np.ndarray, ...]:
-        return block.windows(shards, from_shards(block.keys(shards)[0], replies, np.bool_))
+        return block.windows(shards, from_shards(shard_of(block.hashes, shards), replies, np.bool_))
 
     def ask_windows(row: dict) -> Iterator[tuple[int, list[bytes]]]:
         shard, found, owner, *_ = shared_windows(Block(row["rows"]), row["replies"])
@@ -266,14 +273,13 @@ def remove(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row["rows"])
-                shard, _, owner, at, line, which = shared_windows(block, row["replies"])
+                shard, found, owner, at, line, which = shared_windows(block, row["replies"])
                 bits = from_shards(shard, row["repeated"], np.uint32)[which]
-                # Another document of this block that is earlier has the whole window.
-                later = block.ids[line] > owner[which]
-                hit = ((bits[:, None] >> np.arange(STARTS, dtype=np.uint32)) & np.uint32(1)).astype(bool) | later[:, None]
-                start = (at - BEFORE)[:, None] + np.arange(STARTS)
-                hit &= (start >= block.offsets[line][:, None]) & (start + LENGTH <= block.offsets[line + 1][:, None])
-                starts = np.unique(start[hit])
+                # Where an earlier document of this block has the same window, all of it is repeated.
+                later, place = block.ids[line] > owner[which], np.arange(STARTS)
+                inside = (place >= found[which, AROUND][:, None]) & (place < STARTS - found[which, AROUND + 1].astype(int)[:, None])
+                hit = ((bits[:, None] >> place.astype(np.uint32)) & np.uint32(1)).astype(bool) | (later[:, None] & inside)
+                starts = np.unique(((at - BEFORE)[:, None] + place)[hit])
                 ends = np.searchsorted(starts, block.offsets)
                 kept, spans = [], []
                 for n, (a, b) in enumerate(zip(block.offsets, block.offsets[1:])):

@@ -90,18 +90,23 @@ class Text:
         rank = np.zeros(len(self.t), np.int64)
         rank[order] = self._name(order)
         names = rank[self.leftmost]
-        # The shorter text of these names is sorted by doubling the number of names compared.
-        span = 1
-        while span * 2 < self.depth + 2 and names.max() < len(names):
-            following = np.append(names[span:], np.zeros(min(span, len(names)), np.int64))[:len(names)]
-            pair = names * (len(names) + 1) + following
-            by = np.argsort(pair, kind="stable")
-            names[by] = np.cumsum(np.diff(pair[by], prepend=-1) != 0)
-            span *= 2
-        return self.induce(self.leftmost[np.argsort(names, kind="stable")])
+        # The shorter text of these names is sorted by joining the names of two or three places at a
+        # time, as many as fit into 63 bits, until they reach as deep as asked.
+        n, span = len(names), 1
+        joined = 3 if n < 1 << 20 else 2
+        while span * 2 < self.depth + 2 and names.max() < n:
+            padded, key = np.append(names, np.zeros(span * joined, np.int64)), names
+            for i in range(1, joined):
+                key = key * (n + 1) + padded[i * span:i * span + n]
+            by = np.argsort(key)
+            names = np.empty(n, np.int64)
+            names[by] = np.cumsum(np.diff(key[by], prepend=-1) != 0)
+            span *= joined
+        return self.induce(self.leftmost[np.argsort(names)])
 
     def common_prefixes(self, order: np.ndarray) -> np.ndarray:
-        """For each position, how many symbols its suffix shares with the one sorted before it.
+        """For each position, how many symbols its suffix shares with the one before it in ``order``,
+        which may leave out suffixes.
 
         Where the suffixes one symbol longer are neighbours too, that is one less than theirs.
         So only the others are compared.
