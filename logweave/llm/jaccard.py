@@ -5,10 +5,12 @@ segments than that, similar sets agree wholly on one segment at least. Each set
 what it holds in each segment, and only sets that meet there are compared.
 
 The number of segments depends on the size of the sets, which are taken in bands; sets of
-similar size share a band. Segments that a set leaves empty tell nothing. A set with too few
-others is also filed under each of them less one shingle, which makes up for two differences
-instead of one; if even that is too little, its empty segments count as well. The number of
-segments is chosen so that this costs the fewest entries.
+similar size share a band. Segments that a set leaves empty tell nothing, and neither do those
+that hold only shingles of wide-spread passages, so a sample tells which shingles to leave out.
+A set that fills too few segments without those is filed with them as well. If that is still too
+few, it is also filed under each segment less one shingle, which makes up for two differences
+instead of one; and if even that is too little, its empty segments count too. The number of
+segments is chosen so that all this costs the fewest entries.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 ENTRIES_PER_BUCKET = 2_000_000
+SAMPLE, COMMON = 10_000, 3  # documents looked at for common shingles, and how many of them have one
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,31 +120,62 @@ class Bands:
         return min(tried, key=entries), need
 
 
-def entries(found: np.ndarray, bands: Bands) -> np.ndarray:
-    """The keys under which a set of sorted shingle hashes is filed."""
+def entries(found: np.ndarray, common: np.ndarray, bands: Bands) -> np.ndarray:
+    """The keys under which a set of sorted shingle hashes is filed, given sorted common hashes."""
     own, keys = bands.of(len(found)), []
-    scrambled = mix(found + np.uint64(1))
+    rare = found
+    if len(common):
+        rare = found[common[np.minimum(np.searchsorted(common, found), len(common) - 1)] != found]
     for band in {own, max(own - 1, 0)}:
         segments, need = bands.plan(band)
-        at = ((found >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(at, prepend=np.uint64(segments)))
-        sums, filled = np.add.reduceat(scrambled, starts), at[starts]
-        counts = np.diff(starts, append=len(found))
-        held, where = [sums], [filled]
-        if len(starts) < need:
-            less = np.repeat(sums, counts) - scrambled
-            several = np.repeat(counts, counts) > 1
-            if len(starts) + (counts > 1).sum() < need:  # then empty segments take part too
-                several[:] = True
-                empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), filled)
-                held.append(np.zeros(len(empty), np.uint64))
-                where.append(empty)
-            held.append(less[several])
-            where.append(at[several])
-        keys.append(mix(np.concatenate(held) + mix(np.concatenate(where) + np.uint64(band << 40))))
+        sums, filled, _ = _segments(rare, segments)
+        keys.append(_keys(sums, filled, 2 * band))
+        if len(filled) >= need:
+            continue
+        # Of two sets that both come here, each is filed in full; any other partner fills enough by itself.
+        sums, filled, counts = _segments(found, segments)
+        keys.append(_keys(sums, filled, 2 * band + 1))
+        if len(filled) >= need:
+            continue
+        less = np.repeat(sums, counts) - mix(found + np.uint64(1))
+        where, several = np.repeat(filled, counts), np.repeat(counts, counts) > 1
+        if len(filled) + (counts > 1).sum() < need:
+            several[:] = True
+            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), filled)
+            keys.append(_keys(np.zeros(len(empty), np.uint64), empty, 2 * band + 1))
+        keys.append(_keys(less[several], where[several], 2 * band + 1))
     return np.unique(np.concatenate(keys))
 
 
+def _segments(found: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum, number and size of each segment that is not empty."""
+    at = ((found >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(at, prepend=np.uint64(segments)))
+    if not len(starts):
+        return found[:0], at, starts
+    return np.add.reduceat(mix(found + np.uint64(1)), starts), at[starts], np.diff(starts, append=len(found))
+
+
+def _keys(sums: np.ndarray, segment: np.ndarray, kind: int) -> np.ndarray:
+    return mix(sums + mix(segment + np.uint64(kind << 40)))
+
+
+def sketch(found: np.ndarray) -> bytes:
+    """How many hashes fall into each part of their range, in about an eighth as many parts (a power of 2)."""
+    bits = max(len(found) // 8, 1).bit_length()
+    return np.minimum(np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(size_a: int, size_b: int, sketch_a: bytes, sketch_b: bytes, percent: int) -> bool:
+    """Whether two sets can be similar at all: they differ by no less than their sketches do."""
+    if min(size_a, size_b) * 100 < max(size_a, size_b) * percent:
+        return False
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (sketch_a, sketch_b))
+    if len(a) != len(b):  # parts of the finer one add up to those of the other
+        a, b = (x.reshape(min(len(a), len(b)), -1).sum(axis=1) for x in (a, b))
+    return int(np.abs(a - b).sum()) * (100 + percent) <= (size_a + size_b) * (100 - percent)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     if min(len(a), len(b)) * 100 < max(len(a), len(b)) * percent:
         return False
@@ -150,16 +184,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Each document's shingle count and a digest of its set."""
+    """Each document's shingle count, a digest of its set and a sketch of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
                 sets = list(shingle_sets(part.column("text")))
                 digests = [(int(mix(s).sum()) << 64 | int(mix(s + np.uint64(7)).sum())).to_bytes(16, "big") for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())],
-                                                 names=["doc_id", "n_shingles", "digest"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                                                  pa.array([sketch(s) for s in sets], pa.binary())],
+                                                 names=["doc_id", "n_shingles", "digest", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, sketch binary")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -173,13 +208,28 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _meetings(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
+def _common(docs: DataFrame, rows: int) -> np.ndarray:
+    """Hashes of shingles that several of about ``SAMPLE`` documents have. Any choice gives right
+    results; a good one keeps documents apart that share no more than a common passage."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(rows, 1)) * (1 << 30))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*shingle_sets(piece.column("text"))]).view(np.int64))], names=["shingle"])
+
+    found = (docs.where(part).select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
+             .where(F.col("count") >= COMMON).select("shingle").toArrow())
+    return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _meetings(docs: DataFrame, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
     """The distinct lists of documents that are filed under a common key."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
             for part in pieces(batch, "text", 4 * PIECE_BYTES):
-                found = [entries(s, bands) if len(s) else s for s in shingle_sets(part.column("text"))]
+                found = [entries(s, common, bands) if len(s) else s for s in shingle_sets(part.column("text"))]
                 key = np.concatenate(found)
                 doc = np.repeat(part.column("doc_id").to_numpy(), [len(k) for k in found])
                 bucket = (key >> np.uint64(32)) % np.uint64(buckets)
@@ -205,14 +255,34 @@ def _meetings(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(meet, "docs array<long>").distinct())
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
+def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be similar by their sizes and sketches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [may_be_similar(r["of_a"]["n_shingles"], r["of_b"]["n_shingles"], r["of_a"]["sketch"], r["of_b"]["sketch"], percent)
+                    for r in batch.select(["of_a", "of_b"]).to_pylist()]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    of = F.struct("n_shingles", "sketch")
+    return (pairs.join(profiles.select(F.col("doc_id").alias("b"), of.alias("of_b")), "b")
+            .join(profiles.select(F.col("doc_id").alias("a"), of.alias("of_a")), "a")
+            .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
+
+
+def _links(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets of shingles are similar. Works on files in ``folder``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
                     for x, y in zip(batch.column("of_a"), batch.column("of_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{folder}-pairs")
+    pairs = spark.read.parquet(f"{folder}-pairs")
+    paired = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    _sets(docs.select("doc_id", "text").join(paired, "doc_id", "left_semi")).write.parquet(f"{folder}-sets")
+    sets = spark.read.parquet(f"{folder}-sets")
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
@@ -239,15 +309,15 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = linkable.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     copies = keep(linkable.join(classes, ["n_shingles", "digest"]).where("doc_id > first").select("doc_id", "first"), "copies")
     usable = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    shingles = profiles.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    meetings = keep(_meetings(usable, percent, max(8, int(shingles * 0.7) // ENTRIES_PER_BUCKET + 1)), "meetings")
+    rows, shingles = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    buckets = max(8, int(shingles * 0.7) // ENTRIES_PER_BUCKET + 1)
+    meetings = keep(_meetings(usable, percent, buckets, _common(usable, rows)), "meetings")
 
     # First everyone who meets is compared with the first of them; most groups are whole after that.
     stars = (meetings.select(F.col("docs")[0].alias("a"), F.explode("docs").alias("b")).where("a < b").distinct())
     stars = keep(stars, "stars")
-    met = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    sets = keep(_sets(docs.select("doc_id", "text").join(met, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
-    links = keep(_links(stars, sets, percent), "links")
+    sizes = linkable.select("doc_id", "n_shingles", "sketch")
+    links = keep(_links(_possible(stars, sizes, percent), docs, percent, f"{folder}/first"), "links")
     roots = keep(connected(links), "roots")
 
     # Then those who met without coming into one group are compared with each other.
@@ -259,7 +329,8 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     others = (left.select("meeting", F.col("id").alias("a"), F.col("root").alias("_a"))
               .join(left.select("meeting", F.col("id").alias("b"), F.col("root").alias("_b")), "meeting")
               .where("a < b AND _a <> _b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    roots = keep(connected(links.union(_links(others, sets, percent))), "all-roots")
+    more = _links(_possible(others, sizes, percent), docs, percent, f"{folder}/others")
+    roots = keep(connected(links.union(more)), "all-roots")
 
     found = (copies.join(roots.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("root"))
              .union(roots.select("id", "root"))).distinct()
