@@ -34,6 +34,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 ENTRIES_PER_BUCKET = 2_000_000
+BLOCK = 1000  # members of a meeting that are compared with as many others in one go
+MEMBERS_PER_PART = 20_000
 SAMPLE, COMMON = 10_000, 3  # documents looked at for common shingles, and how many of them have one
 
 
@@ -161,19 +163,34 @@ def _keys(sums: np.ndarray, segment: np.ndarray, kind: int) -> np.ndarray:
 
 
 def sketch(found: np.ndarray) -> bytes:
-    """How many hashes fall into each part of their range, in about an eighth as many parts (a power of 2)."""
-    bits = max(len(found) // 8, 1).bit_length()
+    """How many hashes fall into each part of their range, in half as many parts at least (a power of 2)."""
+    bits = max(len(found) // 2, 1).bit_length()
     return np.minimum(np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
-def may_be_similar(size_a: int, size_b: int, sketch_a: bytes, sketch_b: bytes, percent: int) -> bool:
-    """Whether two sets can be similar at all: they differ by no less than their sketches do."""
-    if min(size_a, size_b) * 100 < max(size_a, size_b) * percent:
-        return False
-    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (sketch_a, sketch_b))
-    if len(a) != len(b):  # parts of the finer one add up to those of the other
-        a, b = (x.reshape(min(len(a), len(b)), -1).sum(axis=1) for x in (a, b))
-    return int(np.abs(a - b).sum()) * (100 + percent) <= (size_a + size_b) * (100 - percent)
+def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Whether the sets numbered ``a`` and ``b`` can be similar: they differ by no less than their sketches do."""
+    small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+    possible = small * 100 >= large * percent
+    length = np.array([len(x) for x in sketches])
+    place = np.zeros(len(sketches), np.int64)
+    table = {}
+    for parts in np.unique(length):
+        which = np.flatnonzero(length == parts)
+        place[which] = np.arange(len(which))
+        table[parts] = np.frombuffer(b"".join(sketches[i] for i in which), np.uint8).reshape(-1, parts)
+    kind = length[a] * (1 << 32) + length[b]
+    for both in np.unique(kind[possible]):
+        rows = np.flatnonzero(possible & (kind == both))
+        parts_a, parts_b = int(both) >> 32, int(both) & 0xFFFFFFFF
+        step = max(1, (1 << 22) // max(parts_a, parts_b))
+        for part in (rows[i:i + step] for i in range(0, len(rows), step)):
+            # Parts of the finer sketch add up to those of the other.
+            x, y = (table[n][place[w[part]]].astype(np.int16).reshape(len(part), min(parts_a, parts_b), -1).sum(axis=2)
+                    for n, w in ((parts_a, a), (parts_b, b)))
+            differ = np.abs(x - y).sum(axis=1)
+            possible[part] = differ * (100 + percent) <= (small[part] + large[part]) * (100 - percent)
+    return possible
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -259,8 +276,9 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that may be similar by their sizes and sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [may_be_similar(r["of_a"]["n_shingles"], r["of_b"]["n_shingles"], r["of_a"]["sketch"], r["of_b"]["sketch"], percent)
-                    for r in batch.select(["of_a", "of_b"]).to_pylist()]
+            n = np.arange(batch.num_rows)
+            both = [*batch.column("of_a").to_pylist(), *batch.column("of_b").to_pylist()]
+            kept = may_be_similar(n, n + len(n), np.array([r["n_shingles"] for r in both], np.int64), [r["sketch"] for r in both], percent)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     of = F.struct("n_shingles", "sketch")
@@ -269,6 +287,50 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
 
 
+def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs who met, are in different groups and may still be similar.
+
+    Large meetings are cut into blocks, and each pair of blocks is a piece of work of its own.
+    """
+    member = (meetings.where(F.size("docs") > 2)
+              .select(F.xxhash64("docs").alias("meeting"), F.size("docs").alias("size"), F.explode("docs").alias("id"))
+              .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    several = member.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
+    own = F.pmod(F.xxhash64("id"), blocks)
+    work = (member.join(several, "meeting", "left_semi").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select(F.xxhash64("meeting", F.least("own", "other"), F.greatest("own", "other")).alias("piece"), "id", "root")
+            .join(profiles.withColumnRenamed("doc_id", "id"), "id"))
+
+    path = f"{folder}/apart"
+    work.write.parquet(path)
+    work = meetings.sparkSession.read.parquet(path)
+    parts = work.count() // MEMBERS_PER_PART + 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, first, which = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+        roots, sizes = rows["root"].to_numpy()[first], rows["n_shingles"].to_numpy()[first]
+        sketches = rows["sketch"].take(pa.array(first)).to_pylist()
+        piece = rows["piece"].to_numpy()
+        order = np.argsort(piece, kind="stable")
+        found = np.zeros(0, np.int64)
+        waiting: list[np.ndarray] = []
+        for part in np.split(which[order], np.flatnonzero(np.diff(piece[order])) + 1):
+            part = np.sort(part)
+            a, b = (part[i] for i in np.triu_indices(len(part), 1))
+            new = roots[a] != roots[b]
+            waiting.append((a[new] << 32) | b[new])
+            if sum(map(len, waiting)) > 1 << 21:
+                found, waiting = np.unique(np.concatenate([found, *waiting])), []
+        found = np.unique(np.concatenate([found, *waiting]))
+        a, b = found >> 32, found & 0xFFFFFFFF
+        kept = may_be_similar(a, b, sizes, sketches, percent)
+        return pa.table({"a": ids[a[kept]], "b": ids[b[kept]]})
+
+    return (work.withColumn("part", F.pmod("piece", F.lit(parts))).groupBy("part").applyInArrow(compare, "a long, b long").distinct())
+
+
 def _links(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets of shingles are similar. Works on files in ``folder``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,7 +343,7 @@ def _links(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> Data
     pairs.write.parquet(f"{folder}-pairs")
     pairs = spark.read.parquet(f"{folder}-pairs")
     paired = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    _sets(docs.select("doc_id", "text").join(paired, "doc_id", "left_semi")).write.parquet(f"{folder}-sets")
+    _sets(docs.select("doc_id", "text").join(paired.hint("shuffle_hash"), "doc_id", "left_semi")).write.parquet(f"{folder}-sets")
     sets = spark.read.parquet(f"{folder}-sets")
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -308,7 +370,9 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = linkable.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     copies = keep(linkable.join(classes, ["n_shingles", "digest"]).where("doc_id > first").select("doc_id", "first"), "copies")
-    usable = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    # Lists of ids grow with the corpus, so they are never sent to all tasks.
+    usable = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+              .join(copies.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti"))
     rows, shingles = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     buckets = max(8, int(shingles * 0.7) // ENTRIES_PER_BUCKET + 1)
     meetings = keep(_meetings(usable, percent, buckets, _common(usable, rows)), "meetings")
@@ -321,16 +385,8 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     roots = keep(connected(links), "roots")
 
     # Then those who met without coming into one group are compared with each other.
-    larger = meetings.where(F.size("docs") > 2).withColumn("meeting", F.xxhash64("docs"))
-    member = (larger.select("meeting", F.explode("docs").alias("id")).join(roots, "id", "left")
-              .select("meeting", "id", F.coalesce("root", "id").alias("root")))
-    apart = member.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
-    left = keep(member.join(apart, "meeting", "left_semi"), "apart")
-    others = (left.select("meeting", F.col("id").alias("a"), F.col("root").alias("_a"))
-              .join(left.select("meeting", F.col("id").alias("b"), F.col("root").alias("_b")), "meeting")
-              .where("a < b AND _a <> _b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _links(_possible(others, sizes, percent), docs, percent, f"{folder}/others")
-    roots = keep(connected(links.union(more)), "all-roots")
+    others = _apart(meetings, roots, sizes, percent, folder).join(stars, ["a", "b"], "left_anti")
+    roots = keep(connected(links.union(_links(others, docs, percent, f"{folder}/others"))), "all-roots")
 
     found = (copies.join(roots.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("root"))
              .union(roots.select("id", "root"))).distinct()
