@@ -8,7 +8,7 @@ where a string is expected) reads as null instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Type names that schema_of_variant reports for JSON integers.
@@ -25,9 +25,21 @@ def utf8_text(binary_col) -> Column:
 
 
 def parse_object(text_col) -> Column:
-    """A variant holding the parsed JSON object, or null for anything else."""
+    """A variant holding the parsed JSON object, or null for anything else.
+
+    The parser stops after the first value it finds. So the text is parsed as the first of two
+    items of an array: anything that follows the object then breaks the array or adds items.
+    Of repeated keys the last one counts, where the session allows them (``allow_repeated_keys``).
+    """
     text = _c(text_col)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
+    alone = F.try_variant_get(pair, "$[1]", "boolean") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse JSON objects that repeat a key, which are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def value_object(binary_col="value") -> Column:

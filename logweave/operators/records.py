@@ -180,17 +180,17 @@ def schema_upcast(log: DataFrame, topic: str) -> DataFrame:
                     currency.alias("currency")).distinct()
 
 
-def curate_events(log: DataFrame, topic: str) -> DataFrame:
+def curate_events(log: DataFrame, topic: str, *carried: str) -> DataFrame:
     """Order events for a curated topic: free text dropped and the e-mail replaced by its SHA-256.
 
     Kept are decodable events with a string event_type and an object data. The note and
-    the e-mail never reach the output.
+    the e-mail never reach the output. ``carried`` columns of the log are kept as they are.
     """
-    v = log.where(F.col("topic") == topic).select("partition", "offset", js.value_object("value").alias("_v"))
+    v = log.where(F.col("topic") == topic).select("partition", "offset", *carried, js.value_object("value").alias("_v"))
     v = v.where(js.is_string("_v", "$.event_type") & js.is_object("_v", "$.data"))
     s = js.get_string
     email = s("_v", "$.data.email")
-    return v.select("partition", "offset", s("_v", "$.event_id").alias("event_id"),
+    return v.select("partition", "offset", *carried, s("_v", "$.event_id").alias("event_id"),
                     s("_v", "$.event_type").alias("event_type"), s("_v", "$.data.order_id").alias("order_id"),
                     s("_v", "$.data.customer_id").alias("customer_id"), s("_v", "$.data.status").alias("status"),
                     F.sha2(F.encode(email, "UTF-8"), 256).alias("email_sha256")).distinct()

@@ -28,12 +28,32 @@ def table_describe(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
     Only the schemas are read; key and default metadata are not part of a file schema.
     """
-    rows = [(name, f.name, i + 1, f.dataType.simpleString(), f.nullable)
+    required = {name: required_columns(spark, df) for name, df in tables.items()}
+    rows = [(name, f.name, i + 1, f.dataType.simpleString(), f.nullable and f.name not in required[name])
             for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
     schema = "table_name string, column_name string, ordinal int, data_type string, nullable boolean"
     return spark.createDataFrame(rows, schema)
 
 
+def required_columns(spark: SparkSession, df: DataFrame) -> set[str]:
+    """The columns that a Parquet table's own schema declares as required.
+
+    Spark reads every file column as nullable, so the flags come from a file's footer.
+    """
+    files = df.inputFiles()
+    if not files:
+        return set()
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet
+    source = parquet.hadoop.util.HadoopInputFile.fromPath(
+        hadoop.fs.Path(spark._jvm.java.net.URI(files[0])), spark._jsc.hadoopConfiguration())
+    reader = parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count per source table."""
     out = None
@@ -206,7 +226,9 @@ def cdc_apply(log: DataFrame, topic: str) -> DataFrame:
                  js.get_string("_v", "$.data.status").alias("status"))
     last = pick_per_key(v, ["key"], ["_op", "customer_id", "product", "amount", "status"])
     live = last.where(F.col("_op") != "delete")
-    ids = live.select(F.expr("try_cast(try_validate_utf8(cast(key as string)) as bigint)").alias("id"),
+    # A plain cast would also read keys with spaces around the number.
+    key = js.utf8_text("key")
+    ids = live.select(F.when(key.rlike(r"^-?[0-9]+$") & ~key.endswith("\n"), key.try_cast("bigint")).alias("id"),
                       "customer_id", "product", "amount", "status")
     return ids.where(F.col("id").isNotNull())
 

@@ -8,6 +8,8 @@ an independent check of the Spark plan.
 
 import functools
 
+from logweave.functions.json import allow_repeated_keys
+
 
 def job(fn):
     """Mark a job entry point. Jobs read and write times as UTC (the platform's convention),
@@ -15,5 +17,6 @@ def job(fn):
     @functools.wraps(fn)
     def run(spark, base):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        allow_repeated_keys(spark)
         return fn(spark, base)
     return run

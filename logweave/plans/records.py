@@ -176,12 +176,13 @@ def curate_events(spark: SparkSession, base: str) -> DataFrame:
     The curated records are published to a new topic table under the job's folder.
     """
     out = job_dir(spark, "curate_events")
-    ops.curate_events(_log(spark, base), ORDER_EVENTS).write.mode("overwrite").parquet(f"{out}/curated")
+    (ops.curate_events(_log(spark, base), ORDER_EVENTS, "key", "timestamp", "timestamp_type")
+     .write.mode("overwrite").parquet(f"{out}/curated"))
     curated = spark.read.parquet(f"{out}/curated")
-    (curated.select(F.lit(ORDER_EVENTS + ".curated").alias("topic"), "partition", "offset",
-                    F.encode(ops.curated_record_json(), "UTF-8").alias("value"))
-     .write.partitionBy("topic", "partition").mode("overwrite").parquet(f"{out}/topic"))
-    return curated
+    (curated.select(F.lit(ORDER_EVENTS + ".curated").alias("topic"), "partition", "offset", "key",
+                    F.encode(ops.curated_record_json(), "UTF-8").alias("value"), "timestamp", "timestamp_type")
+     .write.mode("overwrite").parquet(f"{out}/topic"))
+    return curated.drop("key", "timestamp", "timestamp_type")
 
 
 CURATE_EVENTS_SQL = f"""

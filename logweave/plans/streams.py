@@ -136,7 +136,7 @@ def log_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
     """The document index after consuming the envelope topics."""
     job = LogToIndexSync(spark, job_dir(spark, "log_to_index_sync"))
     index = read_table(spark, base, DOC_INDEX)
-    job.run_once(read_table(spark, base, LOG), read_table(spark, base, TOPIC_SETTINGS), index, 0)
+    job.run_once(read_table(spark, base, LOG), read_table(spark, base, TOPIC_SETTINGS))
     return job.index(index)
 
 
@@ -149,7 +149,7 @@ def source_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
     sync.run_once(_sources(spark, base), settings)
     job = LogToIndexSync(spark, f"{d}/index")
     index = read_table(spark, base, DOC_INDEX)
-    job.run_once(sync.topics.read(), settings, index, 0)
+    job.run_once(sync.topics.read(), settings)
     return job.index(index).select("index_name", "doc_id", "document_json",
                                    (F.col("result") != "unchanged").alias("from_source"))
 

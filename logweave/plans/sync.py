@@ -140,11 +140,16 @@ FROM shop_orders o LEFT JOIN (SELECT DISTINCT doc_id, document, doc_version FROM
 
 @job
 def table_append(spark: SparkSession, base: str) -> DataFrame:
-    """One new monitoring customer per country, appended to a customer table under the job's folder."""
-    rows = ops.table_append(_t(spark, base, CUSTOMERS))
+    """One new monitoring customer per country, appended to the job's copy of the customer table.
+
+    The folder of tables itself is never written to. Returns the appended rows.
+    """
+    customers = _t(spark, base, CUSTOMERS)
+    rows = ops.table_append(customers)
     out = job_dir(spark, "table_append") + "/shop_customers"
+    customers.write.parquet(out)
     rows.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).where(F.col("id") > ops.mark_of(customers).scalar())
 
 
 # Every column but the two insert times.

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from logweave.functions.json import allow_repeated_keys
+
 
 def build_session(master: str | None = None, app_name: str = "logweave",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -34,6 +36,7 @@ def build_session(master: str | None = None, app_name: str = "logweave",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    allow_repeated_keys(spark)
     return spark
 
 
@@ -52,7 +55,6 @@ def state_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="logweave-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

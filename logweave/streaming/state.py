@@ -1,4 +1,4 @@
-"""Idempotent tables for job state: per-batch sink folders, commit history and high-water marks.
+"""Idempotent tables for job state: per-batch sink folders and commit history.
 
 Without a table format offering MERGE, a path cannot safely be rewritten while it is read.
 Each batch therefore overwrites only its own folder ``batch=<id>``: retrying a batch
@@ -180,21 +180,3 @@ class CommitLog:
             return None
         from logweave.functions.ordering import current_commits
         return current_commits(h.where(F.col("group_id") == group_id)).drop("group_id")
-
-
-class MarkStore:
-    """High-water marks per source table, one folder per run; the current mark is the largest."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def current(self) -> DataFrame:
-        """(table_name, mark) for every table that has one."""
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], "table_name string, mark bigint")
-        marks = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return marks.groupBy("table_name").agg(F.max("mark").alias("mark"))
-
-    def advance(self, marks: DataFrame, run_id: str) -> None:
-        marks.select("table_name", "mark").write.mode("overwrite").parquet(f"{self.path}/run={run_id}")

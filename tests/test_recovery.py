@@ -113,7 +113,7 @@ def test_incremental_sync_second_run_publishes_nothing(spark, sf_dir):
     tables["orders"] = tables["orders"].unionByName(more)
     again = IncrementalSync(spark, state).run_once(tables, settings)
     assert again.count() == 3
-    marks = {r.table_name: r.mark for r in job.marks.current().collect()}
+    marks = {r.table_name: r.mark for r in job.topics.marks().collect()}
     assert marks["orders"] == more.agg(F.max("id")).collect()[0][0]
     # Offsets continue across runs: per partition they are exactly 0 .. n-1.
     per_part = job.topics.read().groupBy("topic", "partition").agg(
@@ -122,16 +122,41 @@ def test_incremental_sync_second_run_publishes_nothing(spark, sf_dir):
     assert per_part and all(r.n == r.d == r.hi + 1 and r.lo == 0 for r in per_part)
 
 
+def test_stopped_table_sync_reuses_its_positions(spark, sf_dir):
+    tables = {"orders": read_table(spark, sf_dir, "shop_orders").limit(40)}
+    settings = read_table(spark, sf_dir, "topic_settings")
+    job = IncrementalSync(spark, tempfile.mkdtemp(prefix="sync-"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    complete, job.topics.complete = job.topics.complete, stop
+    with pytest.raises(KeyboardInterrupt):
+        job.run_once(tables, settings)
+    assert job.topics.read() is None
+    job.topics.complete = complete
+    job.run_once(tables, settings)
+    log = job.topics.read()
+    assert log.count() == log.select("topic", "partition", "offset").distinct().count() == 40
+
+
 def test_log_to_index_restart_gives_same_index(spark, sf_dir):
     log = read_table(spark, sf_dir, "log_records")
     settings = read_table(spark, sf_dir, "topic_settings")
     index = read_table(spark, sf_dir, "doc_index")
     once = LogToIndexSync(spark, tempfile.mkdtemp(prefix="idx-"))
-    once.run_once(log, settings, index, 0)
+    once.run_once(log, settings)
     twice = LogToIndexSync(spark, tempfile.mkdtemp(prefix="idx-"))
     # The first run sees only the start of each partition, as if stopped partway.
-    twice.run_once(log.where(F.col("offset") < 500), settings, index, 0)
-    twice.run_once(log, settings, index, 1)
+    twice.run_once(log.where(F.col("offset") < 500), settings)
+    # A new process finds its place in what was stored, also after a stop between index and commit.
+    stopped = LogToIndexSync(spark, os.path.dirname(twice.staging))
+    stopped.commits.append = lambda rows: None
+    stopped.run_once(log, settings)
+    LogToIndexSync(spark, os.path.dirname(twice.staging)).run_once(log, settings)
+    batches = twice.next_batch()
+    twice.run_once(log, settings)
+    assert twice.next_batch() == batches == 2
     want = _rows(sync_ops.index_after_upsert(log, settings, index).drop("result", "source_offset"))
     assert _rows(once.index(index).drop("result", "source_offset")) == want
     assert _rows(twice.index(index).drop("result", "source_offset")) == want

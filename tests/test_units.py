@@ -241,12 +241,56 @@ def test_offset_reset_execute_and_commit_append(spark, sf_dir):
 
 
 def test_incremental_sync_on_an_interval(spark, sf_dir):
+    """Rows that are added between two polls are published once."""
     import tempfile
+    from pyspark.sql import functions as F
     from logweave.streaming.sync import IncrementalSync
-    tables = {"customers": read_table(spark, sf_dir, "shop_customers")}
+    folder = tempfile.mkdtemp(prefix="customers-") + "/table"
+    rows = read_table(spark, sf_dir, "shop_customers")
+    rows.write.parquet(folder)
+    polls = []
+
+    def open_tables():
+        if polls:  # made-up rows: later ids
+            rows.limit(7).withColumn("id", F.col("id") + 10_000_000).write.mode("append").parquet(folder)
+        polls.append(1)
+        return {"customers": spark.read.parquet(folder)}
+
     job = IncrementalSync(spark, tempfile.mkdtemp(prefix="sync-loop-"))
-    job.run(tables, read_table(spark, sf_dir, "topic_settings"), interval_s=0.1, max_runs=2)
-    assert job.topics.read().count() == tables["customers"].count()
+    job.run(open_tables, read_table(spark, sf_dir, "topic_settings"), interval_s=0.1, max_runs=2)
+    assert job.topics.read().count() == rows.count() + 7
+
+
+@pytest.mark.parametrize("text, kept", [
+    # Made-up values, most of them deliberately broken.
+    ('{"event_id": "a"}', True), (' {"event_id": "a"}\n', True), ('{"event_id": "b", "event_id": "a"}', True),
+    ('{"event_id": "a"} x', False), ('{"event_id": "a"}{"b": 2}', False), ('{"event_id": "a"}}', False),
+    ('{"event_id": "a"}, {"b": 2}', False), ('{"event_id": "a"}, true', False), ('{"event_id": "a"}]', False),
+    ('["event_id"]', False), ("", False)])
+def test_only_whole_json_objects_are_read(spark, text, kept):
+    from logweave.functions import json as js
+    row = spark.createDataFrame([(bytearray(text.encode()),)], "value binary")
+    assert row.select(js.get_string(js.value_object("value"), "$.event_id")).first()[0] == ("a" if kept else None)
+
+
+def test_required_columns_are_reported(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from logweave.operators.sync import table_describe
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), pa.field("name", pa.string())])
+    pq.write_table(pa.table([[1], ["a"]], schema=schema), tmp_path / "t.parquet")
+    found = table_describe(spark, {"t": spark.read.parquet(str(tmp_path / "t.parquet"))}).collect()
+    assert [(r.column_name, r.nullable) for r in found] == [("id", False), ("name", True)]
+
+
+def test_first_job_runs_without_a_checkpoint_folder():
+    """A fresh process that sets none can start a job that keeps state."""
+    import subprocess
+    import sys
+    code = ("from logweave.session import build_session, job_dir; s = build_session('local[1]');"
+            "s.conf.unset('spark.checkpoint.dir') if s.conf.isModifiable('spark.checkpoint.dir') else None;"
+            "s.range(1).write.parquet(job_dir(s, 'first')); s.stop()")
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=120)
 
 
 def test_records_without_a_key_go_round_robin(spark):
