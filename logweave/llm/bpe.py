@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from logweave.llm.buffers import append_column, pieces
 from logweave.llm.tokenizer import Vocabulary, WordCache, vocabulary
 
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 300_000
 
 
 class WordTrie:

@@ -76,7 +76,7 @@ def read_vocabulary(path: str) -> str:
 class WordCache(dict):
     """What has been worked out for each word; emptied when full, so that memory stays bounded."""
 
-    def __init__(self, most: int = 1_000_000, most_chars: int = 24):
+    def __init__(self, most: int = 600_000, most_chars: int = 24):
         super().__init__()
         self.most, self.most_chars = most, most_chars
 
