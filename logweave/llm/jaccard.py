@@ -60,8 +60,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     length = np.diff(starts, append=len(at))
     place = np.arange(len(at)) - np.repeat(starts, length)
     value = (LOWER[data[at]] + np.uint64(1)) * POWERS[place & 4095]
-    if length.max() > 4096:  # beyond the table, the power depends on the page as well
-        value = mix(value + (place >> 12).astype(np.uint64))
+    far = np.flatnonzero(place >> 12)  # beyond the table of powers, the page counts as well
+    value[far] = mix(value[far] + (place[far] >> 12).astype(np.uint64))
     value = mix(np.add.reduceat(value, starts) + length.astype(np.uint64))
     return value, np.searchsorted(at[starts], offsets)
 

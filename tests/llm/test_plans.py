@@ -1,0 +1,8 @@
+"""The mixture runs inside the SQL engine: no Python on its path."""
+
+from logweave.llm import jobs
+
+
+def test_mixing_needs_no_python(spark, sf_dir):
+    plan = jobs.mix_sources(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
