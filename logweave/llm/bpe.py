@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from logweave.llm.buffers import append_column, pieces
+from logweave.llm.buffers import append_column, batched, pieces
 from logweave.llm.tokenizer import Vocabulary, WordCache, vocabulary
 
 MOST_PAIRS = 300_000
@@ -153,7 +153,7 @@ def encode_texts(rows: DataFrame, vocab_text: str, text: str = "text", ids: str
                 found = encode_batch(vocab_text, part.column(text).to_pylist())
                 yield append_column(part, ids, pa.array(found, pa.binary()))
 
-    return rows.mapInArrow(run, _with_column(rows, ids, T.BinaryType()))
+    return batched(rows).mapInArrow(run, _with_column(rows, ids, T.BinaryType()))
 
 
 def decode_texts(rows: DataFrame, vocab_text: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -166,4 +166,4 @@ def decode_texts(rows: DataFrame, vocab_text: str, ids: str = "token_ids", text:
             for part in pieces(batch, ids):
                 yield append_column(part, text, pa.array(decode_batch(vocab_text, part.column(ids).to_pylist()), pa.string()))
 
-    return rows.mapInArrow(run, _with_column(rows, text, T.StringType()))
+    return batched(rows).mapInArrow(run, _with_column(rows, text, T.StringType()))

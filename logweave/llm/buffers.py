@@ -7,9 +7,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Text handled in one go inside a task; longer single texts are handled alone.
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def batched(rows: DataFrame) -> DataFrame:
+    """``rows``, to be sent to Python in batches of about 4 MB, one row at least.
+
+    By default Spark only counts the rows of a batch, and 10,000 long texts can exceed the memory
+    of an executor. A limit that the session sets itself is kept.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return rows
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.buffers import PIECE_BYTES, pieces, text_buffer
+from logweave.llm.buffers import PIECE_BYTES, batched, pieces, text_buffer
 from logweave.llm.graph import connected
 from logweave.session import job_dir
 
@@ -36,6 +36,7 @@ POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 ENTRIES_PER_BUCKET = 2_000_000
 BLOCK = 1000  # members of a meeting that are compared with as many others in one go
 MEMBERS_PER_PART = 20_000
+MOST_PAIRS = 1 << 21  # pairs that a task holds before it rules out those that cannot be similar
 SAMPLE, COMMON = 10_000, 3  # documents looked at for common shingles, and how many of them have one
 
 
@@ -314,19 +315,25 @@ def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent:
         sketches = rows["sketch"].take(pa.array(first)).to_pylist()
         piece = rows["piece"].to_numpy()
         order = np.argsort(piece, kind="stable")
-        found = np.zeros(0, np.int64)
+        found: list[np.ndarray] = []
         waiting: list[np.ndarray] = []
+
+        def settle() -> None:
+            """Keep those of the waiting pairs that may be similar."""
+            pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]))
+            found.append(pairs[may_be_similar(pairs >> 32, pairs & 0xFFFFFFFF, sizes, sketches, percent)])
+            waiting.clear()
+
         for part in np.split(which[order], np.flatnonzero(np.diff(piece[order])) + 1):
             part = np.sort(part)
             a, b = (part[i] for i in np.triu_indices(len(part), 1))
             new = roots[a] != roots[b]
             waiting.append((a[new] << 32) | b[new])
-            if sum(map(len, waiting)) > 1 << 21:
-                found, waiting = np.unique(np.concatenate([found, *waiting])), []
-        found = np.unique(np.concatenate([found, *waiting]))
-        a, b = found >> 32, found & 0xFFFFFFFF
-        kept = may_be_similar(a, b, sizes, sketches, percent)
-        return pa.table({"a": ids[a[kept]], "b": ids[b[kept]]})
+            if sum(map(len, waiting)) > MOST_PAIRS:
+                settle()
+        settle()
+        kept = np.unique(np.concatenate(found))
+        return pa.table({"a": ids[kept >> 32], "b": ids[kept & 0xFFFFFFFF]})
 
     return (work.withColumn("part", F.pmod("piece", F.lit(parts))).groupBy("part").applyInArrow(compare, "a long, b long").distinct())
 
@@ -360,6 +367,7 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     its text.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "near-duplicates")
+    docs = batched(docs)
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from logweave.llm.buffers import append_column, pieces
+from logweave.llm.buffers import append_column, batched, pieces
 from logweave.llm.tokenizer import Vocabulary, WordCache, vocabulary
 
 
@@ -82,4 +82,4 @@ def count_tokens(rows: DataFrame, vocab_text: str, text: str = "text", out: str
                 yield append_column(part, out, pa.array(count_batch(vocab_text, part.column(text).to_pylist()), pa.int64()))
 
     kept = [f for f in rows.schema.fields if f.name != out]
-    return rows.mapInArrow(run, T.StructType([*kept, T.StructField(out, T.LongType())]))
+    return batched(rows).mapInArrow(run, T.StructType([*kept, T.StructField(out, T.LongType())]))

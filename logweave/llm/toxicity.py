@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.llm.buffers import append_column, pieces, text_buffer
+from logweave.llm.buffers import append_column, batched, pieces, text_buffer
 
 # Letters by lower-case byte value; 0 parts terms. All bytes of non-ASCII characters count as letters.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -182,7 +182,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Factoriz
                                                  names=["doc_id", "label", "terms"])
 
     # The sample is small by its limit, so it can go to every task.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+    rows = (batched(docs).select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
             .mapInArrow(run, T.StructType([docs.schema["doc_id"], T.StructField("label", T.IntegerType()),
                                            T.StructField("terms", T.BinaryType())]))
             .toArrow().sort_by("doc_id"))
@@ -205,4 +205,4 @@ def score_texts(rows: DataFrame, model: FactorizationMachine, text: str = "text"
                 yield append_column(part, out, pa.array(model.score(part.column(text)), pa.float64()))
 
     kept = [f for f in rows.schema.fields if f.name != out]
-    return rows.mapInArrow(run, T.StructType([*kept, T.StructField(out, T.DoubleType())]))
+    return batched(rows).mapInArrow(run, T.StructType([*kept, T.StructField(out, T.DoubleType())]))

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.buffers import pieces
+from logweave.llm.buffers import batched, pieces
 
 LINES_PER_BLOCK = 2000
 END = "\r\n"
@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    return pages.select("page_id", "url", "html", "response").mapInArrow(run, LOCATION)
+    return batched(pages).select("page_id", "url", "html", "response").mapInArrow(run, LOCATION)
 
 
 def write_index(locations: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
