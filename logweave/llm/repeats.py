@@ -17,13 +17,12 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.llm.buffers import append_column, pieces, text_buffer
+from logweave.llm.buffers import append_column, batched, pieces, text_buffer
 from logweave.llm.jaccard import mix
 from logweave.llm.suffixes import Text
 from logweave.session import job_dir
@@ -222,17 +221,18 @@ def _which_repeated(asked: list[dict]) -> list[bytes]:
     return [part.tobytes() for part in np.split(found, np.cumsum([len(o) for o in owner])[:-1])]
 
 
-def remove(docs: DataFrame) -> DataFrame:
+def remove(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with what is left of each text once repeated passages are gone.
 
     A byte goes if it is covered by 50 bytes that also start in a document with a smaller doc_id,
-    judged on the texts as they came. Adds ``kept`` (the bytes left, which may cut a character),
+    judged on the texts as they came. Adds ``kept`` (the bytes left, which may cut a character, or
+    with ``as_text`` a string without the characters that a cut has broken),
     ``n_removed`` and ``removed``, the runs that went as (start, end) byte offsets. A null text
     counts as empty, a null doc_id as larger than all others; rows with equal ids do not affect
     each other. Columns of these names in the input are replaced; all others are kept.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "repeats")
-    docs = docs.drop("kept", "n_removed", "removed", "_copy")
+    docs = batched(docs).drop("kept", "n_removed", "removed", "_copy")
     payload = F.col("text").cast("binary")
     digests = docs.select("doc_id", F.sha1(payload).alias("sum"), F.octet_length(payload).alias("size")).where(F.col("size") >= LENGTH)
     firsts = digests.groupBy("sum", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
@@ -288,19 +288,11 @@ def remove(docs: DataFrame) -> DataFrame:
                     kept.append(b"".join(block.data[a + x:a + y].tobytes() for x, y in edges))
                     spans.append([{"start": int(x), "end": int(y)} for x, y in runs])
                 out = block.rows.drop_columns(["_copy"])
-                out = append_column(out, "kept", pa.array(kept, pa.binary()))
+                left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+                out = append_column(out, "kept", left)
                 out = append_column(out, "n_removed", pa.array([sum(s["end"] - s["start"] for s in x) for x in spans], pa.int64()))
                 yield append_column(out, "removed", pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))))
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
+    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("removed", SPANS)])
     return known.join(spark.read.parquet(f"{folder}/repeated"), "block", "left").mapInArrow(cut, schema)
-
-
-def readable(kept: str) -> Column:
-    """Bytes as text, without the characters that a cut has broken."""
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
-
-    return decode(kept)

@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents without passages that an earlier one has; those left without any text go."""
-    cut = repeats.remove(docs).withColumn("text", repeats.readable("kept"))
+    cut = repeats.remove(docs, as_text=True).withColumn("text", F.col("kept"))
     return cut.where((F.length("text") > 0) | (F.col("n_removed") == 0)).select(*docs.columns)
 
 

@@ -110,6 +110,8 @@ def test_repeated_passages_are_removed(docs, empty, texts):
         assert found[i].n_removed == sum(gone) == sum(s.end - s.start for s in found[i].removed)
         assert found[i].text == t and found[i].shard == "a"
     assert sum(r.n_removed for r in found.values()) > 1000
+    readable = {r.doc_id: r.kept for r in repeats.remove(docs, as_text=True).collect()}
+    assert readable == {i: bytes(r.kept).decode("utf-8", "ignore") for i, r in found.items()}
     assert repeats.remove(empty).count() == 0
 
 
