@@ -41,7 +41,7 @@ class Shard:
         base = int(least.sum())
         head = query @ postings[:, :FIRST] - base
         bar = np.partition(head, -k)[-k] if len(head) >= k else 0
-        essential = int(np.searchsorted(-after, -bar, side="right"))
+        essential = min(int(np.searchsorted(-after, -bar, side="right")), len(order))  # all, if the bar is 0
         terms = order[:essential]
         score = query[terms] @ postings[terms] - int(least[terms].sum())
         left = np.flatnonzero(score + after[essential] >= bar)

@@ -171,6 +171,20 @@ def test_vector_searches_match_brute_force(spark):
     assert hits >= 0.9 * 5 * 8
 
 
+def test_highest_products_of_zero_queries_and_small_tables(spark):
+    rng = np.random.default_rng(5)
+    for n in (5, 300):
+        x = rng.normal(size=(n, 6)).astype(np.float32)
+        x[3] = 0
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+        found = topk.top_scores(table, table.where("vec_id < 5"), k=10, rows_per_shard=150).collect()
+        whole = np.floor(x.astype(float) * 1024).astype(int)
+        for q in range(5):
+            score = whole @ whole[q]
+            want = [(int(score[i]), i) for i in np.lexsort((np.arange(n), -score)) if i != q][:10]
+            assert [(r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == want
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a.org/x", "same"), (2, "http://b.a.org/", "same"), (3, None, None), (4, "http://a.org/x", "é" * 5000),
              (5, "no url", ""), (6, "http://a.org:bad/", "other"), (7, "http://a.org/x", "same")]
