@@ -37,6 +37,7 @@ ENTRIES_PER_BUCKET = 2_000_000
 BLOCK = 1000  # members of a meeting that are compared with as many others in one go
 MEMBERS_PER_PART = 20_000
 MOST_PAIRS = 1 << 21  # pairs that a task holds before it rules out those that cannot be similar
+LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 SAMPLE, COMMON = 10_000, 3  # documents looked at for common shingles, and how many of them have one
 
 
@@ -288,10 +289,12 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
 
 
-def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs who met, are in different groups and may still be similar.
+def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent: int, folder: str,
+           members: int = MEMBERS_PER_PART) -> DataFrame:
+    """Pairs who met among others, are in different groups and may still be similar.
 
-    Large meetings are cut into blocks, and each pair of blocks is a piece of work of its own.
+    Documents that ``roots`` does not have are groups of their own. A task compares about ``members``
+    members of meetings. Large meetings are cut into blocks, and each pair of blocks is a piece of work of its own.
     """
     member = (meetings.where(F.size("docs") > 2)
               .select(F.xxhash64("docs").alias("meeting"), F.size("docs").alias("size"), F.explode("docs").alias("id"))
@@ -307,7 +310,7 @@ def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent:
     path = f"{folder}/apart"
     work.write.parquet(path)
     work = meetings.sparkSession.read.parquet(path)
-    parts = work.count() // MEMBERS_PER_PART + 1
+    parts = work.count() // members + 1
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, first, which = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
@@ -357,6 +360,28 @@ def _links(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> Data
             .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
 
 
+def _keep(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _meet(docs: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Profiles of all documents, the copies (doc_id, first) among them, and the meetings of the others.
+
+    Documents with equal sets are one from here on, that with the smallest id.
+    """
+    profiles = _keep(_profiles(docs), f"{folder}/profiles")
+    linkable = profiles.where(LINKABLE)
+    classes = linkable.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    copies = _keep(linkable.join(classes, ["n_shingles", "digest"]).where("doc_id > first").select("doc_id", "first"), f"{folder}/copies")
+    # Lists of ids grow with the corpus, so they are never sent to all tasks.
+    usable = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+              .join(copies.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti"))
+    rows, shingles = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    buckets = max(8, int(shingles * 0.7) // ENTRIES_PER_BUCKET + 1)
+    return profiles, copies, _keep(_meetings(usable, percent, buckets, _common(usable, rows)), f"{folder}/meetings")
+
+
 def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to: (doc_id, n_shingles, component_id).
 
@@ -366,37 +391,51 @@ def components(docs: DataFrame, percent: int = 80) -> DataFrame:
     and so are rows without a doc_id, whose component is null. Rows that repeat a doc_id must repeat
     its text.
     """
-    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "near-duplicates")
+    folder = job_dir(docs.sparkSession, "near-duplicates")
     docs = batched(docs)
-
-    def keep(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    profiles = keep(_profiles(docs), "profiles")
-    # Documents with equal sets are one from here on, that with the smallest id.
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = linkable.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    copies = keep(linkable.join(classes, ["n_shingles", "digest"]).where("doc_id > first").select("doc_id", "first"), "copies")
-    # Lists of ids grow with the corpus, so they are never sent to all tasks.
-    usable = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-              .join(copies.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti"))
-    rows, shingles = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    buckets = max(8, int(shingles * 0.7) // ENTRIES_PER_BUCKET + 1)
-    meetings = keep(_meetings(usable, percent, buckets, _common(usable, rows)), "meetings")
+    profiles, copies, meetings = _meet(docs, percent, folder)
 
     # First everyone who meets is compared with the first of them; most groups are whole after that.
     stars = (meetings.select(F.col("docs")[0].alias("a"), F.explode("docs").alias("b")).where("a < b").distinct())
-    stars = keep(stars, "stars")
-    sizes = linkable.select("doc_id", "n_shingles", "sketch")
-    links = keep(_links(_possible(stars, sizes, percent), docs, percent, f"{folder}/first"), "links")
-    roots = keep(connected(links), "roots")
+    stars = _keep(stars, f"{folder}/stars")
+    sizes = profiles.where(LINKABLE).select("doc_id", "n_shingles", "sketch")
+    links = _keep(_links(_possible(stars, sizes, percent), docs, percent, f"{folder}/first"), f"{folder}/links")
+    roots = _keep(connected(links), f"{folder}/roots")
 
     # Then those who met without coming into one group are compared with each other.
     others = _apart(meetings, roots, sizes, percent, folder).join(stars, ["a", "b"], "left_anti")
-    roots = keep(connected(links.union(_links(others, docs, percent, f"{folder}/others"))), "all-roots")
+    roots = _keep(connected(links.union(_links(others, docs, percent, f"{folder}/others"))), f"{folder}/all-roots")
 
     found = (copies.join(roots.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("root"))
              .union(roots.select("id", "root"))).distinct()
     return (profiles.join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+
+
+def all_links(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets of shingles, and who shares a set: (a, b) and (doc_id, first).
+
+    Documents are linked by the rule of ``components``. Of those with equal sets, only the one with
+    the smallest id is in ``a`` < ``b``; the second table has the ``first`` id of each document with
+    an id. Links grow with the square of a group's different texts.
+    """
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "near-duplicate-links")
+    docs = batched(docs)
+    profiles, copies, meetings = _meet(docs, percent, folder)
+    sizes = profiles.where(LINKABLE).select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    couples = meetings.where(F.size("docs") == 2).select(F.col("docs")[0].alias("a"), F.col("docs")[1].alias("b")).where("a < b")
+    no_roots = spark.createDataFrame([], "id long, root long")
+    # Pairs within groups count as well, so a task gets fewer members to hold no more pairs.
+    met = _possible(couples, sizes, percent).union(_apart(meetings, no_roots, sizes, percent, folder, MEMBERS_PER_PART // 10))
+    links = _keep(_links(met.distinct(), docs, percent, f"{folder}/all").distinct(), f"{folder}/links")
+    ids = profiles.where("doc_id IS NOT NULL").select("doc_id").distinct()
+    return links, ids.join(copies.distinct(), "doc_id", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
+
+
+def count_links(links: DataFrame, firsts: DataFrame) -> DataFrame:
+    """How many others each document is linked with, equal ones included: (doc_id, n_links), from what ``all_links`` gives."""
+    sharing = firsts.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
+    others = (links.union(links.select("b", "a")).join(sharing.withColumnRenamed("first", "b"), "b")
+              .groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others")))
+    return (firsts.join(sharing.join(others, "first", "left"), "first")
+            .select("doc_id", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))

@@ -134,11 +134,12 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
-    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+    sets, root, linked = [shingles(t) for t in texts], list(range(len(texts))), set()
     for a in range(len(sets)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if sets[a] and sets[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                linked.add((b, a))
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
     found = {r.doc_id: r for r in jaccard.components(docs).collect()}
@@ -146,6 +147,11 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert len(set(root)) < len(texts) - 10
     assert jaccard.components(empty).count() == 0
+    links, firsts = jaccard.all_links(docs)
+    first = [sets.index(s) if s else i for i, s in enumerate(sets)]
+    assert sorted(map(tuple, links.collect())) == sorted((a, b) for a, b in linked if (first[a], first[b]) == (a, b))
+    assert {r.doc_id: r.n_links for r in jaccard.count_links(links, firsts).collect()} == {i: sum(i in pair for pair in linked) for i in range(len(texts))}
+    assert jaccard.count_links(*jaccard.all_links(empty)).count() == 0
 
 
 def test_vector_searches_match_brute_force(spark):
