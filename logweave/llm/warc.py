@@ -255,8 +255,9 @@ def look_up(captures: DataFrame, directory: DataFrame, folder: str) -> DataFrame
 def read_records(locations: DataFrame, folder: str) -> DataFrame:
     """The records at ``locations``, read by their byte ranges in the order in which they lie.
 
-    ``payload`` is the record's own, so it is empty for a revisit; ``payload_bytes`` and
-    ``payload_digest`` are those of the full payload, and ``refers_to`` is the page that has it.
+    ``payload`` is the record's own, so it is empty for a revisit; ``refers_to`` is the page that has
+    it. ``payload_bytes`` and ``payload_digest`` are computed from the payload that a response holds;
+    for a revisit they are what its headers say of the full payload.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -270,8 +271,12 @@ def read_records(locations: DataFrame, folder: str) -> DataFrame:
                     name, source = place["file"], store.open_input_file(f"{path}/{place['file']}")
                 headers, payload = parse(source.read_at(place["length"], place["offset"]))
                 page, other = headers["X-Page-Id"], headers.get("X-Refers-To-Page")
-                rows.append((int(page) if page else None, headers["WARC-Target-URI"], headers["WARC-Type"], int(headers["X-Payload-Length"]),
-                             headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(other) if other else None, payload))
+                if headers["WARC-Type"] == "revisit":
+                    size, sha1 = int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                else:
+                    size, sha1 = len(payload), digest(payload)
+                rows.append((int(page) if page else None, headers["WARC-Target-URI"], headers["WARC-Type"], size, sha1,
+                             int(other) if other else None, payload))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types.values())], names=list(types))
         if source:
             source.close()

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, odd ones included, against plain versions of the same rules."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -210,6 +211,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.look_up(missing, directory, folder).count() == 0
 
 
+def test_payloads_are_reported_as_read(spark, tmp_path):
+    """A made-up record whose payload and stated length were changed on purpose after writing."""
+    data = gzip.decompress(warc.record("http://a.org/", 1, b"right text", None, "2026-03-02T00:00:00Z"))
+    data = gzip.compress(data.replace(b"right text", b"wrong text").replace(b"X-Payload-Length: 10", b"X-Payload-Length: 99"))
+    (tmp_path / "pages.warc.gz").write_bytes(data)
+    place = spark.createDataFrame([("a", "pages.warc.gz", 0, len(data))], warc.LOCATION)
+    found = warc.read_records(place, str(tmp_path)).first()
+    assert (found.payload_bytes, found.payload_digest) == (10, warc.digest(b"wrong text"))
+
+
 def test_toxicity_learns_pairs_of_terms():
     """Made-up rows that are toxic only if two terms come together."""
     rng = np.random.default_rng(0)
