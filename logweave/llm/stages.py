@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import bpe, jaccard, jobs, mixing, repeats, toxicity
+from logweave.session import job_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -20,9 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    others = jaccard.components(docs).where(F.col("doc_id") > F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows that repeat an id and its text count as one document. Texts without words are in no
+    group, so those without an id all stay.
+    """
+    # Rows are told apart by numbers of their own, as ids may be null or repeated. Written out, the numbers hold.
+    path = job_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = jaccard.components(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    ids = rows.select("_row", "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("_sum"))
+    alone = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (groups.join(ids, "_row")
+            .groupBy(F.when(~alone, F.col("component_id")), F.when(alone, F.col("doc_id")), F.when(alone, F.col("_sum")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

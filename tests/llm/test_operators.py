@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, jaccard, mixing, neighbours, repeats, sharding, token_counts, topk, toxicity, warc
+from logweave.llm import bpe, jaccard, mixing, neighbours, repeats, sharding, stages, token_counts, topk, toxicity, warc
 from logweave.llm.suffixes import Text
 from logweave.llm.tokenizer import read_vocabulary
 
@@ -155,6 +155,18 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts):
     assert jaccard.count_links(*jaccard.all_links(empty)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows; some repeat an id and its text, some have no id."""
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(4, text), (4, text), (2, text + " more"), (None, text), (7, "other words"), (7, "other words"), (None, "no id"), (None, "No id"),
+            (8, " "), (8, " "), (9, None), (9, None), (9, " "), (None, None), (None, None)]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string").repartition(3)
+    kept = stages.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, (r.text or "none").lower()) for r in kept.collect()), key=str)
+    assert found == sorted([(2, text + " more"), (7, "other words"), (None, "no id"), (8, " "), (9, "none"), (9, " "), (None, "none"), (None, "none")], key=str)
+
+
 def test_vector_searches_match_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(400, 12)).astype(np.float32)
