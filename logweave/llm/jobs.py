@@ -7,11 +7,13 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, jaccard, mixing, neighbours, repeats, sharding, token_counts, topk, toxicity, warc
+from logweave.llm import (bpe, codes, jaccard, languages, manifest, mixing, neighbours, repeats, sharding, token_counts,
+                          topk, toxicity, warc)
 from logweave.llm.tokenizer import read_vocabulary
 from logweave.session import job_dir
 from logweave.sources.tables import read_table
@@ -115,3 +117,39 @@ def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
     return repeats.remove(docs).select(
         "doc_id", F.octet_length(_text()).cast("long").alias("n_bytes"), "n_removed",
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding as 16 codebook entries, with its squared error and that of all with its label."""
+    rows, books = codes.compress(read_table(spark, base, EMBEDDINGS).select("vec_id", "embedding", "label"), "vec_id")
+    errors = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def prove_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's place in a Merkle manifest of all, and whether its text still matches the root.
+
+    To show that changes are noticed, the text of every fifth document, by checksum of its id, is
+    lower-cased before it is verified.
+    """
+    docs = read_table(spark, base, DOCUMENTS)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    alter = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    leaves = docs.select("doc_id", "source", manifest.leaf([*fields, F.col("text")]).alias("hash"),
+                         F.when(alter, manifest.leaf([*fields, changed])).alias("altered"))
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["left"], s["right"])), "")
+    return (manifest.build(leaves, "source", ["doc_id"])
+            .select("doc_id", F.col("hash").alias("leaf"), "subroot", "root", manifest.digest(siblings).alias("proof_sha256"),
+                    manifest.fold(F.coalesce("altered", "hash"), F.col("steps")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, by a model that has not seen those held out."""
+    docs = read_table(spark, base, DOCUMENTS).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return languages.identify(docs.drop("lang"), languages.train(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
