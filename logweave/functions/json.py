@@ -8,12 +8,17 @@ where a string is expected) reads as null instead of being coerced.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Type names that schema_of_variant reports for JSON integers.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+# Follows each text that is parsed; new in every process, so no record can hold it.
+_END_MARK = secrets.token_hex(16)
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -28,13 +33,19 @@ def parse_object(text_col) -> Column:
     """A variant holding the parsed JSON object, or null for anything else.
 
     The parser stops after the first value it finds. So the text is parsed as the first of two
-    items of an array: anything that follows the object then breaks the array or adds items.
+    items of an array, the second being a mark that no text can know: anything that follows the
+    object then breaks the array, adds items or hides the mark.
     Of repeated keys the last one counts, where the session allows them (``allow_repeated_keys``).
     """
     text = _c(text_col)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
-    alone = F.try_variant_get(pair, "$[1]", "boolean") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def first_item(p: Column) -> Column:
+        whole = (F.try_variant_get(p, "$[1]", "string") == _END_MARK) & F.try_variant_get(p, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(p, "$[0]", "variant"))
+
+    # As the item of an array, the parsed pair is named once, so it is parsed once.
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.transform(F.array(pair), first_item)[0])
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:

@@ -24,6 +24,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run and no longer needs."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 class BatchTable:
     """A table written one folder per batch id (overwrite), read as the union of its batches."""
 

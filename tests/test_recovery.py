@@ -62,41 +62,53 @@ def test_word_counts_survive_restart_and_batch_size(spark, sf_dir):
         assert _rows(textjobs.final_snapshot(snaps)) == top
 
 
-def test_upsert_crash_after_sink_write_then_restart(spark, sf_dir):
-    folder = _split_log(spark, sf_dir, "sensor.readings", 5)
-    schema = spark.read.parquet(folder).schema
+class StoppingCommits(CommitLog):
+    """Commits that stop the stream once ``left`` of them are made, as a crash before a commit would."""
+
+    def __init__(self, spark, path, left):
+        super().__init__(spark, path)
+        self.left = left
+
+    def append(self, rows):
+        if self.left == 0:
+            raise RuntimeError("stopped before a commit")
+        self.left -= 1
+        super().append(rows)
+
+
+def test_bounded_upsert_survives_a_stop_between_parts(spark, sf_dir):
+    """One batch holds the whole topic; it is applied 1,000 records at a time."""
+    log = read_table(spark, sf_dir, "log_records").where(F.col("topic") == "sensor.readings")
+    folder = tempfile.mkdtemp(prefix="log-one-")
+    log.coalesce(1).write.mode("append").parquet(folder)
 
-    def run(state, fail_after=None):
+    def run(state, left=-1, limit=1000):
         sink = LatestSink(spark, f"{state}/sink", "sink_key", ["reading", "unit", "sequence"])
-        stream = read_log_stream(spark, folder, schema=schema, max_files_per_trigger=1)
-        q = upjobs.start_upsert(stream, "sensor.readings", upjobs.sensor_records, sink,
-                                BatchTable(spark, f"{state}/dlq"), CommitLog(spark, f"{state}/commits"),
-                                BatchTable(spark, f"{state}/stats"), "g", f"{state}/ck",
-                                fail_after_batch=fail_after)
-        return sink, q
-
-    clean_state = tempfile.mkdtemp(prefix="clean-")
-    clean, _ = run(clean_state)
-    crash_state = tempfile.mkdtemp(prefix="crash-")
+        commits = StoppingCommits(spark, f"{state}/commits", left)
+        upjobs.start_upsert(read_log_stream(spark, folder, schema=log.schema), "sensor.readings", upjobs.sensor_records, sink,
+                            BatchTable(spark, f"{state}/dlq"), commits, BatchTable(spark, f"{state}/stats"), "g", f"{state}/ck",
+                            max_records=limit)
+        return sink, commits
+
+    clean_state, crash_state = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="crash-")
+    clean, commits = run(clean_state)
+    distinct = log.select("partition", "offset").distinct().count()
+    sizes = [r.records for r in BatchTable(spark, f"{clean_state}/stats").read().collect()]
+    assert len(sizes) >= 3 and max(sizes) <= 1000 and sum(sizes) == distinct
+    ends = {r.partition: r.end for r in log.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+    assert {r.partition: r.committed for r in commits.current("g").collect()} == ends
     with pytest.raises(Exception):
-        run(crash_state, fail_after=2)
-    commits = CommitLog(spark, f"{crash_state}/commits").history()
-    assert commits is not None
+        run(crash_state, left=1)
+    assert CommitLog(spark, f"{crash_state}/commits").history().count() > 0
     upjobs.COMPACT_EVERY = 2  # the resumed run compacts, so its reads go through a snapshot
     try:
-        resumed, _ = run(crash_state)
+        resumed, _ = run(crash_state, limit=400)  # the parts planned before the stop still hold
     finally:
         upjobs.COMPACT_EVERY = 50
     assert resumed._snapshots().exists()
     assert _rows(resumed.current()) == _rows(clean.current())
-    # The batch that crashed was rewritten, not applied twice: one commit set per batch.
-    stats = BatchTable(spark, f"{crash_state}/stats").read()
-    assert stats.select("batch").distinct().count() == stats.count()
     report = upjobs.processed_report(resumed, BatchTable(spark, f"{crash_state}/stats")).collect()[0]
-    distinct = read_table(spark, sf_dir, "log_records").where(F.col("topic") == "sensor.readings") \
-        .select("partition", "offset").distinct().count()
-    assert report.processed == distinct
-    assert report.sink_keys == resumed.current().count()
+    assert (report.processed, report.sink_keys) == (distinct, resumed.current().count())
 
 
 def test_incremental_sync_second_run_publishes_nothing(spark, sf_dir):

@@ -266,6 +266,7 @@ def test_incremental_sync_on_an_interval(spark, sf_dir):
     ('{"event_id": "a"}', True), (' {"event_id": "a"}\n', True), ('{"event_id": "b", "event_id": "a"}', True),
     ('{"event_id": "a"} x', False), ('{"event_id": "a"}{"b": 2}', False), ('{"event_id": "a"}}', False),
     ('{"event_id": "a"}, {"b": 2}', False), ('{"event_id": "a"}, true', False), ('{"event_id": "a"}]', False),
+    ('{"event_id": "a"},true] junk', False),
     ('["event_id"]', False), ("", False)])
 def test_only_whole_json_objects_are_read(spark, text, kept):
     from logweave.functions import json as js
