@@ -51,14 +51,15 @@ def _lag_columns(committed: Column, end: Column) -> tuple[Column, Column]:
     return lag, status
 
 
-def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
+def consumer_lag(log: DataFrame, commits: DataFrame, saved_bounds: DataFrame | None = None) -> DataFrame:
     """Per group, topic and partition: committed offset, end offset, lag and status.
 
     Rows are every (group, topic) that has commits, times every partition of the topic in
-    the log. Without a commit (or with a negative one) the lag is the whole end offset.
+    the log. Without a commit (or with a negative one) the lag is the whole end offset. Bounds
+    saved earlier keep partitions whose records have all gone.
     """
     pairs = commits.select("group_id", "topic").distinct()
-    ends = partition_bounds_of(log.join(F.broadcast(pairs.select("topic").distinct()), "topic", "left_semi"))
+    ends = partition_bounds_of(log.join(F.broadcast(pairs.select("topic").distinct()), "topic", "left_semi"), saved_bounds)
     cur = current_commits(commits)
     rows = (pairs.join(ends.select("topic", "partition", "end_offset"), "topic")
             .join(cur, ["group_id", "topic", "partition"], "left"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import offsets as ops
+from logweave.operators import positions
 from logweave.plans import job
 from logweave.session import job_dir
 from logweave.sources import log as logs
@@ -119,7 +120,7 @@ ORDER BY "partition", "offset" LIMIT 500
 @job
 def log_resume(spark: SparkSession, base: str) -> DataFrame:
     """Where each group resumes, partition by partition, and how much it has left."""
-    return logs.log_resume(_log(spark, base), _commits(spark, base))
+    return positions.log_resume(_log(spark, base), _commits(spark, base))
 
 
 _CURRENT_COMMITS_SQL = """

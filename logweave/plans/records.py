@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.fields import field_inventory
 from logweave.operators import records as ops
 from logweave.operators import routing
 from logweave.operators import words
@@ -323,3 +324,9 @@ def dispatch_outputs(spark: SparkSession, base: str) -> DataFrame:
     outputs = enriched.unionByName(snaps).select("topic", "partition", "offset",
                                                  F.encode("json", "UTF-8").alias("value"))
     return ops.dispatch_outputs(outputs, ENRICHED_TOPIC, TOP_WORDS_TOPIC)
+
+
+@job
+def topic_field_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON fields that the records of each topic really hold, with their types and shares."""
+    return field_inventory(read_table(spark, base, LOG))

@@ -20,6 +20,7 @@ from logweave.sources.log import read_log_stream
 from logweave.sources.tables import (CUSTOMERS, DOC_INDEX, GROUP_COMMITS, LOG, ORDERS, TOPIC_SETTINGS,
                                      read_table, table_path)
 from logweave.streaming import lag as lagjobs
+from logweave.streaming import orders
 from logweave.streaming import text as textjobs
 from logweave.streaming import upsert as upjobs
 from logweave.streaming.state import BatchTable, CommitLog, LatestSink
@@ -110,16 +111,24 @@ def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def stream_lag_watch(spark: SparkSession, base: str) -> DataFrame:
-    """Consumer lag refreshed from a stream of end offsets; the final refresh."""
+    """Consumer lag refreshed from a stream of end offsets; the final refresh, once the log is read."""
     d = job_dir(spark, "stream_lag_watch")
     refreshes = BatchTable(spark, f"{d}/lag")
-    lagjobs.start_lag_watch(_stream(spark, base), read_table(spark, base, GROUP_COMMITS),
-                            read_table(spark, base, TOPIC_SETTINGS), read_table(spark, base, DOC_INDEX),
+    lagjobs.start_lag_watch(_stream(spark, base), lambda: tuple(read_table(spark, base, t) for t in (GROUP_COMMITS, TOPIC_SETTINGS, DOC_INDEX)),
                             BatchTable(spark, f"{d}/ends"), refreshes, BatchTable(spark, f"{d}/counts"),
-                            f"{d}/checkpoint")
+                            f"{d}/checkpoint", trigger={"availableNow": True})
     return lagjobs.latest_refresh(refreshes)
 
 
+@job
+def stream_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's latest status and the time it reached each stage, kept by a stream of its events."""
+    d = job_dir(spark, "stream_order_status")
+    table = orders.order_table(spark, f"{d}/orders")
+    orders.start_order_status(_stream(spark, base), "shop.order-events", table, f"{d}/dead_letters", f"{d}/checkpoint")
+    return orders.current_orders(table)
+
+
 def _sources(spark, base):
     return {"customers": read_table(spark, base, CUSTOMERS), "orders": read_table(spark, base, ORDERS)}
 
@@ -179,6 +188,19 @@ SELECT sink_key, "partition", "offset", {_q.d('js', '$.reading')} AS reading, {_
 FROM ranked WHERE _lo = 1
 """
 
+STREAM_ORDER_STATUS_SQL = f"""
+WITH {_q.records('shop.order-events')},
+t AS (SELECT *, {_q.s('js', '$.event_id')} AS event_id, {_q.s('js', '$.occurred_at')} AS at_text, {_q.s('js', '$.data.order_id')} AS order_id,
+             {_q.s('js', '$.data.customer_id')} AS customer_id, {_q.s('js', '$.data.status')} AS status FROM r),
+e AS (SELECT *, TRY_CAST(at_text AS TIMESTAMPTZ) AS occurred_at FROM t
+      WHERE event_id IS NOT NULL AND order_id IS NOT NULL AND status IS NOT NULL AND regexp_matches(at_text, '^[0-9-]{{10}}[Tt][0-9:]{{5}}')),
+n AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY occurred_at DESC, encode(event_id) DESC, "partition" DESC, "offset" DESC) AS n
+      FROM e WHERE occurred_at IS NOT NULL)
+SELECT order_id, max(customer_id) FILTER (WHERE n = 1) AS customer_id, max(status) FILTER (WHERE n = 1) AS status,
+       count(DISTINCT event_id) AS events, {', '.join(f"min(occurred_at) FILTER (WHERE status = '{x}') AS {x}_at" for x in orders.STAGES)}
+FROM n GROUP BY 1
+"""
+
 # Every column but data_json, which is compared parsed.
 RELIABLE_ORDER_DELIVERY_SQL = f"""
 WITH {_q.records('shop.order-events')},

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators import sales
 from logweave.operators import sync as ops
 from logweave.plans import job
 from logweave.plans import sqlparts as q
 from logweave.session import job_dir
+from logweave.sources.database import read_source
 from logweave.sources.log import distinct_records
 from logweave.sources.tables import CUSTOMERS, DOC_INDEX, LOG, ORDERS, TOPIC_SETTINGS, read_table
 
@@ -291,3 +293,23 @@ SELECT TRY_CAST(trim({q.text('key')}) AS BIGINT) AS id, {q.i('js', '$.data.custo
        {q.s('js', '$.data.status')} AS status
 FROM ranked WHERE _lo = 1 AND op <> 'delete' AND TRY_CAST(trim({q.text('key')}) AS BIGINT) IS NOT NULL
 """
+
+
+@job
+def daily_sales_export(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and their amount per day, customer country and status, exported with one folder per day.
+
+    The source tables come from the database that the session configures, if any.
+    """
+    folder = f"{job_dir(spark, 'daily_sales_export')}/sales"
+    result = sales.daily_sales(read_source(spark, base, ORDERS), read_source(spark, base, CUSTOMERS))
+    sales.export_by_day(result, folder)
+    return spark.read.schema(result.schema).parquet(folder).select("day", "country", "status", "orders", "amount")
+
+
+DAILY_SALES_EXPORT_SQL = r"""
+SELECT CAST(o.created_at AS DATE) AS day, lower(regexp_replace(c.country, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS country,
+       coalesce(o.status, 'pending') AS status, count(*) AS orders, CAST(sum(o.amount) AS DECIMAL(20, 2)) AS amount
+FROM shop_orders o LEFT JOIN shop_customers c ON c.id = o.customer_id
+GROUP BY 1, 2, 3
+"""

@@ -13,8 +13,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.ordering import current_commits
-
 RECORD_ID = ("topic", "partition", "offset")
 PAYLOAD = ("key", "value", "timestamp")
 
@@ -100,13 +98,20 @@ def log_assign(log: DataFrame, topic: str, partitions) -> DataFrame:
     return distinct_records(sel, PAYLOAD).select("partition", "offset", "key", "value", "timestamp")
 
 
-def partition_bounds_of(log: DataFrame) -> DataFrame:
+def partition_bounds_of(log: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Per (topic, partition): begin_offset (smallest present) and end_offset (largest + 1).
 
-    Duplicates do not change a minimum or maximum, so no dedupe is needed.
+    Duplicates do not change a minimum or maximum, so no dedupe is needed. Bounds ``saved`` earlier
+    keep the end offset of partitions whose records have all gone; those begin where they end.
     """
-    return (log.groupBy("topic", "partition")
-            .agg(F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")))
+    found = (log.groupBy("topic", "partition")
+             .agg(F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")))
+    if saved is None:
+        return found
+    ends = saved.select("topic", "partition", F.lit(None).cast("bigint").alias("begin_offset"), "end_offset")
+    return (found.unionByName(ends).groupBy("topic", "partition")
+            .agg(F.min("begin_offset").alias("begin_offset"), F.max("end_offset").alias("end_offset"))
+            .withColumn("begin_offset", F.coalesce("begin_offset", "end_offset")))
 
 
 def log_seek(log: DataFrame, topic: str, from_offset: int, end_offsets: DataFrame | None = None) -> DataFrame:
@@ -153,28 +158,23 @@ def smallest_partitions(log: DataFrame, topic: str, n: int) -> DataFrame:
             .orderBy("partition").limit(n))
 
 
-def log_resume(log: DataFrame, commits: DataFrame, reset: str = "earliest") -> DataFrame:
-    """Per group and partition: where the group resumes and how many records it has yet to read.
+def write_log(records: DataFrame, path: str | None = None, *, kafka_options: dict | None = None) -> None:
+    """Append records (topic, key, value, and optionally partition and headers) to a table at ``path``,
+    or publish them to a broker.
 
-    The current commit is the latest by commit time. Without a commit (or with a negative
-    one) the group starts at the earliest retained offset, or at the end for ``latest``.
-    A commit below the earliest retained offset is raised to it.
+    ``kafka_options`` must name ``kafka.bootstrap.servers``; unless they say otherwise, a write counts
+    once all replicas in sync have it, and the producer drops its own repeats. A Spark task that is
+    retried may still publish records again.
     """
-    pairs = commits.select("group_id", "topic").distinct()
-    topics = pairs.select("topic").distinct()
-    scoped = log.join(F.broadcast(topics), "topic", "left_semi")
-    bounds = partition_bounds_of(scoped)
-    cur = current_commits(commits)
-    fallback = F.col("begin_offset") if reset == "earliest" else F.col("end_offset")
-    plan = (pairs.join(bounds, "topic")
-            .join(cur, ["group_id", "topic", "partition"], "left")
-            .withColumn("start_offset",
-                        F.when(F.col("committed") >= 0, F.greatest("committed", "begin_offset"))
-                        .otherwise(fallback)))
-    recs = distinct_records(scoped).select("topic", "partition", "offset")
-    counted = (recs.join(plan.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
-               .where(F.col("offset") >= F.col("start_offset"))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    return (plan.join(counted, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "start_offset",
-                    F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")))
+    if kafka_options:
+        wanted = [c for c in ("topic", "partition", "key", "value", "headers") if c in records.columns]
+        options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "includeHeaders": "true", **kafka_options}
+        records.select(*wanted).write.format("kafka").options(**options).save()
+    else:
+        records.write.mode("append").parquet(path)
+
+
+def broker_options(spark: SparkSession) -> dict:
+    """The session's settings under ``spark.logweave.kafka.``, such as bootstrap.servers; empty without a broker."""
+    prefix = "spark.logweave."
+    return {k[len(prefix):]: v for k, v in spark.sparkContext.getConf().getAll() if k.startswith(prefix + "kafka.")}

@@ -7,7 +7,9 @@ and writes a lag refresh, beside message and document counts of the routed topic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import offsets
@@ -26,19 +28,36 @@ def lag_from_ends(ends: DataFrame, commits: DataFrame) -> DataFrame:
                        lag.cast("bigint").alias("lag"), status.alias("status"))
 
 
-def start_lag_watch(stream: DataFrame, commits: DataFrame, settings: DataFrame, index: DataFrame,
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A stream of rows without a topic, one a second, so that a refresh comes even when the log is quiet."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
+
+
+def start_lag_watch(stream: DataFrame, open_tables: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
                     ends: BatchTable, refreshes: BatchTable, counts: BatchTable, checkpoint: str,
                     trigger: dict | None = None):
-    """Refresh lag (and routed topic / index counts) every trigger, e.g. ``{"processingTime": "3 seconds"}``."""
+    """Refresh lag (and routed topic / index counts) every 3 seconds, or by another ``trigger``.
+
+    ``open_tables`` gives the commits, topic settings and document index. It is called for every
+    refresh, so new commits and documents show even if the log has not grown. With an ``availableNow``
+    trigger the watch reads what the log holds, refreshes and stops.
+    """
+    trigger = trigger or {"processingTime": "3 seconds"}
+    records = stream.select("topic", "partition", "offset")
+    if not trigger.get("availableNow"):
+        records = records.unionByName(_ticks(ends.spark))
+
     def write(updates: DataFrame, batch_id: int) -> None:
         # Each batch keeps the full set of end offsets, merged with the previous batch's, so
         # a refresh reads one small folder however long the watch has run.
         prev = _last_batch_rows(ends, batch_id)
-        merged = updates.select("topic", "partition", "end_offset")
+        merged = updates.where(F.col("topic").isNotNull()).select("topic", "partition", "end_offset")
         if prev is not None:
             merged = merged.unionByName(prev.select("topic", "partition", "end_offset"))
         ends.write(merged.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset")), batch_id)
         current = ends.read_batch(batch_id)
+        commits, settings, index = open_tables()
         refreshes.write(lag_from_ends(current, commits), batch_id)
         routes = settings.where(F.col("index_name").isNotNull()).select("topic", "index_name")
         msgs = current.groupBy("topic").agg(F.sum("end_offset").cast("bigint").alias("messages"))
@@ -48,9 +67,9 @@ def start_lag_watch(stream: DataFrame, commits: DataFrame, settings: DataFrame,
                              "index_name", F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents")),
                      batch_id)
 
-    agg = stream.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    agg = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(w, trigger or {"availableNow": True})
+    return _run(w, trigger)
 
 
 def latest_refresh(table: BatchTable) -> DataFrame:

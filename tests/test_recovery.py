@@ -205,8 +205,38 @@ def test_lag_watch_over_several_batches_equals_batch_lag(spark, sf_dir):
     refreshes = BatchTable(spark, f"{state}/lag")
     commits = read_table(spark, sf_dir, "group_commits")
     stream = read_log_stream(spark, folder, schema=spark.read.parquet(folder).schema, max_files_per_trigger=1)
-    lagjobs.start_lag_watch(stream, commits, read_table(spark, sf_dir, "topic_settings"),
-                            read_table(spark, sf_dir, "doc_index"), BatchTable(spark, f"{state}/ends"), refreshes,
-                            BatchTable(spark, f"{state}/counts"), f"{state}/ck")
+    lagjobs.start_lag_watch(stream, lambda: [read_table(spark, sf_dir, t) for t in ("group_commits", "topic_settings", "doc_index")],
+                            BatchTable(spark, f"{state}/ends"), refreshes, BatchTable(spark, f"{state}/counts"), f"{state}/ck",
+                            trigger={"availableNow": True})
     assert refreshes.read().select("batch").distinct().count() >= 2
     assert _rows(lagjobs.latest_refresh(refreshes)) == _rows(offsets.consumer_lag(log, commits))
+
+
+def test_lag_watch_shows_new_commits_while_the_log_is_quiet(spark, sf_dir):
+    from logweave.streaming import lag as lagjobs
+    folder, state = tempfile.mkdtemp(prefix="log-quiet-"), tempfile.mkdtemp(prefix="lag-")
+    log = read_table(spark, sf_dir, "log_records").where("topic = 'probe.events'")
+    log.coalesce(1).write.mode("append").parquet(folder)
+    schema = read_table(spark, sf_dir, "group_commits").schema
+    commit = "SELECT 'g' AS group_id, 'probe.events' AS topic, partition, {} AS committed, '' AS metadata, now() AS committed_at FROM {{log}}"
+    spark.sql(commit.format("0L"), log=log.select("partition").distinct()).write.parquet(f"{state}/commits")
+    refreshes = BatchTable(spark, f"{state}/lag")
+    q = lagjobs.start_lag_watch(read_log_stream(spark, folder, schema=log.schema),
+                                lambda: (spark.read.schema(schema).parquet(f"{state}/commits"), read_table(spark, sf_dir, "topic_settings"),
+                                         read_table(spark, sf_dir, "doc_index")),
+                                BatchTable(spark, f"{state}/ends"), refreshes, BatchTable(spark, f"{state}/counts"), f"{state}/ck",
+                                trigger={"processingTime": "1 second"})
+
+    def lag_after(batches):
+        while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < batches):
+            q.awaitTermination(0.5)
+        return lagjobs.latest_refresh(refreshes).agg(F.sum("lag")).first()[0], q.lastProgress["batchId"]
+
+    try:
+        before, batch = lag_after(1)
+        ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+        assert before == ends.agg(F.sum("end")).first()[0] > 0
+        spark.sql(commit.format("end"), log=ends).write.mode("append").parquet(f"{state}/commits")
+        assert lag_after(batch + 3)[0] == 0
+    finally:
+        q.stop()
