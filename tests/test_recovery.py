@@ -240,3 +240,19 @@ def test_lag_watch_shows_new_commits_while_the_log_is_quiet(spark, sf_dir):
         assert lag_after(batch + 3)[0] == 0
     finally:
         q.stop()
+
+
+def test_order_status_is_the_same_for_any_arrival_order_and_after_a_restart(spark, sf_dir):
+    from logweave.streaming import orders
+    log = read_table(spark, sf_dir, "log_records").where("topic = 'shop.order-events' AND partition < 2")
+    results = []
+    for salt in (1, 2):
+        folder, state = tempfile.mkdtemp(prefix="log-mixed-"), tempfile.mkdtemp(prefix="orders-")
+        table = orders.order_table(spark, f"{state}/orders")
+        for part in range(3):  # the stream stops after each part and resumes from its checkpoint
+            log.where(F.pmod(F.xxhash64("offset", F.lit(salt)), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+            stream = read_log_stream(spark, folder, schema=log.schema)
+            orders.start_order_status(stream, "shop.order-events", table, f"{state}/rejected", f"{state}/ck")
+        rejected = spark.read.parquet(f"{state}/rejected").select("partition", "offset", "error").distinct()
+        results.append((_rows(orders.current_orders(table)), _rows(rejected)))
+    assert results[0] == results[1] and all(results[0])
