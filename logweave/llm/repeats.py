@@ -32,6 +32,8 @@ ANCHOR = 24
 BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a stretch around it can reach
 AROUND = BEFORE + LENGTH
 STARTS = AROUND - LENGTH + 1
+STEP = 1 << 14  # places hashed at a time
+SORTED_WINDOWS = 1 << 14  # windows around different anchors that are sorted together
 BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 8 << 20  # text behind each shard of anchors
 LAST = np.iinfo(np.int64).max  # stands for a missing id
@@ -47,11 +49,8 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:span - width], values[width - span:]) if span < width else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place, row and hash of every anchor, and the hash of the anchor of the 50 bytes from each place
-    on, after ``BEFORE`` zeros."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+def piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each place on."""
     factor = np.uint64(0x9E3779B97F4A7C15)
     piece = (data.astype(np.uint64) + np.uint64(1)) * factor
     for span in (1, 2, 4):
@@ -59,11 +58,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         piece = (left ^ (left >> np.uint64(31))) + piece[span:]
     longer = piece[:-8] * factor
     longer = (longer ^ (longer >> np.uint64(29))) + piece[8:]
-    piece = longer[:-8] * factor + piece[16:]
-    piece = mix(piece)
+    return mix(longer[:-8] * factor + piece[16:])
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, row and hash of every anchor, and the hash of the anchor of the 50 bytes from each place
+    on, after ``BEFORE`` zeros."""
+    if len(data) < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     width = LENGTH - ANCHOR + 1
-    least = np.pad(_sliding(piece, width, np.minimum), width - 1)
-    at = np.flatnonzero(_sliding(least, width, np.maximum) == piece)
+    piece = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    least = np.zeros(len(piece) + width - 1, np.uint64)
+    # In steps that fit into a processor's cache.
+    for i in range(0, len(piece), STEP):
+        piece[i:i + STEP] = piece_hashes(data[i:i + STEP + ANCHOR - 1])
+    for i in range(0, len(piece) - width + 1, STEP):
+        least[width - 1 + i:][:min(STEP, len(piece) - width + 1 - i)] = _sliding(piece[i:i + STEP + width - 1], width, np.minimum)
+    at = [i + np.flatnonzero(_sliding(least[i:i + STEP + width - 1], width, np.maximum) == piece[i:i + STEP]) for i in range(0, len(piece), STEP)]
+    at = np.concatenate(at)
+    least = np.append(least, np.zeros(width - 1, np.uint64))
     row = np.searchsorted(offsets, at, side="right") - 1
     inside = at + ANCHOR <= offsets[row + 1]
     return at[inside], row[inside], piece[at[inside]], least
@@ -92,10 +105,29 @@ def distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_starts(windows: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each window, the places (as bits) where 50 bytes start that a smaller owner's window has as well."""
+    """For each window, the places (as bits) where 50 bytes start that a smaller owner's window has as well.
+
+    Only windows around the same anchor can share them. So an anchor whose windows are all alike needs
+    no sorting, and the others are sorted in groups of bounded size.
+    """
     kinds, which = distinct(windows)
     first = np.full(len(kinds), LAST)
     np.minimum.at(first, which, owner)
+    place = np.arange(STARTS)
+    inside = (place >= kinds[:, AROUND, None]) & (place < STARTS - kinds[:, AROUND + 1, None].astype(int))
+    earliest = np.where(inside, first[:, None], LAST)
+    anchor = distinct(kinds[:, BEFORE:BEFORE + ANCHOR])[1].ravel()
+    several = np.flatnonzero(np.bincount(anchor)[anchor] > 1)
+    several = several[np.argsort(anchor[several], kind="stable")]
+    group = anchor[several]
+    cuts = np.flatnonzero(np.diff(np.searchsorted(group, group) // SORTED_WINDOWS)) + 1
+    for part in np.split(several, cuts) if len(several) else ():
+        earliest[part] = earliest_starts(kinds[part], first[part])
+    return ((earliest[which] < owner[:, None]) * (1 << np.arange(STARTS, dtype=np.uint32))).sum(axis=1).astype(np.uint32)
+
+
+def earliest_starts(kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each place in distinct windows, the smallest owner of the 50 bytes from there on."""
     lead, tail = kinds[:, AROUND].astype(np.int64), kinds[:, AROUND + 1].astype(np.int64)
     symbols = kinds[:, :AROUND].astype(np.uint16) + 1
     place = np.arange(AROUND)
@@ -115,7 +147,7 @@ def repeated_starts(windows: np.ndarray, owner: np.ndarray) -> np.ndarray:
         heads = heads if len(heads) and heads[0] == 0 else np.append(0, heads)
         least = np.minimum.reduceat(first[kind[order]], heads)
         earliest[kind[order], begin[order] + lead[kind[order]]] = np.repeat(least, np.diff(heads, append=len(order)))
-    return ((earliest[which] < owner[:, None]) * (1 << np.arange(STARTS, dtype=np.uint32))).sum(axis=1).astype(np.uint32)
+    return earliest
 
 
 def spans_of(starts: np.ndarray, size: int) -> np.ndarray:
@@ -232,12 +264,12 @@ def remove(docs: DataFrame, as_text: bool = False) -> DataFrame:
     each other. Columns of these names in the input are replaced; all others are kept.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "repeats")
-    docs = batched(docs).drop("kept", "n_removed", "removed", "_copy")
+    docs = batched(docs).drop("kept", "n_removed", "removed", "_copy", "_sum")
     payload = F.col("text").cast("binary")
-    digests = docs.select("doc_id", F.sha1(payload).alias("sum"), F.octet_length(payload).alias("size")).where(F.col("size") >= LENGTH)
-    firsts = digests.groupBy("sum", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    copies = digests.join(firsts, ["sum", "size"]).where("doc_id > first").select("doc_id", "sum", F.lit(True).alias("_copy")).distinct()
-    marked = (docs.withColumn("sum", F.sha1(payload)).join(copies, ["doc_id", "sum"], "left")
+    digests = docs.select("doc_id", F.sha1(payload).alias("_sum"), F.octet_length(payload).alias("size")).where(F.col("size") >= LENGTH)
+    firsts = digests.groupBy("_sum", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    copies = digests.join(firsts, ["_sum", "size"]).where("doc_id > first").select("doc_id", "_sum", F.lit(True).alias("_copy")).distinct()
+    marked = (docs.withColumn("_sum", F.sha1(payload)).join(copies, ["doc_id", "_sum"], "left")
               .select(*docs.columns, F.coalesce("_copy", F.lit(False)).alias("_copy")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
