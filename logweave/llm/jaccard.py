@@ -289,23 +289,35 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
 
 
+def across(members: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sorted members but those within the largest group, the smaller of each pair first."""
+    _, group, size = np.unique(roots, return_inverse=True, return_counts=True)
+    inside, others = members[group == size.argmax()], members[group != size.argmax()]
+    a, b = (others[i] for i in np.triu_indices(len(others), 1))
+    a, b = np.append(a, np.repeat(others, len(inside))), np.append(b, np.tile(inside, len(others)))
+    return np.minimum(a, b), np.maximum(a, b)
+
+
 def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent: int, folder: str,
            members: int = MEMBERS_PER_PART) -> DataFrame:
     """Pairs who met among others, are in different groups and may still be similar.
 
     Documents that ``roots`` does not have are groups of their own. A task compares about ``members``
-    members of meetings. Large meetings are cut into blocks, and each pair of blocks is a piece of work of its own.
+    members of meetings. The largest group of a meeting is cut into blocks, and so are all its other members;
+    each of the latter's blocks meets all blocks but no two blocks of the largest group meet.
     """
-    member = (meetings.where(F.size("docs") > 2)
-              .select(F.xxhash64("docs").alias("meeting"), F.size("docs").alias("size"), F.explode("docs").alias("id"))
+    member = (meetings.where(F.size("docs") > 2).select(F.xxhash64("docs").alias("meeting"), F.explode("docs").alias("id"))
               .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-    several = member.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    work = (member.join(several, "meeting", "left_semi").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            .select(F.xxhash64("meeting", F.least("own", "other"), F.greatest("own", "other")).alias("piece"), "id", "root")
-            .join(profiles.withColumnRenamed("doc_id", "id"), "id"))
+    several = (member.groupBy("meeting", "root").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("meeting").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("all"))
+               .where("inside < all").select("meeting", "largest", F.expr(f"ceil(inside / {BLOCK})").alias("blocks"),
+                                             F.expr(f"ceil((all - inside) / {BLOCK})").alias("others")))
+    work = (member.join(several, "meeting")
+            .withColumn("own", F.expr("pmod(xxhash64(id), if(root = largest, blocks, others))"))
+            .withColumn("piece", F.explode(F.expr("""if(root = largest, transform(sequence(0, others - 1), o -> xxhash64(meeting, 0, own, o)), concat(
+                transform(sequence(0, blocks - 1), b -> xxhash64(meeting, 0, b, own)),
+                transform(filter(sequence(0, others - 1), o -> o <> own), o -> xxhash64(meeting, 1, least(o, own), greatest(o, own)))))""")))
+            .select("piece", "id", "root").join(profiles.withColumnRenamed("doc_id", "id"), "id"))
 
     path = f"{folder}/apart"
     work.write.parquet(path)
@@ -329,7 +341,7 @@ def _apart(meetings: DataFrame, roots: DataFrame, profiles: DataFrame, percent:
 
         for part in np.split(which[order], np.flatnonzero(np.diff(piece[order])) + 1):
             part = np.sort(part)
-            a, b = (part[i] for i in np.triu_indices(len(part), 1))
+            a, b = across(part, roots[part]) if len(part) > 50 else (part[i] for i in np.triu_indices(len(part), 1))
             new = roots[a] != roots[b]
             waiting.append((a[new] << 32) | b[new])
             if sum(map(len, waiting)) > MOST_PAIRS:
