@@ -17,6 +17,7 @@ from logweave.session import job_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS = 13
+BROADCAST_SOURCES = 100_000  # a few MB
 
 
 def word_count(text: str | Column) -> Column:
@@ -60,6 +61,8 @@ def plan_mixture(rows: DataFrame, share: float = 1.5, max_epochs: float = 2.0,
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # joins on it keep null sources
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Tables with one row per source go to all tasks where sources are as few as usual, so that rows are not dealt by source.
+    small = F.broadcast if totals.count() <= BROADCAST_SOURCES else (lambda table: table)
     targets = (source_targets(totals, share, max_epochs, weights).withColumn("_source", key)
                .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                            .otherwise(0).cast("int"))
@@ -74,16 +77,16 @@ def plan_mixture(rows: DataFrame, share: float = 1.5, max_epochs: float = 2.0,
     within = (Window.partitionBy("_source", "_bucket").orderBy("_at", "key", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     drawn = (dealt.withColumn("_sum", F.sum("size").over(within))
-             .join(starts, ["_source", "_bucket"]).join(targets, "_source")
+             .join(starts, ["_source", "_bucket"]).join(small(targets), "_source")
              .withColumn("_more", (F.col("_part") > 0) & (F.col("_start") + F.col("_sum") <= F.col("_part"))))
     gaps = (drawn.groupBy("_source").agg(
         (F.first("_part") - F.coalesce(F.sum(F.when(F.col("_more"), F.col("size"))), F.lit(0))).alias("_gap")))
     miss = F.abs(F.col("size") - F.col("_gap"))
     fill = (drawn.where(~F.col("_more") & (F.col("_part") > 0)).select("_source", "key", "row", "size", "_at")
-            .join(gaps, "_source").where(miss < F.col("_gap"))
+            .join(small(gaps), "_source").where(miss < F.col("_gap"))
             .groupBy("_source").agg(F.min_by("row", F.struct(miss, "_at", "key", "row")).alias("_fill")))
     once_more = F.col("_more") | F.coalesce(F.col("row") == F.col("_fill"), F.lit(False))
-    return (drawn.join(fill, "_source", "left")
+    return (drawn.join(small(fill), "_source", "left")
             .withColumn("copies", F.col("_whole") + once_more.cast("int"))
             .drop("_source", "_bucket", "_at", "_sum", "_start", "_whole", "_part", "_more", "_fill"))
 

@@ -114,6 +114,8 @@ def test_repeated_passages_are_removed(docs, empty, texts):
     readable = {r.doc_id: r.kept for r in repeats.remove(docs, as_text=True).collect()}
     assert readable == {i: bytes(r.kept).decode("utf-8", "ignore") for i, r in found.items()}
     assert repeats.remove(empty).count() == 0
+    clashing = repeats.remove(docs.withColumn("sum", F.lit("mine")).withColumn("size", F.lit(1)))
+    assert {(r.sum, r.size) for r in clashing.collect()} == {("mine", 1)}
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "abcd", "a"])
@@ -155,6 +157,23 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts):
     assert jaccard.count_links(*jaccard.all_links(empty)).count() == 0
 
 
+@pytest.mark.parametrize("largest, others", [(40, 1), (7, 12), (30, 30), (1, 20)])
+def test_large_meetings_compare_groups_only_with_others(spark, monkeypatch, largest, others):
+    """Blocks of 4 members; each pair of different groups must meet, at a cost in proportion to the members."""
+    monkeypatch.setattr(jaccard, "BLOCK", 4)
+    ids = list(range(largest + others))
+    meetings = spark.createDataFrame([(ids,)], "docs array<long>")
+    roots = spark.createDataFrame([(i, 0) for i in range(1, largest)], "id long, root long")
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*words[:-1], str(i)]), "s") for i in ids], "doc_id long, text string, source string")
+    profiles = jaccard._profiles(docs).select("doc_id", "n_shingles", "sketch")
+    folder = f"{jaccard.job_dir(spark, 'meetings-test')}"
+    found = {tuple(r) for r in jaccard._apart(meetings, roots, profiles, 80, folder).collect()}
+    assert found == {(a, b) for b in ids for a in range(b) if b >= largest}
+    if others == 1:
+        assert spark.read.parquet(f"{folder}/apart").count() <= 2 * largest
+
+
 def test_one_row_of_each_group_stays(spark):
     """Made-up rows; some repeat an id and its text, some have no id."""
     text = " ".join(f"word{i}" for i in range(60))
