@@ -41,8 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents without passages that an earlier one has; those left without any text go."""
-    cut = repeats.remove(docs, as_text=True).withColumn("text", F.col("kept"))
-    return cut.where((F.length("text") > 0) | (F.col("n_removed") == 0)).select(*docs.columns)
+    added = ("kept", "n_removed", "removed")
+    aside = {c: f"_own_{c}" for c in added if c in docs.columns}
+    cut = repeats.remove(docs.withColumnsRenamed(aside), as_text=True).withColumn("text", F.col("kept"))
+    left = cut.where((F.length("text") > 0) | (F.col("n_removed") == 0)).drop(*added)
+    return left.withColumnsRenamed({new: old for old, new in aside.items()}).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
