@@ -23,7 +23,7 @@ from logweave.functions import json as js
 from logweave.functions.hashing import partition_for
 from logweave.functions.ordering import number_rows
 from logweave.operators import sync as ops
-from logweave.streaming.state import BatchTable, CommitLog, LatestSink, _exists
+from logweave.streaming.state import BatchTable, CommitLog, LatestSink, _exists, remove_own
 
 OFFSET_BUCKET = 1 << 16
 
@@ -180,15 +180,18 @@ class LogToIndexSync:
         return 0 if last is None else last + 1
 
     def run_once(self, log: DataFrame, settings: DataFrame) -> None:
-        """Index what is pending, then commit. Without pending records, nothing is written."""
+        """Index what is pending, then commit. Without pending records, nothing is left behind."""
         routed = F.broadcast(settings.where(F.col("source_table").isNotNull()).select("topic").distinct())
         batch_id = self.next_batch()
         # Read once: with a live log, a second pass could commit records that the first did not index.
         staged = f"{self.staging}/{uuid.uuid4().hex}"
         self.pending(log).join(routed, "topic", "left_semi").write.parquet(staged)
         todo = self.spark.read.parquet(staged)
-        if todo.isEmpty():
-            return
+        if not todo.isEmpty():
+            self._apply(todo, settings, batch_id)
+        remove_own(self.spark, staged)
+
+    def _apply(self, todo: DataFrame, settings: DataFrame, batch_id: int) -> None:
         self.quarantine.write(ops.envelope_quarantine(todo, settings), batch_id)
         env = ops.routed_envelopes(todo, settings)
         good = env.where(F.col("error").isNull()).withColumn("_json", js.utf8_text("value"))
