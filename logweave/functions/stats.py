@@ -3,7 +3,8 @@
 ``percentile_disc`` keeps a map of every distinct value of a group in one aggregation
 buffer. Here a first pass takes approximate quantiles (rank error at most n / accuracy)
 just below and above each target, so the exact value lies in a narrow bracket. A second
-pass counts the values below the bracket and ranks only the values inside it.
+pass counts the values below the bracket and adds up the counts inside it. Equal values are
+counted before they are shuffled, so a value that most of a group shares is one row by then.
 """
 
 from __future__ import annotations
@@ -37,15 +38,17 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, qs: dict[
             F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))).alias("t"))
     targets = targets.select(*group, "_n", "t.name", "t.lo", "t.hi",
                              F.ceil(F.col("t.q") * F.col("_n")).cast("bigint").alias("_rank"))
-    vals = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    vals = (df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+            .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_times")))
     joined = vals.join(targets, list(group))
     below = (joined.where(F.col("_v") < F.col("lo")).groupBy(*group, "name")
-             .agg(F.count(F.lit(1)).alias("_below")))
+             .agg(F.sum("_times").alias("_below")))
     inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    w = Window.partitionBy(*group, "name").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w))
+    w = Window.partitionBy(*group, "name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_last", F.sum("_times").over(w))
+    wanted = F.col("_rank") - F.coalesce(F.col("_below"), F.lit(0))
     picked = (ranked.join(below, [*group, "name"], "left")
-              .where(F.col("_r") == F.col("_rank") - F.coalesce(F.col("_below"), F.lit(0)))
+              .where((F.col("_last") >= wanted) & (F.col("_last") - F.col("_times") < wanted))
               .select(*group, "name", "_v"))
     wide = picked.groupBy(*group).pivot("name", names).agg(F.first("_v"))
     return stats.select(*group, F.col("_n").alias("n")).join(wide, list(group), "left")
