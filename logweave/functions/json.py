@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Type names that schema_of_variant reports for JSON integers.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?\z"
+
 # Follows each text that is parsed; new in every process, so no record can hold it.
 _END_MARK = secrets.token_hex(16)
 
@@ -112,6 +114,12 @@ def get_int(v, path: str) -> Column:
     return F.when(is_integer(v, path), F.try_variant_get(_c(v), path, "int"))
 
 
+def get_time(v, path: str) -> Column:
+    """An ISO-8601 time written as a JSON string, in the session's time zone unless it names one; else null."""
+    text = get_string(v, path)
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(F.regexp_replace(F.upper(text), ",", ".")))
+
+
 def get_json(v, path: str) -> Column:
     """The field re-serialised as compact JSON text."""
     return F.to_json(field(v, path))

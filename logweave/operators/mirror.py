@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import json as js
 from logweave.functions.ordering import current_commits, number_rows
+from logweave.operators.positions import count_from
 from logweave.sources.log import distinct_records
 
 OFFSET_BUCKET = 1 << 16
@@ -69,3 +70,34 @@ def offset_translate(commits: DataFrame, checkpoints: DataFrame) -> DataFrame:
             .select(*keys, F.concat_ws(".", "source_alias", "topic").alias("mirror_topic"), "committed",
                     F.col("_s.upstream_offset").alias("upstream_offset"),
                     F.col("_s.downstream_offset").alias("downstream_offset")))
+
+
+def failover_positions(log: DataFrame, commits: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Where each group resumes in the mirrored topics, and what it reads there again or for the first time.
+
+    ``log`` is the source cluster's. A group resumes at its sync point (see ``offset_translate``), or at
+    the earliest record without one. From there on, records before its commit are read again and the
+    others for the first time; without a commit, all are new to it.
+    """
+    at = offset_translate(commits, checkpoints).select(
+        "source_alias", "group_id", "topic", "partition", "mirror_topic", "committed",
+        F.col("upstream_offset").alias("resume_upstream"), F.col("downstream_offset").alias("resume_downstream"),
+        F.coalesce("upstream_offset", F.lit(0)).alias("_start"))
+    at = at.withColumn("_mark", F.coalesce("committed", "_start"))
+    # Groups that start at the same offset share its count, so the offset stands in for the group.
+    starts = (at.select("topic", "partition", F.explode(F.array("_start", "_mark")).alias("start_offset")).distinct()
+              .withColumn("group_id", F.col("start_offset")))
+    found = count_from(distinct_records(log), starts, {"n": F.lit(True)})
+    for start, name in (("_start", "_all"), ("_mark", "unread")):
+        at = at.join(found.select("topic", "partition", F.col("start_offset").alias(start), F.col("n").alias(name)),
+                     ["topic", "partition", start])
+    return at.select("source_alias", "group_id", "topic", "partition", "mirror_topic", "committed", "resume_upstream",
+                     "resume_downstream", (F.col("_all") - F.col("unread")).alias("reread"), "unread")
+
+
+def mirrored_commits(positions: DataFrame) -> DataFrame:
+    """``failover_positions`` as commits on the mirrored topics. A group without a sync point gets none,
+    and so starts at the earliest record."""
+    return positions.where(F.col("resume_downstream").isNotNull()).select(
+        "group_id", F.col("mirror_topic").alias("topic"), "partition", F.col("resume_downstream").alias("committed"),
+        F.lit("").alias("metadata"), F.current_timestamp().alias("committed_at"))

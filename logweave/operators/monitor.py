@@ -247,3 +247,37 @@ def retry_duplicates(sends: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.col("error").isNull(), send_id)).alias("sends_written"))
     return g.select("run_id", "attempts", (F.col("attempts") - F.col("written")).alias("failed"), "written",
                     "sends_written", (F.col("written") - F.col("sends_written")).alias("duplicate_writes"))
+
+
+def assignment_balance(polls: DataFrame) -> DataFrame:
+    """Per group, generation (the polls between two rebalances) and consumer: its partitions, its records
+    and its share of the generation's records. Idle consumers have an empty list."""
+    which = ["group_id", "generation"]
+    read = F.when(F.col("topic").isNotNull() & F.col("partition").isNotNull(), F.struct("topic", "partition"))
+    each = polls.groupBy(*which, "consumer_id").agg(
+        F.sort_array(F.collect_set(read)).alias("partitions"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy(*which))
+    return each.select("*", F.when(total != 0, F.col("records") / total).alias("share"))
+
+
+def index_staleness(pairs: Mapping[str, DataFrame], index: DataFrame, as_of: Column) -> DataFrame:
+    """Documents whose envelope was emitted before their source row's last update, and for how long.
+
+    ``pairs`` maps an index name to its source table. Documents without a row or a readable ``emitted_at``
+    are left out.
+    """
+    rows = None
+    for name, table in pairs.items():
+        ids = table.select(F.lit(name).alias("index_name"), F.col("id").cast("string").alias("doc_id"),
+                           F.col("updated_at").cast("timestamp").alias("updated_at")).where(F.col("updated_at").isNotNull())
+        rows = ids if rows is None else rows.unionByName(ids)
+    docs = (index.where(F.col("index_name").isin(list(pairs)))
+            .select("index_name", "doc_id", js.get_time(js.parse_object("document"), "$.emitted_at").alias("emitted_at")).distinct())
+    late = docs.join(rows, ["index_name", "doc_id"]).where(F.col("emitted_at") < F.col("updated_at"))
+    return late.select("index_name", "doc_id", "emitted_at", "updated_at",
+                       ((F.unix_micros(as_of) - F.unix_micros("updated_at")) / 1000).alias("stale_ms"))
+
+
+def staleness_summary(stale: DataFrame) -> DataFrame:
+    """Per index: its number of stale documents and the longest staleness."""
+    return stale.groupBy("index_name").agg(F.count(F.lit(1)).alias("documents"), F.max("stale_ms").alias("longest_ms"))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.operators import history as ops
 from logweave.operators import mirror
+from logweave.operators.records import classify_order_events, split_classified
+from logweave.operators.replay import replay_dead_letters
+from logweave.operators.versions import row_versions
 from logweave.plans import job
 from logweave.plans import sqlparts as q
+from logweave.session import job_dir
 from logweave.sources.tables import GROUP_COMMITS, LOG, MIRROR_CHECKPOINTS, SEND_ATTEMPTS, read_table
 
 ORDER_EVENTS = "shop.order-events"
@@ -118,3 +123,87 @@ SELECT rows.source_alias, rows.group_id, rows.topic, rows."partition", rows.sour
 FROM rows LEFT JOIN (SELECT * FROM cand WHERE rn = 1) c ON c.source_alias = rows.source_alias
      AND c.group_id = rows.group_id AND c.topic = rows.topic AND c."partition" = rows."partition"
 """
+
+
+@job
+def mirror_failover(spark: SparkSession, base: str) -> DataFrame:
+    """Where each group resumes on the backup cluster, with the records it reads again or for the first time.
+
+    The translated offsets are written as commits on the mirrored topics, beside those of the source.
+    """
+    folder = job_dir(spark, "mirror_failover")
+    mirror.failover_positions(_t(spark, base, LOG), _t(spark, base, GROUP_COMMITS),
+                              _t(spark, base, MIRROR_CHECKPOINTS)).write.parquet(f"{folder}/positions")
+    positions = spark.read.parquet(f"{folder}/positions")
+    mirror.mirrored_commits(positions).write.parquet(f"{folder}/commits")
+    return positions
+
+
+MIRROR_FAILOVER_SQL = f"""
+WITH resumed AS ({OFFSET_TRANSLATE_SQL}),
+recs AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records)
+SELECT a.source_alias, a.group_id, a.topic, a."partition", a.mirror_topic, a.committed,
+       a.upstream_offset AS resume_upstream, a.downstream_offset AS resume_downstream,
+       count(r."offset") FILTER (WHERE r."offset" < a.committed) AS reread,
+       count(r."offset") FILTER (WHERE a.committed IS NULL OR r."offset" >= a.committed) AS unread
+FROM resumed a LEFT JOIN recs r ON r.topic = a.topic AND r."partition" = a."partition"
+  AND r."offset" >= coalesce(a.upstream_offset, 0)
+GROUP BY ALL
+"""
+
+
+@job
+def order_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each order with the time it was valid, from the orders' change log."""
+    return row_versions(_t(spark, base, LOG), "cdc.orders").withColumnRenamed("key", "order_id")
+
+
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH {q.records('cdc.orders')},
+v AS (SELECT *, {q.text('key')} AS order_id, CASE WHEN value IS NULL THEN 'delete' ELSE {q.s('js', '$.operation')} END AS op,
+             {q.i('js', '$.data.customer_id')} AS customer_id, {q.s('js', '$.data.product')} AS product,
+             {q.d('js', '$.data.amount')} AS amount, {q.s('js', '$.data.status')} AS status
+      FROM r WHERE octet_length(key) > 0),
+c AS (SELECT *, CASE WHEN op <> 'delete' THEN {{'c': customer_id, 'p': product, 'a': amount, 's': status}} END AS state
+      FROM v WHERE order_id IS NOT NULL AND op IN ('insert', 'update', 'delete')),
+o AS ({q.first_in_log_order('order_id', 'c')}),
+e AS (SELECT *, max("timestamp") OVER w AS since, lag(state) OVER w AS was FROM o WINDOW w AS (PARTITION BY order_id ORDER BY _lo)),
+b AS (SELECT *, lead(since) OVER (PARTITION BY order_id ORDER BY _lo) AS ends FROM e WHERE state IS DISTINCT FROM was)
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY _lo) AS version, customer_id, product, amount, status,
+       since AS valid_from, ends AS valid_to
+FROM b WHERE state IS NOT NULL
+"""
+
+
+@job
+def dead_letter_replay(spark: SparkSession, base: str) -> DataFrame:
+    """What becomes of each dead-lettered order event once amounts written as text can be read.
+
+    Recovered events join the good ones in the curated table; rejected records stay dead letters.
+    """
+    folder, log = job_dir(spark, "dead_letter_replay"), _t(spark, base, LOG)
+    replay_dead_letters(log, ORDER_EVENTS).write.parquet(f"{folder}/letters")
+    letters = spark.read.parquet(f"{folder}/letters")
+    good = classify_order_events(log, ORDER_EVENTS).where("error IS NULL")
+    recovered = letters.where("outcome = 'recovered'").select(*good.columns)
+    split_classified(good.unionByName(recovered))[0].write.parquet(f"{folder}/curated")
+    split_classified(letters.where("outcome = 'rejected'"))[1].write.parquet(f"{folder}/rejected")
+    return letters.select("partition", "offset", "outcome", *[F.when(F.col("outcome") != "rejected", F.col(c)).alias(c)
+                                                              for c in ("event_id", "amount")])
+
+
+DEAD_LETTER_REPLAY_SQL = f"""
+WITH {q.records(ORDER_EVENTS)},
+v AS (SELECT *, {q.s('js', '$.event_id')} AS event_id,
+             CASE {q.i('js', '$.event_version')} WHEN 1 THEN '$.data.amount' WHEN 2 THEN '$.data.total' END AS place,
+             {q.is_str('js', '$.event_id')} AND {q.is_str('js', '$.event_type')} AND {q.is_obj('js', '$.data')} AS whole FROM r),
+w AS (SELECT *, json_type(js, place) AS kind, json_extract_string(js, place) AS written FROM v),
+x AS (SELECT *, coalesce(whole AND kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'), false) AS good,
+             coalesce(whole AND kind = 'VARCHAR' AND regexp_full_match(written, '-?[0-9]+([.][0-9]+)?'), false) AS mended FROM w),
+o AS ({q.first_in_log_order('event_id', '(SELECT * FROM x WHERE mended)')}),
+f AS (SELECT "partition", "offset" FROM o WHERE _lo = 1 AND event_id NOT IN (SELECT event_id FROM x WHERE good))
+SELECT x."partition", x."offset",
+       CASE WHEN NOT mended THEN 'rejected' WHEN f."offset" IS NULL THEN 'duplicate' ELSE 'recovered' END AS outcome,
+       CASE WHEN mended THEN event_id END AS event_id, CASE WHEN mended THEN CAST(written AS DOUBLE) END AS amount
+FROM x LEFT JOIN f ON f."partition" = x."partition" AND f."offset" = x."offset" WHERE NOT good
+"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import monitor as ops
 from logweave.plans import job
 from logweave.plans import sqlparts as q
+from logweave.plans.logs import RETENTION_AS_OF, _as_of
 from logweave.session import job_dir
-from logweave.sources.tables import (CONSUMER_READS, CUSTOMERS, DOC_INDEX, LOG, ORDERS, SEND_ATTEMPTS,
+from logweave.sources.tables import (CONSUMER_READS, CUSTOMERS, DOC_INDEX, GROUP_POLLS, LOG, ORDERS, SEND_ATTEMPTS,
                                      TOPIC_SETTINGS, read_table)
 
 PROBES = "probe.events"
@@ -288,3 +289,45 @@ WITH g AS (SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE error IS
 SELECT run_id, attempts, attempts - written AS failed, written, sends_written, written - sends_written AS duplicate_writes
 FROM g
 """
+
+
+@job
+def group_assignment_balance(spark: SparkSession, base: str) -> DataFrame:
+    """The partitions and records of each consumer between two rebalances of its group."""
+    return ops.assignment_balance(_t(spark, base, GROUP_POLLS))
+
+
+GROUP_ASSIGNMENT_BALANCE_SQL = """
+WITH c AS (SELECT group_id, generation, consumer_id, CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
+                  coalesce(list_sort(list(DISTINCT {'topic': topic, 'partition': "partition"})
+                                     FILTER (WHERE topic IS NOT NULL AND "partition" IS NOT NULL)), []) AS partitions
+           FROM group_polls GROUP BY 1, 2, 3)
+SELECT group_id, generation, consumer_id, partitions, records,
+       records / nullif(sum(records) OVER (PARTITION BY group_id, generation), 0) AS share
+FROM c
+"""
+
+
+@job
+def index_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed documents older than their source row, as of the end of the week.
+
+    The number of stale documents and the longest staleness of each index are written to a table.
+    """
+    folder = job_dir(spark, "index_staleness")
+    pairs = {"idx-customers": _t(spark, base, CUSTOMERS), "idx-orders": _t(spark, base, ORDERS)}
+    ops.index_staleness(pairs, _t(spark, base, DOC_INDEX), _as_of()).write.parquet(f"{folder}/documents")
+    stale = spark.read.parquet(f"{folder}/documents")
+    ops.staleness_summary(stale).write.parquet(f"{folder}/summary")
+    return stale
+
+
+INDEX_STALENESS_SQL = f"""
+WITH src AS (SELECT 'idx-customers' AS index_name, CAST(id AS VARCHAR) AS doc_id, updated_at FROM shop_customers
+             UNION ALL SELECT 'idx-orders', CAST(id AS VARCHAR), updated_at FROM shop_orders),
+d AS (SELECT DISTINCT index_name, doc_id, {q.obj('document')} AS js FROM doc_index),
+e AS (SELECT index_name, doc_id, TRY_CAST({q.s('js', '$.emitted_at')} AS TIMESTAMPTZ) AS emitted_at FROM d)
+SELECT index_name, doc_id, emitted_at, CAST(updated_at AS TIMESTAMPTZ) AS updated_at,
+       (epoch_us(TIMESTAMP '{RETENTION_AS_OF}') - epoch_us(updated_at)) / 1000.0 AS stale_ms
+FROM e JOIN src USING (index_name, doc_id) WHERE emitted_at < CAST(updated_at AS TIMESTAMPTZ)
+"""

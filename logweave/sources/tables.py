@@ -17,6 +17,7 @@ ORDERS = "shop_orders"
 DOC_INDEX = "doc_index"
 MIRROR_CHECKPOINTS = "mirror_checkpoints"
 TOPIC_SETTINGS = "topic_settings"
+GROUP_POLLS = "group_polls"
 
 
 def table_path(base: str, name: str) -> str:

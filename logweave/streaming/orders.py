@@ -6,7 +6,7 @@ of arrival, nor repeated records, nor a restart changes it, however late an even
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import json as js
@@ -16,26 +16,19 @@ from logweave.streaming.text import _run
 # Order statuses whose first time is kept.
 STAGES = ("placed", "paid", "shipped", "delivered", "cancelled")
 
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
-
 # Micro-batches between compactions of the order table.
 COMPACT_EVERY = 50
 
 
-def _time(v: str, path: str) -> Column:
-    text = js.get_string(v, path)
-    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(F.regexp_replace(F.upper(text), ",", ".")))
-
-
 def status_events(stream: DataFrame, topic: str) -> DataFrame:
     """The records of ``topic`` with their order fields, and ``error`` where one of those is unusable."""
     v = stream.where(F.col("topic") == topic).select("topic", "partition", "offset", "key", "value", js.value_object("value").alias("_v"))
     error = (F.when(F.col("_v").isNull(), "not_json_object")
              .when(~js.is_string("_v", "$.event_id"), "bad_event_id")
-             .when(_time("_v", "$.occurred_at").isNull(), "bad_occurred_at")
+             .when(js.get_time("_v", "$.occurred_at").isNull(), "bad_occurred_at")
              .when(~(js.is_string("_v", "$.data.order_id") & js.is_string("_v", "$.data.status")), "bad_data"))
     return v.select("topic", "partition", "offset", "key", "value", error.alias("error"),
-                    js.get_string("_v", "$.event_id").alias("event_id"), _time("_v", "$.occurred_at").alias("occurred_at"),
+                    js.get_string("_v", "$.event_id").alias("event_id"), js.get_time("_v", "$.occurred_at").alias("occurred_at"),
                     *[js.get_string("_v", f"$.data.{c}").alias(c) for c in ("order_id", "customer_id", "status")])
 
 

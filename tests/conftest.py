@@ -8,7 +8,7 @@ import pytest
 os.environ.setdefault("TZ", "UTC")
 
 TABLES = ["log_records", "send_attempts", "consumer_reads", "group_commits", "shop_customers",
-          "shop_orders", "doc_index", "mirror_checkpoints", "topic_settings"]
+          "shop_orders", "doc_index", "mirror_checkpoints", "topic_settings", "group_polls"]
 
 
 def data_root() -> str:
