@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweave.functions.hashing import partition_for, positive_hash
 from logweave.functions.ordering import number_rows
 from logweave.operators.records import row_json
-from logweave.sources.log import distinct_records, partition_bounds_of
+from logweave.sources.log import distinct_records, partition_bounds_of, topic_records
 
 # Ids (or offsets) per bucket when numbering records within a partition.
 NUMBER_BUCKET = 1 << 16
@@ -90,3 +90,21 @@ def assign_offsets(sends: DataFrame, log: DataFrame) -> DataFrame:
     numbered = number_rows(ok, ["topic", "partition"], order, bucket, "offset",
                            start=F.coalesce(F.col("end_offset"), F.lit(0)))
     return numbered.select("attempt_id", "topic", "partition", "offset")
+
+
+def repartition_topic(log: DataFrame, topic: str, new_topic: str, factor: int = 2) -> DataFrame:
+    """``topic`` republished as ``new_topic`` with ``factor`` times as many partitions.
+
+    A record goes where the hash of its key says, and without a key where its offset does; all else stays
+    as it was. The records of an old partition keep their order, so each key that had one partition keeps
+    its order too. Of several old partitions that meet in a new one, the lower comes first.
+    ``source_partition`` and ``source_offset`` tell where a record was.
+    """
+    count = factor * log.where(F.col("topic") == topic).select("partition").distinct().count()
+    rest = [c for c in log.columns if c not in ("topic", "partition", "offset")]
+    recs = topic_records(log, topic, rest).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), *rest,
+        partition_for("key", max(count, 1), F.col("offset")).alias("partition"))
+    block = F.struct("source_partition", F.floor(F.col("source_offset") / NUMBER_BUCKET))
+    recs = number_rows(recs, ["partition"], ["source_partition", "source_offset"], block, "offset")
+    return recs.select(F.lit(new_topic).alias("topic"), "partition", "offset", *rest, "source_partition", "source_offset")

@@ -21,6 +21,7 @@ from logweave.sources.tables import (CUSTOMERS, DOC_INDEX, GROUP_COMMITS, LOG, O
                                      read_table, table_path)
 from logweave.streaming import lag as lagjobs
 from logweave.streaming import orders
+from logweave.streaming import sensors
 from logweave.streaming import text as textjobs
 from logweave.streaming import upsert as upjobs
 from logweave.streaming.state import BatchTable, CommitLog, LatestSink
@@ -163,6 +164,15 @@ def source_to_index_sync(spark: SparkSession, base: str) -> DataFrame:
                                    (F.col("result") != "unchanged").alias("from_source"))
 
 
+@job
+def stream_sensor_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly statistics per sensor and unit, late readings included."""
+    d = job_dir(spark, "stream_sensor_hours")
+    hours = sensors.hours_table(spark, f"{d}/hours")
+    sensors.start_sensor_hours(_stream(spark, base), "sensor.readings", hours, f"{d}/ck")
+    return sensors.sensor_hours(hours)
+
+
 # ---------------------------------------------------------------- SQL checks
 # A drained stream must equal its batch form, so the batch SQL states its result.
 
@@ -188,6 +198,14 @@ SELECT sink_key, "partition", "offset", {_q.d('js', '$.reading')} AS reading, {_
 FROM ranked WHERE _lo = 1
 """
 
+STREAM_SENSOR_HOURS_SQL = f"""
+WITH {_q.records('sensor.readings')},
+v AS (SELECT *, {_q.s('js', '$.sensor_id')} AS sensor_id, {_q.s('js', '$.unit')} AS unit, {_q.d('js', '$.reading')} AS reading FROM r)
+SELECT sensor_id, unit, date_trunc('hour', "timestamp") AS hour, count(*) AS readings, avg(reading) AS avg_reading,
+       min(reading) AS min_reading, max(reading) AS max_reading, arg_max(reading, ("timestamp", "partition", "offset")) AS last_reading
+FROM v WHERE sensor_id IS NOT NULL AND reading IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 STREAM_ORDER_STATUS_SQL = f"""
 WITH {_q.records('shop.order-events')},
 t AS (SELECT *, {_q.s('js', '$.event_id')} AS event_id, {_q.s('js', '$.occurred_at')} AS at_text, {_q.s('js', '$.data.order_id')} AS order_id,
