@@ -21,7 +21,7 @@ UNPARTITIONED_WINDOW_JOBS = {"top_words", "incremental_extract", "top_words_snap
 # Jobs reading a single topic, whose topic filter must reach the Parquet scan.
 SINGLE_TOPIC_JOBS = ["log_scan", "log_seek", "log_replay", "log_take", "log_assign", "decode_records",
                      "unwrap_envelope", "schema_upcast", "clean_words", "word_count", "top_words", "enrich_text",
-                     "running_word_count", "key_history", "dedupe_events", "log_compact", "cdc_apply",
+                     "running_word_count", "key_history", "order_version_history", "dedupe_events", "log_compact", "cdc_apply",
                      "keyed_upsert", "fan_out", "keyed_lines", "table_to_log_reconciliation", "offset_reset"]
 
 
