@@ -28,12 +28,18 @@ def read_log(spark: SparkSession, path: str | None = None, *, kafka_options: dic
     return spark.read.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_log_stream(spark: SparkSession, path: str | None = None, *, schema=None,
                     kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A log as a streaming DataFrame: files arriving in a folder (or one file), or a live broker.
 
-    ``path`` may name a folder of Parquet files in log shape, or a single file (streamed
-    from its folder through a file-name filter). Batches are bounded by
+    ``path`` may name a folder of Parquet files in log shape, whatever the folder is called, or a
+    single file (streamed from its folder through a file-name filter). Batches are bounded by
     ``max_files_per_trigger`` for files, or by ``maxOffsetsPerTrigger`` in ``kafka_options``.
     """
     if kafka_options:
@@ -45,7 +51,7 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *, schema=None
     reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
