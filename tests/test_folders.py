@@ -12,7 +12,8 @@ from conftest import rows_of_spark
 from logweave.plans import streams
 
 START = dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc)
-STREAMING = ["reliable_order_delivery", "sentence_stream_analytics", "stream_dedupe_events", "stream_enrich"]
+STREAMING = ["reliable_order_delivery", "sentence_stream_analytics", "stream_dedupe_events", "stream_enrich",
+             "stream_lag_watch"]
 
 
 def _log():
