@@ -13,7 +13,8 @@ from logweave.plans import streams
 
 START = dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc)
 STREAMING = ["reliable_order_delivery", "sentence_stream_analytics", "stream_dedupe_events", "stream_enrich",
-             "stream_lag_watch", "stream_order_status", "stream_sensor_hours", "stream_top_words", "stream_upsert"]
+             "stream_lag_watch", "stream_order_status", "stream_sensor_hours", "stream_top_words", "stream_upsert",
+             "stream_word_count"]
 
 
 def _log():
