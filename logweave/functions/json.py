@@ -60,6 +60,15 @@ def value_object(binary_col="value") -> Column:
     return parse_object(utf8_text(binary_col))
 
 
+def once(col) -> Column:
+    """``col`` as a column that is computed once per row, for values that cost much, such as parsed text.
+
+    Spark moves a filter below the columns it reads and computes those again there, once for each mention.
+    It does not do so with the rows of a generator, which this is; a ``select`` may hold one of them.
+    """
+    return F.explode(F.array(_c(col)))
+
+
 def field(v, path: str) -> Column:
     """The raw variant at ``path`` ($-rooted JSON path), or null when absent."""
     return F.try_variant_get(_c(v), path, "variant")

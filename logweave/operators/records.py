@@ -210,7 +210,7 @@ def classify_order_events(log: DataFrame, topic: str) -> DataFrame:
     """
     recs = log.where(F.col("topic") == topic).select("topic", "partition", "offset", "key", "value", "timestamp")
     text = js.utf8_text("value")
-    v = recs.select("*", text.alias("_t"), js.parse_object(text).alias("_v"))
+    v = recs.select("*", text.alias("_t"), js.once(js.parse_object(text)).alias("_v"))
     ver = js.get_long("_v", "$.event_version")
     amount_ok = F.when(ver == 1, js.is_number("_v", "$.data.amount")).when(
         ver == 2, js.is_number("_v", "$.data.total")).otherwise(F.lit(False))

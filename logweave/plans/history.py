@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.operators import history as ops
 from logweave.operators import mirror
 from logweave.operators.records import classify_order_events, split_classified
-from logweave.operators.replay import replay_dead_letters
+from logweave.operators.replay import read_text_amounts, settle_dead_letters
 from logweave.operators.versions import row_versions
 from logweave.plans import job
 from logweave.plans import sqlparts as q
@@ -182,9 +182,14 @@ def dead_letter_replay(spark: SparkSession, base: str) -> DataFrame:
     Recovered events join the good ones in the curated table; rejected records stay dead letters.
     """
     folder, log = job_dir(spark, "dead_letter_replay"), _t(spark, base, LOG)
-    replay_dead_letters(log, ORDER_EVENTS).write.parquet(f"{folder}/letters")
+    events = read_text_amounts(classify_order_events(log, ORDER_EVENTS))
+    # Each record is parsed here only; the raw bytes are needed for dead letters alone.
+    raw = {c: F.when(F.col("was_error").isNotNull(), F.col(c)) for c in ("key", "value")}
+    events.withColumns(raw).write.parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")
+    settle_dead_letters(events).write.parquet(f"{folder}/letters")
     letters = spark.read.parquet(f"{folder}/letters")
-    good = classify_order_events(log, ORDER_EVENTS).where("error IS NULL")
+    good = events.where("was_error IS NULL").drop("was_error")
     recovered = letters.where("outcome = 'recovered'").select(*good.columns)
     split_classified(good.unionByName(recovered))[0].write.parquet(f"{folder}/curated")
     split_classified(letters.where("outcome = 'rejected'"))[1].write.parquet(f"{folder}/rejected")

@@ -22,7 +22,7 @@ COMPACT_EVERY = 50
 
 def status_events(stream: DataFrame, topic: str) -> DataFrame:
     """The records of ``topic`` with their order fields, and ``error`` where one of those is unusable."""
-    v = stream.where(F.col("topic") == topic).select("topic", "partition", "offset", "key", "value", js.value_object("value").alias("_v"))
+    v = stream.where(F.col("topic") == topic).select("topic", "partition", "offset", "key", "value", js.once(js.value_object("value")).alias("_v"))
     error = (F.when(F.col("_v").isNull(), "not_json_object")
              .when(~js.is_string("_v", "$.event_id"), "bad_event_id")
              .when(js.get_time("_v", "$.occurred_at").isNull(), "bad_occurred_at")

@@ -20,7 +20,7 @@ COMPACT_EVERY = 50
 
 def readings(log: DataFrame, topic: str) -> DataFrame:
     """The usable readings of ``topic``: objects with a text ``sensor_id`` and a number as ``reading``."""
-    v = log.where(F.col("topic") == topic).select("partition", "offset", "timestamp", js.value_object("value").alias("_v"))
+    v = log.where(F.col("topic") == topic).select("partition", "offset", "timestamp", js.once(js.value_object("value")).alias("_v"))
     v = v.select("partition", "offset", "timestamp", js.get_string("_v", "$.sensor_id").alias("sensor_id"),
                  js.get_string("_v", "$.unit").alias("unit"), js.get_double("_v", "$.reading").alias("reading"))
     return v.where(F.col("sensor_id").isNotNull() & F.col("reading").isNotNull())

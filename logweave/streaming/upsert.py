@@ -37,7 +37,7 @@ def commit_rows(batch: DataFrame, group_id: str) -> DataFrame:
 
 def sensor_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(applicable, rejected): decoded sensor readings keyed by sink key, and undecodable records."""
-    v = records.select(*RECORD_COLS, js.value_object("value").alias("_v"))
+    v = records.select(*RECORD_COLS, js.once(js.value_object("value")).alias("_v"))
     good = v.where(F.col("_v").isNotNull()).select(
         sink_key().alias("sink_key"), "partition", "offset", "timestamp",
         js.get_double("_v", "$.reading").alias("reading"), js.get_string("_v", "$.unit").alias("unit"),
@@ -49,7 +49,7 @@ def sensor_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def order_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(applicable, rejected): order events with a string event_id keyed by sink key, and the rest."""
-    v = records.select(*RECORD_COLS, js.value_object("value").alias("_v"))
+    v = records.select(*RECORD_COLS, js.once(js.value_object("value")).alias("_v"))
     ok = js.is_string("_v", "$.event_id")
     good = v.where(ok).select(
         sink_key().alias("sink_key"), "partition", "offset", "timestamp",
@@ -155,7 +155,7 @@ def start_dedupe_events(stream: DataFrame, topic: str, out_path: str, checkpoint
     Seen ids are kept in checkpointed state (no watermark, so no id is ever forgotten);
     the file sink commits each batch exactly once.
     """
-    v = stream.where(F.col("topic") == topic).select("partition", "offset", js.value_object("value").alias("_v"))
+    v = stream.where(F.col("topic") == topic).select("partition", "offset", js.once(js.value_object("value")).alias("_v"))
     ids = v.select(js.get_string("_v", "$.event_id").alias("event_id"), "partition", "offset")
     out = ids.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
     w = (out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)

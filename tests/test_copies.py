@@ -13,7 +13,8 @@ from logweave.functions.stats import exact_percentiles
 from logweave.operators import versions
 from logweave.operators.changes import change_records, source_changes
 from logweave.operators.mirror import failover_positions, mirrored_commits
-from logweave.operators.replay import replay_dead_letters
+from logweave.operators.records import classify_order_events
+from logweave.operators.replay import read_text_amounts, replay_dead_letters
 from logweave.operators.routing import repartition_topic
 from logweave.operators.versions import row_versions
 from logweave.sources.archive import LogArchive, by_day, manifest
@@ -132,6 +133,15 @@ def test_replay_reads_plain_amounts_only(spark):
                           15: ("rejected", None), 16: ("rejected", None)}
 
 
+def test_filtered_order_events_are_parsed_once(spark):
+    """Filters must not repeat the parsing: once to classify an event, once more to read its amount."""
+    log = spark.createDataFrame([record("t", 0, i, None, {"event_id": f"e{i}"}) for i in range(3)], LOG)
+    classified = classify_order_events(log, "t")
+    for events, parses in [(classified.where("error IS NULL"), 1), (read_text_amounts(classified).where("was_error IS NOT NULL"), 2)]:
+        plan = events._jdf.queryExecution().executedPlan().toString().lower()
+        assert plan.count("parsejson") + plan.count("parse_json") == parses
+
+
 def test_failover_counts_from_the_sync_point(spark):
     log = spark.createDataFrame([record("a", 0, i) for i in (*range(10), 3)], LOG)
     commits = spark.createDataFrame([(g, "a", 0, c, START) for g, c in (("g", 7), ("early", 2), ("bad", -1))],
